@@ -35,7 +35,12 @@ def payment_status(rev, collected):
 
 def job_payments_detail(jobs: DataFrame, payments: DataFrame) -> DataFrame:
     """``job_payments`` plus the job's stage and completion date."""
-    totals = payment_totals(payments)
+    return job_payments_from_totals(jobs, payment_totals(payments))
+
+
+def job_payments_from_totals(jobs: DataFrame, totals: DataFrame) -> DataFrame:
+    """Payment status per job from per-job totals (``paid_sum``, ``last_payment_on``,
+    ``payment_count``), e.g. as maintained by a streaming aggregate."""
     base = (jobs.select("job_id", "client_name", "stage", "completed_date",
                         "contract_price", "change_orders", "discounts")
             .join(totals, "job_id", "left"))

@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costline.plans import activity, job_costing, labor, overhead, receivables, sales
-from costline.sources import read_table
+from costline.operators import graph, loads, maintain, quality, scoring
+from costline.operators import profiles as profile_ops
+from costline.plans import activity, catalog, job_costing, labor, overhead, receivables, sales
+from costline.sources import read_table, snapshot_path, work_root, write_snapshot
+from costline.sources.schema import RETIRED_STAGES, SPECS
+from costline.sources.snapshots import run_id
 
 
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -180,3 +184,180 @@ def job_cost_by_category_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 def duplicate_cost_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.duplicate_cost_rows(*_t(spark, tables_dir, "job_costs"))
+
+
+# Constraint checks
+
+_CHECKED = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
+            "job_updates", "users", "profiles", "crew", "overhead_expenses", "ad_spend")
+
+
+def _all(spark: SparkSession, tables_dir: str, names=_CHECKED) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in names}
+
+
+def check_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.check_violations(_all(spark, tables_dir))
+
+
+def enum_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
+             "job_updates", "crew", "overhead_expenses")
+    return quality.enum_violations(_all(spark, tables_dir, names))
+
+
+def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.key_violations(_all(spark, tables_dir))
+
+
+def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
+             "job_updates", "users", "profiles", "crew")
+    return quality.orphan_rows(_all(spark, tables_dir, names))
+
+
+# Validated loads: each writes the validated table and its quarantine as snapshots
+
+def _valid_jobs(spark, tables_dir):
+    return loads.validate(loads.relabel_stages(read_table(spark, tables_dir, "jobs")),
+                          SPECS["jobs"]).accepted
+
+
+def _valid_crew(spark, tables_dir):
+    return loads.validate(read_table(spark, tables_dir, "crew"), SPECS["crew"]).accepted
+
+
+def _valid_leads(spark, tables_dir, jobs):
+    return loads.validate(read_table(spark, tables_dir, "leads"), SPECS["leads"],
+                          [loads.Reference("job_id", jobs, "job_id")]).accepted
+
+
+def _valid_estimates(spark, tables_dir, jobs):
+    crew = _valid_crew(spark, tables_dir)
+    leads = _valid_leads(spark, tables_dir, jobs)
+    return loads.validate(read_table(spark, tables_dir, "estimates"), SPECS["estimates"], [
+        loads.Reference("lead_id", leads, "lead_id"), loads.Reference("job_id", jobs, "job_id"),
+        loads.Reference("estimator", crew, "name")]).accepted
+
+
+def _valid_profiles(spark, tables_dir):
+    return loads.validate(read_table(spark, tables_dir, "profiles"), SPECS["profiles"], [
+        loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
+        loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
+
+
+def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = loads.relabel_stages(read_table(spark, tables_dir, "jobs"))
+    return loads.load_table(raw, "jobs").accepted
+
+
+def _load_against_jobs(spark, tables_dir, name):
+    jobs = _valid_jobs(spark, tables_dir)
+    return loads.load_table(read_table(spark, tables_dir, name), name,
+                            [loads.Reference("job_id", jobs, "job_id")]).accepted
+
+
+def load_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_against_jobs(spark, tables_dir, "time_entries")
+
+
+def load_job_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_against_jobs(spark, tables_dir, "job_costs")
+
+
+def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_against_jobs(spark, tables_dir, "payments")
+
+
+def load_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _load_against_jobs(spark, tables_dir, "leads")
+
+
+def load_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs = _valid_jobs(spark, tables_dir)
+    crew = _valid_crew(spark, tables_dir)
+    leads = _valid_leads(spark, tables_dir, jobs)
+    return loads.load_table(read_table(spark, tables_dir, "estimates"), "estimates", [
+        loads.Reference("lead_id", leads, "lead_id"), loads.Reference("job_id", jobs, "job_id"),
+        loads.Reference("estimator", crew, "name")]).accepted
+
+
+def load_job_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs = _valid_jobs(spark, tables_dir)
+    estimates = _valid_estimates(spark, tables_dir, jobs)
+    profiles = _valid_profiles(spark, tables_dir)
+    return loads.load_table(read_table(spark, tables_dir, "job_updates"), "job_updates", [
+        loads.Reference("job_id", jobs, "job_id"),
+        loads.Reference("estimate_id", estimates, "estimate_id"),
+        loads.Reference("author_id", profiles, "user_id")]).accepted
+
+
+def load_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_table(read_table(spark, tables_dir, "crew"), "crew").accepted
+
+
+def load_overhead_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_table(read_table(spark, tables_dir, "overhead_expenses"),
+                            "overhead_expenses").accepted
+
+
+def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_table(read_table(spark, tables_dir, "ad_spend"), "ad_spend",
+                            unique_over_valid=True).accepted
+
+
+def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loads.load_table(read_table(spark, tables_dir, "profiles"), "profiles", [
+        loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
+        loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
+
+
+# Stored-table maintenance
+
+def relabel_job_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    jobs = maintain.relabel_values(read_table(spark, tables_dir, "jobs"), "stage",
+                                   RETIRED_STAGES)
+    return write_snapshot(jobs, snapshot_path(spark, "jobs"))
+
+
+def _provision(spark, tables_dir, rule):
+    users = read_table(spark, tables_dir, "users")
+    stored = read_table(spark, tables_dir, "profiles")
+    result = rule(users, stored)
+    run = run_id()
+    added = write_snapshot(profile_ops.as_profile_rows(result.profiles),
+                           snapshot_path(spark, "profiles_added", run=run))
+    write_snapshot(stored.unionByName(added), snapshot_path(spark, "profiles", run=run))
+    write_snapshot(result.rejected, snapshot_path(spark, "profiles_quarantine", run=run))
+    return added.select(*profile_ops.PROFILE_COLUMNS)
+
+
+def provision_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _provision(spark, tables_dir, profile_ops.provision_profiles)
+
+
+def backfill_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _provision(spark, tables_dir, profile_ops.backfill_profiles)
+
+
+# Deals, scoring and the report catalog
+
+def deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.deal_groups(*_t(spark, tables_dir, "leads", "estimates", "jobs"))
+
+
+def lead_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scoring.score_open_leads(read_table(spark, tables_dir, "leads"))
+
+
+_REPORT_TABLES = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
+                  "job_updates", "profiles", "crew", "overhead_expenses", "ad_spend")
+
+
+def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.register_reports(spark, _all(spark, tables_dir, _REPORT_TABLES))
+
+
+def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _all(spark, tables_dir, _REPORT_TABLES + ("users",))
+    return catalog.refresh_reports(spark, raw, f"{work_root(spark)}/costline-refresh")
