@@ -57,3 +57,28 @@ def exact_mean(total: Column | str, count: Column | str, scale: int,
                precision: int) -> Column:
     """Mean as ``total / count`` rounded half away from zero, NULL on no rows."""
     return ratio(total, count, scale=scale, multiplier=1, precision=precision)
+
+
+def ratio_sql(a: str, b: str, scale: int, multiplier: int = 1, precision: int = 20) -> str:
+    """The same rounded ratio as a DuckDB SQL expression over two SQL expressions.
+
+    Inputs are scaled to integers (exact for up to six decimals) so the
+    quotient is an integral division, never a floating-point one.
+    """
+    big_a = f"CAST(({a}) * 1000000 AS HUGEINT)"
+    big_b = f"CAST(({b}) * 1000000 AS HUGEINT)"
+    steps = (f"((2 * abs({big_a}) * {multiplier * 10 ** scale} + abs({big_b}))"
+             f" // (2 * abs({big_b})))")
+    sign = f"(CASE WHEN (({a}) < 0) <> (({b}) < 0) THEN -1 ELSE 1 END)"
+    unit = f"CAST({Decimal(1).scaleb(-scale)} AS DECIMAL({scale + 1},{scale}))" if scale else "1"
+    value = f"CAST({sign} * {steps} AS DECIMAL(37,0)) * {unit}"
+    return (f"CAST(CASE WHEN ({b}) = 0 OR ({b}) IS NULL OR ({a}) IS NULL THEN NULL "
+            f"ELSE {value} END AS DECIMAL({precision},{scale}))")
+
+
+def pct_sql(a: str, b: str) -> str:
+    return ratio_sql(a, b, 1, 100, 20)
+
+
+def per_sql(a: str, b: str) -> str:
+    return ratio_sql(a, b, 2, 1, 16)

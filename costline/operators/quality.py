@@ -144,3 +144,78 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
                     F.col(rel.child_col).cast("string").alias("value")))
     out = _union_all(parts)
     return out.groupBy("table", "key", "column").agg(F.min("value").alias("value"))
+
+
+# Reference SQL (DuckDB), generated from the same specs, over tables registered
+# as views under their names.
+
+def _q(v: str) -> str:
+    return "'" + v.replace("'", "''") + "'"
+
+
+def _check_violations_sql(names) -> str:
+    parts = []
+    for name in names:
+        spec = SPECS[name]
+        key = f"CAST({_first(spec)} AS VARCHAR)"
+        for c in spec.required:
+            parts.append(f"SELECT '{name}' AS \"table\", {key} AS key, 'not_null:{c}' AS rule "
+                         f"FROM {name} WHERE {c} IS NULL")
+        for ch in spec.checks:
+            parts.append(f"SELECT '{name}', {key}, '{ch.name}' FROM {name} "
+                         f"WHERE coalesce({ch.violated}, false)")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + "\n) v"
+
+
+def _enum_violations_sql(names) -> str:
+    parts = []
+    for name in names:
+        spec = SPECS[name]
+        key = f"CAST({_first(spec)} AS VARCHAR)"
+        for c, labels in spec.enums.items():
+            parts.append(f"SELECT '{name}' AS \"table\", {key} AS key, '{c}' AS \"column\", "
+                         f"CAST({c} AS VARCHAR) AS value FROM {name} WHERE {c} IS NOT NULL AND "
+                         f"{c} NOT IN ({', '.join(_q(v) for v in labels)})")
+    return ("SELECT \"table\", key, \"column\", min(value) AS value FROM (\n"
+            + "\nUNION ALL ".join(parts) + "\n) v GROUP BY 1, 2, 3")
+
+
+def _key_violations_sql(names) -> str:
+    parts = []
+    for name in names:
+        spec = SPECS[name]
+        for key in (spec.key, *spec.unique):
+            text = " || '|' || ".join(f"CAST({c} AS VARCHAR)" for c in key)
+            not_null = " AND ".join(f"{c} IS NOT NULL" for c in key)
+            parts.append(f"SELECT '{name}' AS \"table\", '{','.join(key)}' AS key_columns, "
+                         f"{text} AS key_value, count(*) AS rows FROM {name} WHERE {not_null} "
+                         f"GROUP BY {', '.join(key)} HAVING count(*) > 1")
+    return "\nUNION ALL ".join(parts)
+
+
+def _orphan_rows_sql(names) -> str:
+    parts = []
+    for rel in RELATIONSHIPS:
+        if rel.child not in names or rel.parent not in names:
+            continue
+        spec = SPECS[rel.child]
+        parts.append(
+            f"SELECT '{rel.child}' AS \"table\", CAST(c.{_first(spec)} AS VARCHAR) AS key, "
+            f"'{rel.child_col}' AS \"column\", CAST(c.{rel.child_col} AS VARCHAR) AS value "
+            f"FROM {rel.child} c WHERE c.{rel.child_col} IS NOT NULL AND NOT EXISTS "
+            f"(SELECT 1 FROM {rel.parent} p WHERE p.{rel.parent_col} = c.{rel.child_col})")
+    return ("SELECT \"table\", key, \"column\", min(value) AS value FROM (\n"
+            + "\nUNION ALL ".join(parts) + "\n) v GROUP BY 1, 2, 3")
+
+
+_ALL = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates", "job_updates",
+        "users", "profiles", "crew", "overhead_expenses", "ad_spend")
+
+CHECK_VIOLATIONS_SQL = _check_violations_sql(_ALL)
+ENUM_VIOLATIONS_SQL = _enum_violations_sql(
+    ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates", "job_updates",
+     "crew", "overhead_expenses"))
+KEY_VIOLATIONS_SQL = _key_violations_sql(_ALL)
+ORPHAN_ROWS_SQL = _orphan_rows_sql(
+    ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates", "job_updates",
+     "users", "profiles", "crew"))

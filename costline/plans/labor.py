@@ -137,3 +137,74 @@ def approx_hours_quantiles(time_entries: DataFrame, accuracy: int = 10000) -> Da
             .select("person", "entries",
                     F.col("q")[0].cast("decimal(6,2)").alias("p50"),
                     F.col("q")[1].cast("decimal(6,2)").alias("p95")))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+_RATED_SQL = """
+(SELECT t.*, CAST(coalesce(w.wage, 35.00) AS DECIMAL(8,2)) AS effective_rate,
+        CAST(t.hours * coalesce(w.wage, 35.00) AS DECIMAL(15,4)) AS labor_cost
+ FROM time_entries t
+ LEFT JOIN (SELECT name, max(hourly_wage) AS wage FROM crew GROUP BY name) w ON w.name = t.person)
+"""
+
+_WEEK_SQL = "CAST(work_date + CAST((7 - dayofweek(work_date)) % 7 AS INTEGER) AS DATE)"
+
+TIME_ENTRY_COSTS_SQL = f"""
+SELECT entry_id, job_id, person, work_date, hours, kind, paid, effective_rate, labor_cost
+FROM {_RATED_SQL} r
+"""
+
+LABOR_COST_BY_PERSON_MONTH_SQL = f"""
+SELECT person, CAST(date_trunc('month', work_date) AS DATE) AS month, kind,
+       count(*) AS entries, CAST(sum(hours) AS DECIMAL(16,2)) AS hours,
+       CAST(sum(labor_cost) AS DECIMAL(25,4)) AS labor_cost
+FROM {_RATED_SQL} r GROUP BY 1, 2, 3
+"""
+
+LABOR_RATE_VARIANCE_SQL = f"""
+WITH s AS (SELECT job_id, CAST(sum(hours) AS DECIMAL(16,2)) AS hours,
+                  CAST(sum(labor_cost) AS DECIMAL(25,4)) AS actual_labor_cost
+           FROM {_RATED_SQL} r
+           WHERE kind = 'Job' AND job_id IN (SELECT job_id FROM jobs) GROUP BY job_id)
+SELECT job_id, hours, CAST(hours * 35.00 AS DECIMAL(20,4)) AS company_labor_cost,
+       actual_labor_cost,
+       CAST(actual_labor_cost - hours * 35.00 AS DECIMAL(26,4)) AS difference
+FROM s
+"""
+
+UNPAID_HOURS_BY_PERSON_SQL = f"""
+SELECT person, count(*) AS entries, CAST(sum(hours) AS DECIMAL(16,2)) AS unpaid_hours,
+       CAST(sum(labor_cost) AS DECIMAL(25,4)) AS unpaid_cost, min(work_date) AS first_work_date
+FROM {_RATED_SQL} r WHERE NOT paid GROUP BY person ORDER BY unpaid_hours DESC
+"""
+
+JOB_HOURS_WEEKLY_SQL = f"""
+SELECT job_id, {_WEEK_SQL} AS week_ending, count(*) AS entries,
+       count(DISTINCT person) AS people, CAST(sum(hours) AS DECIMAL(16,2)) AS hours
+FROM time_entries WHERE kind = 'Job' AND job_id IN (SELECT job_id FROM jobs)
+GROUP BY 1, 2
+"""
+
+CREW_TIME_MIX_WEEKLY_SQL = f"""
+WITH s AS (
+  SELECT person, {_WEEK_SQL} AS week_ending,
+         CAST(coalesce(sum(hours) FILTER (WHERE kind = 'Job'), 0) AS DECIMAL(16,2)) AS job_hours,
+         CAST(coalesce(sum(hours) FILTER (WHERE kind = 'Admin'), 0) AS DECIMAL(16,2)) AS admin_hours,
+         CAST(coalesce(sum(hours) FILTER (WHERE kind = 'Time Off'), 0) AS DECIMAL(16,2))
+           AS time_off_hours,
+         CAST(coalesce(sum(hours) FILTER (WHERE kind IS NULL
+                                          OR kind NOT IN ('Job', 'Admin', 'Time Off')), 0)
+              AS DECIMAL(16,2)) AS other_hours
+  FROM time_entries GROUP BY 1, 2)
+SELECT *, CAST(job_hours + admin_hours + time_off_hours + other_hours AS DECIMAL(18,2))
+          AS total_hours
+FROM s
+"""
+
+TIME_ENTRY_GRAIN_REPEATS_SQL = """
+WITH d AS (SELECT DISTINCT ON (entry_id) * FROM time_entries)
+SELECT person, job_id, work_date, kind, count(*) AS entries,
+       CAST(sum(hours) AS DECIMAL(16,2)) AS hours
+FROM d GROUP BY 1, 2, 3, 4 HAVING count(*) >= 2
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions import exact_mean, pct, ratio
+from costline.functions.exact import pct_sql, ratio_sql
 from costline.plans.job_costing import revenue
 
 
@@ -70,3 +71,45 @@ def overhead_gap_by_job(jobs: DataFrame, overhead_expenses: DataFrame) -> DataFr
             .withColumn("overhead_at_suggested", at_suggested)
             .withColumn("gap", (F.col("overhead_at_suggested") - F.col("overhead_cost"))
                         .cast("decimal(38,6)")))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+OVERHEAD_SUMMARY_SQL = f"""
+WITH s AS (SELECT category, count(*) AS items, CAST(sum(yearly_cost) AS DECIMAL(22,2)) AS yearly,
+                  bool_and(in_job_rate) AS counts_toward_job_rate
+           FROM overhead_expenses WHERE active GROUP BY category)
+SELECT category, items, yearly, {ratio_sql('yearly', '12', 2, 1, 22)} AS monthly,
+       {ratio_sql('yearly', '365', 2, 1, 22)} AS daily, counts_toward_job_rate
+FROM s ORDER BY yearly DESC
+"""
+
+OVERHEAD_RATE_CHECK_SQL = f"""
+WITH o AS (SELECT CAST(sum(yearly_cost) AS DECIMAL(22,2)) AS total_yearly,
+                  CAST(sum(yearly_cost) FILTER (WHERE in_job_rate) AS DECIMAL(22,2))
+                    AS chargeable_yearly,
+                  CAST(sum(yearly_cost) FILTER (WHERE NOT in_job_rate) AS DECIMAL(22,2))
+                    AS payroll_yearly
+           FROM overhead_expenses WHERE active),
+j AS (SELECT CAST(sum(contract_price + change_orders - discounts) AS DECIMAL(24,2))
+               AS booked_revenue,
+             sum(overhead_pct) AS pct_sum, count(overhead_pct) AS pct_count FROM jobs)
+SELECT total_yearly, chargeable_yearly, payroll_yearly, booked_revenue,
+       {pct_sql('chargeable_yearly', 'booked_revenue')} AS suggested_overhead_pct,
+       {pct_sql('total_yearly', 'booked_revenue')} AS pct_if_payroll_included_do_not_use,
+       {ratio_sql('pct_sum', 'pct_count', 1, 1, 6)} AS currently_charged_pct
+FROM o CROSS JOIN j
+"""
+
+OVERHEAD_GAP_BY_JOB_SQL = f"""
+WITH s AS (SELECT suggested_overhead_pct FROM ({OVERHEAD_RATE_CHECK_SQL}) c),
+r AS (SELECT job_id, CAST(contract_price + change_orders - discounts AS DECIMAL(14,2)) AS revenue,
+             overhead_pct FROM jobs WHERE contract_price IS NOT NULL)
+SELECT job_id, revenue, overhead_pct,
+       CAST(revenue * overhead_pct * 0.01 AS DECIMAL(20,6)) AS overhead_cost,
+       suggested_overhead_pct,
+       CAST(revenue * suggested_overhead_pct * 0.01 AS DECIMAL(38,6)) AS overhead_at_suggested,
+       CAST(revenue * suggested_overhead_pct * 0.01 - revenue * overhead_pct * 0.01
+            AS DECIMAL(38,6)) AS gap
+FROM r CROSS JOIN s
+"""

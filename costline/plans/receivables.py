@@ -119,3 +119,65 @@ def lead_to_cash_by_source(leads: DataFrame, jobs: DataFrame,
                     F.col("contracted_revenue").cast("decimal(24,2)").alias("contracted_revenue"),
                     F.coalesce(F.col("collected"), _ZERO).cast("decimal(24,2)")
                     .alias("collected")))
+
+
+# Reference SQL (DuckDB) over tables registered as views under their names.
+
+_JOB_PAYMENTS_BASE_SQL = """
+WITH p AS (SELECT job_id, sum(amount) AS paid, max(paid_on) AS last_payment_on,
+                  count(*) AS payment_count FROM payments GROUP BY job_id),
+b AS (SELECT j.job_id, j.client_name, j.stage, j.completed_date,
+             CAST(j.contract_price + j.change_orders - j.discounts AS DECIMAL(14,2)) AS revenue,
+             CAST(coalesce(p.paid, 0) AS DECIMAL(22,2)) AS collected,
+             p.last_payment_on, CAST(coalesce(p.payment_count, 0) AS BIGINT) AS payment_count
+      FROM jobs j LEFT JOIN p ON p.job_id = j.job_id)
+SELECT job_id, client_name, stage, completed_date, revenue, collected,
+       CAST(coalesce(revenue, 0) - collected AS DECIMAL(23,2)) AS balance_due,
+       last_payment_on, payment_count,
+       CASE WHEN revenue IS NULL THEN 'No contract'
+            WHEN collected = 0 THEN 'Nothing collected'
+            WHEN collected >= revenue THEN 'Paid in full'
+            ELSE 'Partially paid' END AS payment_status
+FROM b
+"""
+
+JOB_PAYMENTS_SQL = f"""
+SELECT job_id, client_name, revenue, collected, balance_due, last_payment_on, payment_count,
+       payment_status
+FROM ({_JOB_PAYMENTS_BASE_SQL}) x
+"""
+
+OPEN_RECEIVABLES_SQL = f"""
+SELECT job_id, client_name, stage, completed_date, revenue, collected, balance_due,
+       last_payment_on, payment_status
+FROM ({_JOB_PAYMENTS_BASE_SQL}) x
+WHERE payment_status IN ('Nothing collected', 'Partially paid') AND balance_due > 0
+ORDER BY balance_due DESC
+"""
+
+CASH_COLLECTED_MONTHLY_SQL = """
+WITH s AS (
+  SELECT CAST(date_trunc('month', paid_on) AS DATE) AS month, count(*) AS payments,
+         count(*) FILTER (WHERE is_deposit) AS deposits,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount > 0), 0) AS DECIMAL(22,2)) AS received,
+         CAST(coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DECIMAL(22,2)) AS refunded
+  FROM payments GROUP BY 1)
+SELECT *, CAST(received + refunded AS DECIMAL(22,2)) AS net FROM s ORDER BY month DESC
+"""
+
+LEAD_TO_CASH_BY_SOURCE_SQL = """
+WITH l AS (SELECT coalesce(source, 'Unknown') AS source, job_id, status FROM leads),
+counts AS (SELECT source, count(*) AS leads, count(*) FILTER (WHERE status = 'Won') AS won
+           FROM l GROUP BY source),
+pairs AS (SELECT DISTINCT l.source, l.job_id FROM l JOIN jobs j ON j.job_id = l.job_id),
+rev AS (SELECT job_id, contract_price + change_orders - discounts AS revenue FROM jobs),
+cash AS (SELECT job_id, sum(amount) AS cash FROM payments GROUP BY job_id),
+linked AS (SELECT p.source, count(*) AS linked_jobs, sum(r.revenue) AS contracted_revenue,
+                  sum(c.cash) AS collected
+           FROM pairs p JOIN rev r ON r.job_id = p.job_id LEFT JOIN cash c ON c.job_id = p.job_id
+           GROUP BY p.source)
+SELECT c.source, c.leads, c.won, CAST(coalesce(k.linked_jobs, 0) AS BIGINT) AS linked_jobs,
+       CAST(k.contracted_revenue AS DECIMAL(24,2)) AS contracted_revenue,
+       CAST(coalesce(k.collected, 0) AS DECIMAL(24,2)) AS collected
+FROM counts c LEFT JOIN linked k ON k.source = c.source
+"""
