@@ -25,7 +25,8 @@ FINANCIAL_COLUMNS = PASS_THROUGH + ("hours", "labor_cost", "material_cost", "add
                                     "revenue", "overhead_cost", "unpriced")
 MARGIN_COLUMNS = FINANCIAL_COLUMNS + ("total_job_cost", "gross_profit", "margin_pct")
 
-_ZERO = F.lit(Decimal("0.00"))
+def _zero():
+    return F.lit(Decimal("0.00"))
 
 
 def revenue(jobs_alias: str | None = None):
@@ -83,7 +84,7 @@ def job_financials(jobs: DataFrame, time_entries: DataFrame, job_costs: DataFram
         rate = F.col("company_rate")
     else:
         rate = F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(10,2)")
-    hrs = F.coalesce(F.col("job_hours"), _ZERO).cast("decimal(16,2)")
+    hrs = F.coalesce(F.col("job_hours"), _zero()).cast("decimal(16,2)")
     rev = revenue()
     overhead = F.coalesce(rev * F.col("overhead_pct") * F.lit(Decimal("0.01")), F.lit(0))
     unpriced = (F.col("contract_price").isNotNull() & (hrs == 0)
@@ -92,8 +93,8 @@ def job_financials(jobs: DataFrame, time_entries: DataFrame, job_costs: DataFram
         *PASS_THROUGH,
         hrs.alias("hours"),
         (hrs * rate).cast("decimal(20,4)").alias("labor_cost"),
-        F.coalesce(F.col("material_sum"), _ZERO).cast("decimal(22,2)").alias("material_cost"),
-        F.coalesce(F.col("additional_sum"), _ZERO).cast("decimal(22,2)").alias("additional_cost"),
+        F.coalesce(F.col("material_sum"), _zero()).cast("decimal(22,2)").alias("material_cost"),
+        F.coalesce(F.col("additional_sum"), _zero()).cast("decimal(22,2)").alias("additional_cost"),
         rev.alias("revenue"),
         overhead.cast("decimal(20,6)").alias("overhead_cost"),
         unpriced.alias("unpriced"),

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from costline.functions import month_start, week_ending
 from costline.sources.schema import COMPANY_LABOR_RATE
 
-_RATE = F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(8,2)")
+def _rate():
+    return F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(8,2)")
 
 
 def crew_wages(crew: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def with_rates(time_entries: DataFrame, crew: DataFrame) -> DataFrame:
     """Add ``effective_rate`` and ``labor_cost`` (hours times rate, unrounded)."""
     wages = crew_wages(crew)
     joined = time_entries.join(wages, time_entries["person"] == wages["name"], "left")
-    rate = F.coalesce(F.col("wage"), _RATE).cast("decimal(8,2)")
+    rate = F.coalesce(F.col("wage"), _rate()).cast("decimal(8,2)")
     return (joined.withColumn("effective_rate", rate)
             .withColumn("labor_cost", (F.col("hours") * F.col("effective_rate"))
                         .cast("decimal(15,4)"))
@@ -67,7 +68,7 @@ def labor_rate_variance(time_entries: DataFrame, crew: DataFrame,
                .agg(F.sum("hours").cast("decimal(16,2)").alias("hours"),
                     F.sum("labor_cost").cast("decimal(25,4)").alias("actual_labor_cost"))
                .join(jobs.select("job_id"), "job_id", "left_semi"))
-    company = (F.col("hours") * _RATE).cast("decimal(20,4)")
+    company = (F.col("hours") * _rate()).cast("decimal(20,4)")
     return per_job.select(
         "job_id", "hours", company.alias("company_labor_cost"), "actual_labor_cost",
         (F.col("actual_labor_cost") - company).cast("decimal(26,4)").alias("difference"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from costline.functions import month_start
 from costline.plans.job_costing import revenue
 
-_ZERO = F.lit(Decimal("0.00"))
+def _zero():
+    return F.lit(Decimal("0.00"))
 
 
 def payment_totals(payments: DataFrame) -> DataFrame:
@@ -45,12 +46,12 @@ def job_payments_from_totals(jobs: DataFrame, totals: DataFrame) -> DataFrame:
                         "contract_price", "change_orders", "discounts")
             .join(totals, "job_id", "left"))
     rev = revenue()
-    collected = F.coalesce(F.col("paid_sum"), _ZERO).cast("decimal(22,2)")
+    collected = F.coalesce(F.col("paid_sum"), _zero()).cast("decimal(22,2)")
     return base.select(
         "job_id", "client_name", "stage", "completed_date",
         rev.alias("revenue"),
         collected.alias("collected"),
-        (F.coalesce(rev, _ZERO) - collected).cast("decimal(23,2)").alias("balance_due"),
+        (F.coalesce(rev, _zero()) - collected).cast("decimal(23,2)").alias("balance_due"),
         "last_payment_on",
         F.coalesce(F.col("payment_count"), F.lit(0)).cast("bigint").alias("payment_count"),
         payment_status(rev, collected).alias("payment_status"))
@@ -80,7 +81,7 @@ def cash_collected_monthly(payments: DataFrame) -> DataFrame:
     amt = F.col("amount")
 
     def total(cond):
-        return F.coalesce(F.sum(F.when(cond, amt)), _ZERO).cast("decimal(22,2)")
+        return F.coalesce(F.sum(F.when(cond, amt)), _zero()).cast("decimal(22,2)")
 
     return (payments.groupBy(month_start("paid_on").alias("month"))
             .agg(F.count(F.lit(1)).alias("payments"),
@@ -117,7 +118,7 @@ def lead_to_cash_by_source(leads: DataFrame, jobs: DataFrame,
             .select("source", "leads", "won",
                     F.coalesce(F.col("linked_jobs"), F.lit(0)).cast("bigint").alias("linked_jobs"),
                     F.col("contracted_revenue").cast("decimal(24,2)").alias("contracted_revenue"),
-                    F.coalesce(F.col("collected"), _ZERO).cast("decimal(24,2)")
+                    F.coalesce(F.col("collected"), _zero()).cast("decimal(24,2)")
                     .alias("collected")))
 
 
