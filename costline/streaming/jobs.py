@@ -64,7 +64,7 @@ def _batch_path(out: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
     """Everything a per-batch sink has written, without the batch column."""
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.parquet(out).select(*schema.fieldNames())
 
 
 def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoint: str,
