@@ -208,3 +208,32 @@ def test_null_campaign_never_collides(spark):
         {"spend_id": "b", "month": "2024-05-01", "platform": "Facebook"},
     ])
     assert quality.key_violations({"ad_spend": spend}).count() == 0
+
+
+def test_cold_calls_and_reviews(spark):
+    calls = frame(spark, "cold_calls", [
+        {"call_log_id": "1", "call_date": "2024-01-02", "caller": "A", "calls_made": 30,
+         "answered": 10, "appointments": 1},
+        {"call_log_id": "2", "call_date": "2024-01-03", "caller": "A", "calls_made": 20,
+         "answered": 5, "appointments": 2},
+        {"call_log_id": "3", "call_date": "2024-01-03", "calls_made": 0},
+    ])
+    got = sales.cold_call_performance(calls).collect()
+    assert [r.caller for r in got] == ["A", "Unknown"]
+    assert (got[0].calls, got[0].answer_rate_pct, got[0].appt_rate_pct) == (50, D("30.0"),
+                                                                             D("20.0"))
+    assert got[1].answer_rate_pct is None and got[1].appt_rate_pct is None
+    reviews = frame(spark, "google_reviews", [
+        {"review_id": "1", "client_name": "c"},
+        {"review_id": "2", "client_name": "c", "request_date": "2024-02-03",
+         "request_sent": True, "review_received": True, "star_rating": 5},
+        {"review_id": "3", "client_name": "c", "completed_on": "2024-02-20",
+         "request_sent": True, "review_received": True, "star_rating": 4},
+        {"review_id": "4", "client_name": "c", "request_date": "2024-02-21",
+         "review_received": True},
+    ])
+    r = sales.review_performance(reviews).collect()
+    assert r[0].month is None and r[0].jobs == 1
+    feb = r[1]
+    assert (feb.jobs, feb.requests_sent, feb.reviews_received) == (3, 2, 3)
+    assert feb.avg_stars == D("4.50") and feb.review_rate_pct == D("150.0")
