@@ -124,32 +124,41 @@ def relabel_stages(jobs: DataFrame) -> DataFrame:
 
 
 def load_all(raw: dict[str, DataFrame], root: str | None = None,
-             run: str | None = None) -> dict[str, LoadResult]:
+             run: str | None = None, parallelism: int = 4) -> dict[str, LoadResult]:
     """Load every raw table in dependency order against the accepted parents.
 
-    Jobs load first (after relabelling stages), then crew and leads, then the
-    tables that refer to them. Users are an external account list and are
-    taken as given.
+    Jobs load first (after relabelling stages) together with crew and the
+    tables with no references; then leads and the job-level facts; then
+    estimates and profiles; then job notes. Loads in one wave are independent
+    Spark jobs and are submitted concurrently, so small tables do not leave
+    the cluster idle. Users are an external account list and are taken as given.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     out: dict[str, LoadResult] = {}
 
-    def load(name, df, refs=(), **kw):
-        out[name] = load_table(df, name, refs, root=root, run=run, **kw)
-        return out[name].accepted
-
-    jobs = load("jobs", relabel_stages(raw["jobs"]))
-    crew = load("crew", raw["crew"])
-    leads = load("leads", raw["leads"], [Reference("job_id", jobs, "job_id")])
-    for name in ("time_entries", "job_costs", "payments"):
-        load(name, raw[name], [Reference("job_id", jobs, "job_id")])
-    estimates = load("estimates", raw["estimates"], [
-        Reference("lead_id", leads, "lead_id"), Reference("job_id", jobs, "job_id"),
-        Reference("estimator", crew, "name")])
-    profiles = load("profiles", raw["profiles"], [
-        Reference("user_id", raw["users"], "id"), Reference("crew_name", crew, "name")])
-    load("job_updates", raw["job_updates"], [
-        Reference("job_id", jobs, "job_id"), Reference("estimate_id", estimates, "estimate_id"),
-        Reference("author_id", profiles, "user_id")])
-    load("overhead_expenses", raw["overhead_expenses"])
-    load("ad_spend", raw["ad_spend"], unique_over_valid=True)
+    def wave(items):
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            futures = {name: pool.submit(load_table, df, name, refs, root, run, **kw)
+                       for name, df, refs, kw in items}
+            for name, fut in futures.items():
+                out[name] = fut.result()
+
+    wave([("jobs", relabel_stages(raw["jobs"]), (), {}),
+          ("crew", raw["crew"], (), {}),
+          ("overhead_expenses", raw["overhead_expenses"], (), {}),
+          ("ad_spend", raw["ad_spend"], (), {"unique_over_valid": True})])
+    jobs, crew = out["jobs"].accepted, out["crew"].accepted
+    by_job = [Reference("job_id", jobs, "job_id")]
+    wave([(name, raw[name], by_job, {})
+          for name in ("leads", "time_entries", "job_costs", "payments")]
+         + [("profiles", raw["profiles"], [Reference("user_id", raw["users"], "id"),
+                                           Reference("crew_name", crew, "name")], {})])
+    wave([("estimates", raw["estimates"], [
+        Reference("lead_id", out["leads"].accepted, "lead_id"),
+        Reference("job_id", jobs, "job_id"), Reference("estimator", crew, "name")], {})])
+    wave([("job_updates", raw["job_updates"], [
+        Reference("job_id", jobs, "job_id"),
+        Reference("estimate_id", out["estimates"].accepted, "estimate_id"),
+        Reference("author_id", out["profiles"].accepted, "user_id")], {})])
     return out

@@ -11,6 +11,7 @@ all of it succeeded, so a failed run leaves the previous reports in place.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -94,7 +95,7 @@ def _run_id() -> str:
 
 
 def refresh_reports(spark: SparkSession, raw: Mapping[str, DataFrame], root: str,
-                    as_of=None, run: str | None = None) -> DataFrame:
+                    as_of=None, run: str | None = None, parallelism: int = 4) -> DataFrame:
     """Validate every raw table, then write every report; returns (report, rows).
 
     Layout under ``root``: ``tables/<table>/<run>`` and
@@ -102,21 +103,26 @@ def refresh_reports(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     for the reports, and one manifest row per report in
     ``reports/_published/run=<run>``, written last. Readers take the latest
     published run; a run that fails before publishing is never read.
+    Independent loads and report writes are submitted as concurrent Spark jobs.
     """
     from costline.operators.loads import load_all
     from costline.sources.snapshots import write_snapshot
 
     run = run or _run_id()
     as_of = as_of or _dt.datetime.now(_dt.timezone.utc).date()
-    loaded = load_all(dict(raw), root=f"{root.rstrip('/')}/tables", run=run)
+    loaded = load_all(dict(raw), root=f"{root.rstrip('/')}/tables", run=run,
+                      parallelism=parallelism)
     valid = {name: res.accepted for name, res in loaded.items()}
     valid["users"] = raw["users"]
-    counts = []
-    for report in REPORTS:
+
+    def write(report: Report) -> DataFrame:
         path = f"{root.rstrip('/')}/reports/{run}/{report.name}"
         written = write_snapshot(compute(report, valid, as_of), path)
-        counts.append(written.agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(report.name).alias("report"), "rows"))
+        return (written.agg(F.count(F.lit(1)).alias("rows"))
+                .select(F.lit(report.name).alias("report"), "rows"))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = list(pool.map(write, REPORTS))
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)
