@@ -50,19 +50,43 @@ def _mark(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataF
     return df.join(keys.withColumn(flag, F.lit(True)), list(on), "left")
 
 
-def _conflicting_keys(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return (rows.select(*cols).dropna(subset=list(cols))
-            .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") > 1).drop("_n"))
+def _row_fingerprints(columns: Sequence[str]):
+    """Two independent 64- and 32-bit hashes of a whole row.
+
+    A bit mask of which columns are NULL is hashed along, because the hash
+    functions skip NULL values and would otherwise equate ``(x, NULL)`` with
+    ``(NULL, x)``.
+    """
+    mask = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0"))
+                      for c in columns])
+    cols = [F.col(c) for c in columns] + [mask]
+    return F.xxhash64(*cols), F.hash(*cols)
+
+
+def _conflicting_keys(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Keys held by rows that differ somewhere, whatever their exact repeats.
+
+    Each key keeps the least and greatest fingerprint of its rows; a key whose
+    rows are all copies has equal ones. This is one partial aggregate, so only a
+    few hashes per key cross the shuffle, never the rows themselves.
+    """
+    h64, h32 = _row_fingerprints(columns)
+    return (rows.dropna(subset=list(key))
+            .groupBy(*key)
+            .agg(F.min(h64).alias("_a"), F.max(h64).alias("_b"),
+                 F.min(h32).alias("_c"), F.max(h32).alias("_d"))
+            .filter((F.col("_a") != F.col("_b")) | (F.col("_c") != F.col("_d")))
+            .select(*key))
 
 
 def annotate(df: DataFrame, spec: TableSpec, references: Sequence[Reference] = (),
              unique_over_valid: bool = False) -> DataFrame:
     """The distinct rows of ``df`` with ``_rules``, the names of the rules each breaks."""
-    rows = df.select(*spec.names).dropDuplicates()
+    raw = df.select(*spec.names)
+    rows = raw.dropDuplicates()
     rules = row_rules(spec, include_enums=True)
 
-    rows = _mark(rows, _conflicting_keys(rows, spec.key), spec.key, "_dup_key")
+    rows = _mark(rows, _conflicting_keys(raw, spec.key, spec.names), spec.key, "_dup_key")
     rules.append(F.when(F.col("_dup_key"), F.lit("duplicate_key")))
 
     for i, ref in enumerate(references):
@@ -77,7 +101,7 @@ def annotate(df: DataFrame, spec: TableSpec, references: Sequence[Reference] = (
     for j, ucols in enumerate(spec.unique):
         flag = f"_dup_unique_{j}"
         scope = rows.filter(F.size("_rules") == 0) if unique_over_valid else rows
-        rows = _mark(rows, _conflicting_keys(scope, ucols), ucols, flag)
+        rows = _mark(rows, _conflicting_keys(scope, ucols, spec.names), ucols, flag)
         rows = rows.withColumn("_rules", F.when(
             F.col(flag), F.array_append("_rules", F.lit("duplicate_key")))
             .otherwise(F.col("_rules")))

@@ -205,3 +205,25 @@ def test_load_rejects_and_keeps(spark):
     assert rules == {("neg", "time_entries_hours_check"), ("nojob", "job_entries_need_a_job"),
                      ("orphan", "orphan:job_id"), ("kind", "enum:kind"),
                      ("twice", "duplicate_key")}
+
+
+def test_rows_differing_only_in_null_positions_conflict(spark):
+    entries = frame(spark, "time_entries", [
+        {"entry_id": "x", "person": "p", "work_date": "2024-01-01", "hours": 1,
+         "kind": "Admin", "clock_in": "08:00:00"},
+        {"entry_id": "x", "person": "p", "work_date": "2024-01-01", "hours": 1,
+         "kind": "Admin", "clock_out": "08:00:00"},
+        {"entry_id": "y", "person": "p", "work_date": "2024-01-01", "hours": 1, "kind": "Admin"},
+        {"entry_id": "y", "person": "p", "work_date": "2024-01-01", "hours": 1, "kind": "Admin"},
+    ])
+    res = validate(entries, SPECS["time_entries"])
+    assert [r.entry_id for r in res.accepted.collect()] == ["y"]
+    assert {(r.key, r.rule) for r in res.quarantine.collect()} == {("x", "duplicate_key")}
+
+
+def test_crew_names_must_be_unique(spark):
+    crew = frame(spark, "crew", [
+        {"person_id": "1", "name": "Same Name"}, {"person_id": "2", "name": "Same Name"},
+        {"person_id": "3", "name": "Other"}, {"person_id": "3", "name": "Other"}])
+    res = validate(crew, SPECS["crew"])
+    assert [r.person_id for r in res.accepted.collect()] == ["3"]
