@@ -207,11 +207,34 @@ def incremental_job_margins(stored: DataFrame, jobs: DataFrame, time_entries: Da
     return kept.select(*MARGIN_COLUMNS).unionByName(fresh.select(*MARGIN_COLUMNS))
 
 
+def estimate_vs_actual(estimates: DataFrame, margins: DataFrame) -> DataFrame:
+    """How the won estimate compares with what the job became.
+
+    One row per job that accepted or invoiced estimates link to: how many such
+    estimates and their total amount, then the job's revenue, total cost and
+    gross profit (from job margins), the revenue change against the estimate
+    and the cost as a share of it. Estimates are reduced to one row per job
+    before the one-to-one join with the margins.
+    """
+    won = (estimates.filter(F.col("status").isin("Accepted", "Invoiced")
+                            & F.col("job_id").isNotNull())
+           .groupBy("job_id")
+           .agg(F.count(F.lit(1)).alias("estimates"),
+                F.sum("amount").cast("decimal(22,2)").alias("estimated_amount")))
+    return (won.join(margins.select("job_id", "revenue", "total_job_cost", "gross_profit"),
+                     "job_id", "inner")
+            .select("job_id", "estimates", "estimated_amount", "revenue", "total_job_cost",
+                    "gross_profit",
+                    pct(F.col("revenue") - F.col("estimated_amount"), "estimated_amount")
+                    .alias("revenue_change_pct"),
+                    pct("total_job_cost", "estimated_amount").alias("cost_to_estimate_pct")))
+
+
 __all__ = [
     "FINANCIAL_COLUMNS", "MARGIN_COLUMNS", "add_margins", "approx_margin_quantiles",
     "company_rate", "incremental_job_margins", "job_financials", "job_margins",
     "losing_jobs", "margin_by_job_type", "margin_by_sold_month", "revenue",
-    "touched_jobs", "unpriced_jobs",
+    "touched_jobs", "unpriced_jobs", "estimate_vs_actual",
 ]
 
 
@@ -278,3 +301,13 @@ SELECT *, {pct_sql('gross_profit', 'revenue')} AS margin_pct FROM s {order}
 MARGIN_BY_JOB_TYPE_SQL = _measured_sql("job_type", "job_type")
 MARGIN_BY_SOLD_MONTH_SQL = _measured_sql("CAST(date_trunc('month', sold_date) AS DATE)", "month",
                                          "ORDER BY month DESC")
+
+ESTIMATE_VS_ACTUAL_SQL = f"""
+WITH w AS (SELECT job_id, count(*) AS estimates, CAST(sum(amount) AS DECIMAL(22,2)) AS estimated_amount
+           FROM estimates WHERE status IN ('Accepted', 'Invoiced') AND job_id IS NOT NULL
+           GROUP BY job_id)
+SELECT w.job_id, w.estimates, w.estimated_amount, m.revenue, m.total_job_cost, m.gross_profit,
+       {pct_sql('m.revenue - w.estimated_amount', 'w.estimated_amount')} AS revenue_change_pct,
+       {pct_sql('m.total_job_cost', 'w.estimated_amount')} AS cost_to_estimate_pct
+FROM w JOIN ({JOB_MARGINS_SQL}) m ON m.job_id = w.job_id
+"""

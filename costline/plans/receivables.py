@@ -76,6 +76,34 @@ def open_receivables(jobs: DataFrame, payments: DataFrame) -> DataFrame:
             .orderBy(F.col("balance_due").desc()))
 
 
+AGING_BUCKETS = ("not completed", "0-30", "31-60", "61-90", "over 90")
+
+
+def receivables_aging(jobs: DataFrame, payments: DataFrame, as_of=None) -> DataFrame:
+    """Open balances by how long ago the job was completed.
+
+    Jobs with money still to collect (as in ``open_receivables``) fall into a
+    bucket by whole days from ``completed_date`` to ``as_of`` (default today):
+    0-30, 31-60, 61-90 or over 90; jobs not yet completed form their own
+    bucket. One row per bucket present, in bucket order, with the number of
+    jobs, the balance due and the oldest completion date.
+    """
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    age = F.datediff(day, F.col("completed_date"))
+    bucket = (F.when(F.col("completed_date").isNull(), F.lit(AGING_BUCKETS[0]))
+              .when(age <= 30, F.lit(AGING_BUCKETS[1]))
+              .when(age <= 60, F.lit(AGING_BUCKETS[2]))
+              .when(age <= 90, F.lit(AGING_BUCKETS[3]))
+              .otherwise(F.lit(AGING_BUCKETS[4])))
+    order = F.array_position(F.array(*[F.lit(b) for b in AGING_BUCKETS]), F.col("bucket"))
+    return (open_receivables(jobs, payments)
+            .groupBy(bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("jobs"),
+                 F.sum("balance_due").cast("decimal(33,2)").alias("balance_due"),
+                 F.min("completed_date").alias("oldest_completed"))
+            .orderBy(order))
+
+
 def cash_collected_monthly(payments: DataFrame) -> DataFrame:
     """Payments, deposits, money received, refunded and net per month paid."""
     amt = F.col("amount")
@@ -182,3 +210,15 @@ SELECT c.source, c.leads, c.won, CAST(coalesce(k.linked_jobs, 0) AS BIGINT) AS l
        CAST(coalesce(k.collected, 0) AS DECIMAL(24,2)) AS collected
 FROM counts c LEFT JOIN linked k ON k.source = c.source
 """
+
+RECEIVABLES_AGING_SQL = f"""
+WITH o AS (SELECT * FROM ({OPEN_RECEIVABLES_SQL}) x),
+b AS (SELECT CASE WHEN completed_date IS NULL THEN 'not completed'
+                  WHEN current_date - completed_date <= 30 THEN '0-30'
+                  WHEN current_date - completed_date <= 60 THEN '31-60'
+                  WHEN current_date - completed_date <= 90 THEN '61-90'
+                  ELSE 'over 90' END AS bucket, balance_due, completed_date FROM o)
+SELECT bucket, count(*) AS jobs, CAST(sum(balance_due) AS DECIMAL(33,2)) AS balance_due,
+       min(completed_date) AS oldest_completed
+FROM b GROUP BY bucket
+"""

@@ -52,6 +52,11 @@ def approx_margin_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job_costing.approx_margin_quantiles(job_margins(spark, tables_dir))
 
 
+def estimate_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_costing.estimate_vs_actual(read_table(spark, tables_dir, "estimates"),
+                                          job_margins(spark, tables_dir))
+
+
 # Labor
 
 def time_entry_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,6 +101,10 @@ def open_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.open_receivables(*_t(spark, tables_dir, "jobs", "payments"))
 
 
+def receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.receivables_aging(*_t(spark, tables_dir, "jobs", "payments"))
+
+
 def cash_collected_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.cash_collected_monthly(*_t(spark, tables_dir, "payments"))
 
