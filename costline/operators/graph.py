@@ -59,8 +59,7 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
          .distinct().checkpoint())
     for _ in range(max_rounds):
         nxt = _small_star(_large_star(e)).checkpoint()
-        changed = (nxt.exceptAll(e).limit(1).count() > 0
-                   or e.exceptAll(nxt).limit(1).count() > 0)
+        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count() > 0
         e = nxt
         if not changed:
             break

@@ -134,7 +134,12 @@ def load_table(df: DataFrame, name: str, references: Sequence[Reference] = (),
     try:
         result = split(annotated, spec)
         spark = df.sparkSession
-        accepted = write_snapshot(result.accepted, snapshot_path(spark, name, root, run))
+        table = result.accepted
+        if spec.cluster_by:
+            # A local sort per file (no shuffle) gives tight min/max statistics on
+            # the date, so date-range filters skip most row groups.
+            table = table.sortWithinPartitions(spec.cluster_by)
+        accepted = write_snapshot(table, snapshot_path(spark, name, root, run))
         quarantine = write_snapshot(
             result.quarantine, snapshot_path(spark, f"{name}_quarantine", root, run))
     finally:

@@ -86,6 +86,7 @@ class TableSpec:
     checks: tuple[Check, ...] = ()
     stamped: bool = False  # updates stamp updated_at
     fixed_size: bool = False  # small reference table that does not grow with the business
+    cluster_by: str | None = None  # date column stored files are sorted by, for min/max skipping
 
     @property
     def names(self) -> list[str]:
@@ -159,7 +160,7 @@ _spec(name="jobs", key=("job_id",), stamped=True, columns=(
     _c("updated_at", _T, True, NOW),
 ))
 
-_spec(name="time_entries", key=("entry_id",), columns=(
+_spec(name="time_entries", cluster_by="work_date", key=("entry_id",), columns=(
     _c("entry_id", _S, True, UUID), _c("job_id", _S), _c("person", _S, True),
     _c("work_date", _D, True), _c("clock_in", _S), _c("clock_out", _S),
     _c("hours", "decimal(6,2)", True), _c("kind", _S, True, "Job", ENTRY_KINDS),
@@ -169,14 +170,14 @@ _spec(name="time_entries", key=("entry_id",), columns=(
     Check("job_entries_need_a_job", "kind = 'Job' AND job_id IS NULL"),
 ))
 
-_spec(name="job_costs", key=("cost_id",), columns=(
+_spec(name="job_costs", cluster_by="cost_date", key=("cost_id",), columns=(
     _c("cost_id", _S, True, UUID), _c("job_id", _S, True),
     _c("category", _S, True, None, COST_CATEGORIES), _c("vendor", _S),
     _c("amount", M, True), _c("cost_date", _D), _c("notes", _S),
     _c("created_at", _T, True, NOW),
 ))
 
-_spec(name="payments", key=("payment_id",), columns=(
+_spec(name="payments", cluster_by="paid_on", key=("payment_id",), columns=(
     _c("payment_id", _S, True, UUID), _c("job_id", _S, True), _c("amount", M, True),
     _c("paid_on", _D, True), _c("method", _S, enum=PAYMENT_METHODS), _c("reference", _S),
     _c("is_deposit", _B, True, False), _c("notes", _S), _c("created_at", _T, True, NOW),
@@ -185,7 +186,7 @@ _spec(name="payments", key=("payment_id",), columns=(
 LEADS_V1_COLUMNS = ("lead_id", "lead_date", "name", "phone", "email", "source", "status",
                     "est_value", "job_id", "created_at")
 
-_spec(name="leads", key=("lead_id",), columns=(
+_spec(name="leads", cluster_by="lead_date", key=("lead_id",), columns=(
     _c("lead_id", _S, True, UUID), _c("lead_date", _D, True), _c("name", _S, True),
     _c("phone", _S), _c("email", _S), _c("source", _S),
     _c("status", _S, True, "New", LEAD_STATUSES), _c("est_value", M), _c("job_id", _S),
@@ -202,7 +203,7 @@ _spec(name="crew", key=("person_id",), unique=(("name",),), fixed_size=True, col
     _c("created_at", _T, True, NOW),
 ))
 
-_spec(name="estimates", key=("estimate_id",), stamped=True, columns=(
+_spec(name="estimates", cluster_by="created_at", key=("estimate_id",), stamped=True, columns=(
     _c("estimate_id", _S, True, UUID), _c("lead_id", _S), _c("job_id", _S),
     _c("client_name", _S, True), _c("job_type", _S), _c("amount", M),
     _c("status", _S, True, "Draft", ESTIMATE_STATUSES), _c("estimator", _S),
@@ -220,7 +221,7 @@ _spec(name="overhead_expenses", key=("expense_id",), stamped=True, fixed_size=Tr
     _c("updated_at", _T, True, NOW),
 ))
 
-_spec(name="job_updates", key=("update_id",), columns=(
+_spec(name="job_updates", cluster_by="posted_at", key=("update_id",), columns=(
     _c("update_id", _S, True, UUID), _c("job_id", _S), _c("estimate_id", _S),
     _c("author", _S, True), _c("body", _S, True),
     _c("kind", _S, True, "Note", UPDATE_KINDS), _c("posted_at", _T, True, NOW),
