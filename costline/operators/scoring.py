@@ -93,10 +93,10 @@ def _won_share(labelled: DataFrame) -> DataFrame:
 
 def score_by_source_rate(train: DataFrame, leads: DataFrame) -> DataFrame:
     """Each lead scored by its source's win rate in ``train`` (overall rate if unseen)."""
+    overall = _won_share(train).scalar()
     return (leads.withColumn("_src", _source_key())
             .join(source_rates(train), "_src", "left")
-            .crossJoin(F.broadcast(_won_share(train)))
-            .withColumn("win_probability", F.coalesce(F.col("_rate"), F.col("_overall"))))
+            .withColumn("win_probability", F.coalesce(F.col("_rate"), overall)))
 
 
 def _labelled(leads: DataFrame) -> DataFrame:
@@ -144,10 +144,9 @@ def choose_scorer(labelled: DataFrame, min_gain: float = 0.01) -> Scorer:
     quality does not fall below the source win rate when the arrival
     features carry little signal.
     """
-    cut = labelled.agg(F.percentile_approx(F.unix_date("lead_date"), 0.8).alias("c"))
-    tagged = labelled.crossJoin(F.broadcast(cut))
-    fit_part = tagged.filter(F.unix_date("lead_date") < F.col("c")).drop("c")
-    val_part = tagged.filter(F.unix_date("lead_date") >= F.col("c")).drop("c")
+    cut = labelled.agg(F.percentile_approx(F.unix_date("lead_date"), 0.8)).scalar()
+    fit_part = labelled.filter(F.unix_date("lead_date") < cut)
+    val_part = labelled.filter(F.unix_date("lead_date") >= cut)
     try:
         model_auc = _auc(_probability(fit_win_model(fit_part), val_part))
     except Exception:  # too few labelled rows or a single class to fit on

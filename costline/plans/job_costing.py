@@ -40,8 +40,8 @@ def company_rate(settings: DataFrame | None):
     """The company labor rate as a one-row DataFrame ``(rate)``.
 
     It is the largest ``settings.labor_rate``, or 35.00 when there is no
-    settings table or it is empty. A global aggregate is exactly one row, so
-    broadcasting it is safe at any scale.
+    settings table or it is empty. A global aggregate is exactly one row; it
+    enters the report as a scalar subquery.
     """
     if settings is None:
         return None
@@ -80,8 +80,7 @@ def job_financials(jobs: DataFrame, time_entries: DataFrame, job_costs: DataFram
             .join(costs, "job_id", "left"))
     rate_df = company_rate(settings)
     if rate_df is not None:
-        base = base.crossJoin(F.broadcast(rate_df))
-        rate = F.col("company_rate")
+        rate = rate_df.scalar()
     else:
         rate = F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(10,2)")
     hrs = F.coalesce(F.col("job_hours"), _zero()).cast("decimal(16,2)")

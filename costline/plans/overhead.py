@@ -40,14 +40,18 @@ def overhead_totals(overhead_expenses: DataFrame) -> DataFrame:
 def overhead_rate_check(overhead_expenses: DataFrame, jobs: DataFrame) -> DataFrame:
     """One row comparing the implied overhead rate with the rate jobs carry.
 
-    Both inputs reduce to one-row global aggregates, so their cross join is a
-    single row whatever the table sizes (and one row of NULLs when empty).
+    The overhead totals are a one-row global aggregate; the jobs' booked
+    revenue and mean charged rate enter it as scalar subqueries (one more
+    global aggregate, computed once), so the result is exactly one row
+    whatever the table sizes, and one row of NULLs when both are empty.
     """
     booked = jobs.agg(
         F.sum(revenue()).cast("decimal(24,2)").alias("booked_revenue"),
         F.sum("overhead_pct").alias("pct_sum"),
         F.count("overhead_pct").alias("pct_count"))
-    return (overhead_totals(overhead_expenses).crossJoin(F.broadcast(booked))
+    return (overhead_totals(overhead_expenses)
+            .withColumns({c: booked.select(c).scalar()
+                          for c in ("booked_revenue", "pct_sum", "pct_count")})
             .select("total_yearly", "chargeable_yearly", "payroll_yearly", "booked_revenue",
                     pct("chargeable_yearly", "booked_revenue").alias("suggested_overhead_pct"),
                     pct("total_yearly", "booked_revenue")
@@ -56,18 +60,20 @@ def overhead_rate_check(overhead_expenses: DataFrame, jobs: DataFrame) -> DataFr
 
 
 def overhead_gap_by_job(jobs: DataFrame, overhead_expenses: DataFrame) -> DataFrame:
-    """Per contracted job, overhead charged against overhead at the suggested rate."""
-    suggested = (overhead_rate_check(overhead_expenses, jobs)
-                 .select("suggested_overhead_pct"))
+    """Per contracted job, overhead charged against overhead at the suggested rate.
+
+    The suggested rate is a scalar subquery over the one-row rate check.
+    """
+    s = (overhead_rate_check(overhead_expenses, jobs)
+         .select("suggested_overhead_pct").scalar())
     rev = revenue()
-    s = F.col("suggested_overhead_pct")
-    at_suggested = (F.col("revenue") * s * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
+    at_suggested = (F.col("revenue") * F.col("suggested_overhead_pct")
+                    * F.lit(Decimal("0.01"))).cast("decimal(38,6)")
     return (jobs.filter(F.col("contract_price").isNotNull())
-            .crossJoin(F.broadcast(suggested))
             .select("job_id", rev.alias("revenue"), "overhead_pct",
                     (rev * F.col("overhead_pct") * F.lit(Decimal("0.01")))
                     .cast("decimal(20,6)").alias("overhead_cost"),
-                    "suggested_overhead_pct")
+                    s.cast("decimal(20,1)").alias("suggested_overhead_pct"))
             .withColumn("overhead_at_suggested", at_suggested)
             .withColumn("gap", (F.col("overhead_at_suggested") - F.col("overhead_cost"))
                         .cast("decimal(38,6)")))

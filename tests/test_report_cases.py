@@ -237,3 +237,15 @@ def test_cold_calls_and_reviews(spark):
     feb = r[1]
     assert (feb.jobs, feb.requests_sent, feb.reviews_received) == (3, 2, 3)
     assert feb.avg_stars == D("4.50") and feb.review_rate_pct == D("150.0")
+
+
+def test_company_rate_from_settings(spark):
+    jobs = frame(spark, "jobs", [{"job_id": "j", "client_name": "c", "contract_price": 100}])
+    entries = frame(spark, "time_entries", [
+        {"entry_id": "e", "job_id": "j", "person": "p", "work_date": "2024-01-01", "hours": 2}])
+    costs = frame(spark, "job_costs", [])
+    settings = frame(spark, "settings", [{"labor_rate": 40}, {"id": 1, "labor_rate": 38}])
+    got = job_costing.job_financials(jobs, entries, costs, settings).first()
+    assert got.labor_cost == D(80)
+    empty = job_costing.job_financials(jobs, entries, costs, frame(spark, "settings", [])).first()
+    assert empty.labor_cost == D(70)
