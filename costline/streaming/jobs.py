@@ -7,11 +7,14 @@ Every stream follows one pattern:
   is no watermark, because no row may be dropped for lateness; the state store
   remembers every key seen, so the RocksDB provider is used to keep that state
   on local disk rather than in executor memory;
-* running totals are streaming aggregates in complete mode, so a late row
-  updates its (possibly long closed) month or job;
-* results are written from ``foreachBatch`` to a folder named after the batch
-  id and overwritten, so a micro-batch replayed after a failure rewrites the
-  same files instead of appending them twice;
+* running totals are streaming aggregates in update mode, so a late row
+  updates its (possibly long closed) month or job, and each micro-batch emits
+  only the keys it changed;
+* results are written from ``foreachBatch`` into a sub-folder named after the
+  batch id, which a micro-batch replayed after a failure rewrites instead of
+  appending twice; nothing outside those sub-folders is ever replaced;
+* the current totals are the latest row per key across batch folders
+  (``latest_by_key``), a grouped ``max_by`` that reads only keys and values;
 * the checkpoint folder records which files were processed and the state, so
   a stopped query resumes where it stopped.
 """
@@ -67,10 +70,25 @@ def read_batches(spark: SparkSession, out: str, schema) -> DataFrame:
     return spark.read.parquet(out).select(*schema.fieldNames())
 
 
+def latest_by_key(spark: SparkSession, out: str, key: list[str]) -> DataFrame:
+    """The newest row per key over every batch folder a totals stream has written."""
+    rows = spark.read.parquet(out)
+    values = [c for c in rows.columns if c not in key and c != "batch_id"]
+    latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
+    return rows.groupBy(*key).agg(latest).select(*key, "_v.*")
+
+
+def _write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
+    batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
+
+
 def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None
                      ) -> StreamingQuery:
-    """Running entries and hours per job, each entry id counted once."""
+    """Running entries and hours per job, each entry id counted once.
+
+    Read the current totals with ``current_job_hours``.
+    """
     totals = (entries.dropDuplicates(["entry_id"])
               .filter(F.col("kind") == "Job")
               .groupBy("job_id")
@@ -79,17 +97,23 @@ def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoin
     job_ids = jobs.select("job_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.join(job_ids, "job_id", "left_semi")
-         .write.mode("overwrite").parquet(result))
+        _write_batch(batch.join(job_ids, "job_id", "left_semi"), result, batch_id)
 
-    return _start(totals, sink, checkpoint, "complete", available_now, processing_time,
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
                   "job_hours")
 
 
-def job_payments_stream(payments: DataFrame, jobs: DataFrame, result: str, checkpoint: str,
+def current_job_hours(spark: SparkSession, result: str) -> DataFrame:
+    return latest_by_key(spark, result, ["job_id"]).select("job_id", "entries", "hours")
+
+
+def job_payments_stream(payments: DataFrame, result: str, checkpoint: str,
                         available_now: bool = True, processing_time: str | None = None
                         ) -> StreamingQuery:
-    """Collections and payment status per job, each payment id counted once."""
+    """Per-job payment totals, each payment id counted once.
+
+    Read the current status per job with ``current_job_payments``.
+    """
     totals = (payments.dropDuplicates(["payment_id"])
               .groupBy("job_id")
               .agg(F.sum("amount").alias("paid_sum"),
@@ -97,17 +121,25 @@ def job_payments_stream(payments: DataFrame, jobs: DataFrame, result: str, check
                    F.count(F.lit(1)).alias("payment_count")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (job_payments_from_totals(jobs, batch).select(*JOB_PAYMENT_COLUMNS)
-         .write.mode("overwrite").parquet(result))
+        _write_batch(batch, result, batch_id)
 
-    return _start(totals, sink, checkpoint, "complete", available_now, processing_time,
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
                   "job_payments")
 
 
+def current_job_payments(spark: SparkSession, result: str, jobs: DataFrame) -> DataFrame:
+    """Collected, balance and status for every job, from the latest streamed totals."""
+    totals = latest_by_key(spark, result, ["job_id"])
+    return job_payments_from_totals(jobs, totals).select(*JOB_PAYMENT_COLUMNS)
+
+
 def lead_source_monthly_stream(leads: DataFrame, result: str, checkpoint: str,
                                available_now: bool = True, processing_time: str | None = None
                                ) -> StreamingQuery:
-    """Leads, wins and revenue per month and source; late leads update old months."""
+    """Leads, wins and revenue per month and source; late leads update old months.
+
+    Read the current figures with ``current_lead_source_monthly``.
+    """
     totals = (leads.dropDuplicates(["lead_id"])
               .groupBy(month_start("lead_date").alias("month"), source_key().alias("source"))
               .agg(F.count(F.lit(1)).alias("leads"),
@@ -115,12 +147,17 @@ def lead_source_monthly_stream(leads: DataFrame, result: str, checkpoint: str,
                    F.sum("closed_revenue").cast("decimal(22,2)").alias("revenue")))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(result)
+        _write_batch(batch, result, batch_id)
 
-    return _start(totals, sink, checkpoint, "complete", available_now, processing_time,
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
                   "lead_source_monthly")
 
 
+def current_lead_source_monthly(spark: SparkSession, result: str) -> DataFrame:
+    return latest_by_key(spark, result, ["month", "source"]).select(
+        "month", "source", "leads", "won", "revenue")
+
+
 def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
                              quarantine: str, checkpoint: str, available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
