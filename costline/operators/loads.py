@@ -124,15 +124,28 @@ def validate(df: DataFrame, spec: TableSpec, references: Sequence[Reference] = (
     return split(annotate(df, spec, references, unique_over_valid), spec)
 
 
+class RejectedRows(ValueError):
+    """A strict load found rows breaking a rule; nothing was written."""
+
+
 def load_table(df: DataFrame, name: str, references: Sequence[Reference] = (),
                root: str | None = None, run: str | None = None,
-               unique_over_valid: bool = False) -> LoadResult:
-    """Validate a raw extract and write the table and its quarantine as snapshots."""
+               unique_over_valid: bool = False, strict: bool = False) -> LoadResult:
+    """Validate a raw extract and write the table and its quarantine as snapshots.
+
+    With ``strict``, any broken rule stops the load before anything is written,
+    as a database statement would be refused as a whole.
+    """
     spec = SPECS[name]
     annotated = annotate(df, spec, references, unique_over_valid)
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = split(annotated, spec)
+        if strict:
+            sample = result.quarantine.limit(5).collect()
+            if sample:
+                raise RejectedRows(f"{name}: rows break rules, e.g. "
+                                   + ", ".join(f"{r.key}:{r.rule}" for r in sample))
         spark = df.sparkSession
         table = result.accepted
         if spec.cluster_by:

@@ -227,3 +227,28 @@ def test_crew_names_must_be_unique(spark):
         {"person_id": "3", "name": "Other"}, {"person_id": "3", "name": "Other"}])
     res = validate(crew, SPECS["crew"])
     assert [r.person_id for r in res.accepted.collect()] == ["3"]
+
+
+def test_typed_load_rounds_money_and_adds_missing_columns(spark):
+    from costline.sources import conform
+    raw = spark.createDataFrame([("c1", "j", "Materials", 10.005, "2024-01-02")],
+                                "cost_id string, job_id string, category string, amount double, "
+                                "cost_date string")
+    row = conform(raw, SPECS["job_costs"]).first()
+    assert row.amount == D("10.01") and row.cost_date == dt.date(2024, 1, 2)
+    assert row.vendor is None and row.created_at is None
+
+
+def test_strict_load_writes_nothing(spark, tmp_path):
+    import pytest
+
+    from costline.operators.loads import RejectedRows, load_table
+    bad = frame(spark, "payments", [
+        {"payment_id": "p", "job_id": "j", "amount": 0, "paid_on": "2024-01-01"}])
+    with pytest.raises(RejectedRows):
+        load_table(bad, "payments", root=str(tmp_path), run="r", strict=True)
+    assert not (tmp_path / "payments").exists()
+    good = frame(spark, "payments", [
+        {"payment_id": "p", "job_id": "j", "amount": 5, "paid_on": "2024-01-01"}])
+    out = load_table(good, "payments", root=str(tmp_path), run="r", strict=True)
+    assert out.accepted.count() == 1 and out.quarantine.count() == 0
