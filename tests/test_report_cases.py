@@ -1,7 +1,6 @@
 """Hand-computed cases for the report rules (all rows are made up for the tests)."""
 
 import datetime as dt
-from decimal import Decimal
 
 from frames import D, frame
 from costline.operators import quality
