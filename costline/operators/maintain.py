@@ -115,6 +115,34 @@ def upsert_rows(target: DataFrame, batch: DataFrame, spec: TableSpec, now=None)
     return joined.select(*out)
 
 
+def merge_columns(target: DataFrame, batch: DataFrame, spec: TableSpec, now=None) -> DataFrame:
+    """Merge a batch that carries only some columns.
+
+    Keys in both take the batch's columns (NULL included) and keep every other
+    column, with ``updated_at`` stamped; keys only in the batch are inserted
+    with the declared defaults for the columns the batch lacks; keys only in
+    the target are unchanged. The batch holds each key once.
+    """
+    key = list(spec.key)
+    existing = target.select(*key)
+    updated = update_rows(target, batch, spec, now)
+    new = apply_defaults(batch.join(existing, key, "left_anti"), spec, now)
+    return updated.unionByName(new)
+
+
+def fill_weekly_metrics(stored: DataFrame, scorecard: DataFrame, now=None) -> DataFrame:
+    """Write computed scorecard counts into the weekly metrics table.
+
+    Counts the operational tables can answer replace the hand-entered ones;
+    columns only people can fill (videos, blogs, calls) are kept for existing
+    weeks and start at 0 for new ones.
+    """
+    spec = SPECS["weekly_metrics"]
+    batch = scorecard.select(*[F.col(c).cast(spec.col(c).dtype).alias(c)
+                               for c in scorecard.columns if c in spec.names])
+    return merge_columns(stored, batch, spec, now)
+
+
 def relabel_values(df: DataFrame, column: str, mapping: Mapping[str, str]) -> DataFrame:
     """Rename exact values of one column; other values and columns are kept."""
     return df.replace(dict(mapping), subset=[column])

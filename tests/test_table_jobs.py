@@ -252,3 +252,20 @@ def test_strict_load_writes_nothing(spark, tmp_path):
         {"payment_id": "p", "job_id": "j", "amount": 5, "paid_on": "2024-01-01"}])
     out = load_table(good, "payments", root=str(tmp_path), run="r", strict=True)
     assert out.accepted.count() == 1 and out.quarantine.count() == 0
+
+
+def test_weekly_metrics_keep_hand_entered_columns(spark):
+    from costline.plans import activity
+    stored = frame(spark, "weekly_metrics", [
+        {"week_ending": "2024-01-07", "videos_posted": 3, "new_leads": 99}])
+    leads = frame(spark, "leads", [
+        {"lead_id": "1", "lead_date": "2024-01-03", "name": "n"},
+        {"lead_id": "2", "lead_date": "2024-01-10", "name": "n", "sale_date": "2024-01-10",
+         "closed_revenue": 500}])
+    card = activity.weekly_scorecard(leads, frame(spark, "estimates", []), frame(spark, "jobs", []))
+    out = {r.week_ending: r for r in
+           maintain.fill_weekly_metrics(stored, card, now=NOW).collect()}
+    first, second = out[dt.date(2024, 1, 7)], out[dt.date(2024, 1, 14)]
+    assert (first.new_leads, first.videos_posted) == (1, 3)
+    assert first.updated_at == dt.datetime(2026, 1, 1)
+    assert (second.new_leads, second.videos_posted, second.closed_revenue) == (1, 0, D(500))
