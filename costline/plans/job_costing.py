@@ -157,6 +157,16 @@ def margin_by_sold_month(margins: DataFrame) -> DataFrame:
             .orderBy(F.col("month").desc_nulls_last()))
 
 
+def margin_by_manager(jobs: DataFrame, margins: DataFrame) -> DataFrame:
+    """Revenue, cost and margin per project manager over measured jobs only.
+
+    The manager comes from the jobs table (NULL forms its own row); margins are
+    one row per job, so the join is one-to-one.
+    """
+    joined = margins.join(jobs.select("job_id", "manager"), "job_id", "inner")
+    return _measured_totals(joined, F.col("manager"), "manager")
+
+
 def approx_margin_quantiles(margins: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of margin per job type.
 
@@ -310,3 +320,17 @@ SELECT w.job_id, w.estimates, w.estimated_amount, m.revenue, m.total_job_cost, m
        {pct_sql('m.total_job_cost', 'w.estimated_amount')} AS cost_to_estimate_pct
 FROM w JOIN ({JOB_MARGINS_SQL}) m ON m.job_id = w.job_id
 """
+
+MARGIN_BY_MANAGER_SQL = f"""
+WITH m AS (SELECT j.manager, x.* FROM ({JOB_MARGINS_SQL}) x JOIN jobs j ON j.job_id = x.job_id),
+s AS (
+  SELECT manager, count(*) AS jobs,
+         count(*) FILTER (WHERE gross_profit IS NOT NULL) AS measured_jobs,
+         CAST(sum(revenue) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(24,2)) AS revenue,
+         CAST(sum(total_job_cost) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
+           AS total_job_cost,
+         CAST(sum(gross_profit) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
+           AS gross_profit
+  FROM m GROUP BY 1)
+SELECT *, {pct_sql('gross_profit', 'revenue')} AS margin_pct FROM s
+"""

@@ -11,7 +11,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costline.functions import month_start
+from costline.functions import exact_mean, month_start
+from costline.functions.exact import ratio_sql
 from costline.plans.job_costing import revenue
 
 def _zero():
@@ -104,6 +105,25 @@ def receivables_aging(jobs: DataFrame, payments: DataFrame, as_of=None) -> DataF
             .orderBy(order))
 
 
+def collection_lag_monthly(jobs: DataFrame, payments: DataFrame) -> DataFrame:
+    """How long after completion fully paid jobs received their last payment.
+
+    Per month of completion, over jobs that are paid in full: jobs, the mean
+    days from completion to the last payment (negative when paid before
+    completion) to one decimal, and the longest wait. Newest month first.
+    """
+    lag = F.datediff("last_payment_on", "completed_date")
+    return (job_payments_detail(jobs, payments)
+            .filter((F.col("payment_status") == "Paid in full")
+                    & F.col("completed_date").isNotNull())
+            .groupBy(month_start("completed_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("jobs"), F.sum(lag).alias("_lag"),
+                 F.max(lag).alias("longest_days"))
+            .select("month", "jobs", exact_mean("_lag", "jobs", 1, 12).alias("avg_days"),
+                    "longest_days")
+            .orderBy(F.col("month").desc()))
+
+
 def cash_collected_monthly(payments: DataFrame) -> DataFrame:
     """Payments, deposits, money received, refunded and net per month paid."""
     amt = F.col("amount")
@@ -222,3 +242,15 @@ SELECT bucket, count(*) AS jobs, CAST(sum(balance_due) AS DECIMAL(33,2)) AS bala
        min(completed_date) AS oldest_completed
 FROM b GROUP BY bucket
 """
+
+COLLECTION_LAG_MONTHLY_SQL = f"""
+WITH p AS (SELECT * FROM ({_JOB_PAYMENTS_BASE_SQL}) x
+           WHERE payment_status = 'Paid in full' AND completed_date IS NOT NULL),
+s AS (SELECT CAST(date_trunc('month', completed_date) AS DATE) AS month, count(*) AS jobs,
+             sum(last_payment_on - completed_date) AS lag,
+             max(last_payment_on - completed_date) AS longest_days
+      FROM p GROUP BY 1)
+SELECT month, jobs, {ratio_sql('lag', 'jobs', 1, 1, 12)} AS avg_days,
+       CAST(longest_days AS INTEGER) AS longest_days
+FROM s ORDER BY month DESC
+"""

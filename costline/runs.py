@@ -57,6 +57,11 @@ def estimate_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           job_margins(spark, tables_dir))
 
 
+def margin_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return job_costing.margin_by_manager(read_table(spark, tables_dir, "jobs"),
+                                         job_margins(spark, tables_dir))
+
+
 # Labor
 
 def time_entry_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,6 +110,10 @@ def receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.receivables_aging(*_t(spark, tables_dir, "jobs", "payments"))
 
 
+def collection_lag_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return receivables.collection_lag_monthly(*_t(spark, tables_dir, "jobs", "payments"))
+
+
 def cash_collected_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.cash_collected_monthly(*_t(spark, tables_dir, "payments"))
 
@@ -179,6 +188,10 @@ def job_stage_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.job_stage_board(*_t(spark, tables_dir, "jobs"))
 
 
+def stage_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.stage_aging(*_t(spark, tables_dir, "jobs"))
+
+
 def weekly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.weekly_scorecard(*_t(spark, tables_dir, "leads", "estimates", "jobs"))
 
