@@ -129,3 +129,19 @@ def refresh_reports(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     manifest = manifest.coalesce(1)
     published = write_snapshot(manifest, f"{root.rstrip('/')}/reports/_published/run={run}")
     return published
+
+
+def latest_published_run(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest ``(run, report, rows)`` of the newest fully written refresh run.
+
+    Run ids start with their UTC start time, so the greatest published id is the
+    newest run; runs that failed before publishing have no manifest and are
+    never chosen.
+    """
+    manifests = spark.read.parquet(f"{root.rstrip('/')}/reports/_published")
+    newest = manifests.agg(F.max("run")).scalar()
+    return manifests.filter(F.col("run") == newest).select("run", "report", "rows")
+
+
+def report_path(root: str, run: str, report: str) -> str:
+    return f"{root.rstrip('/')}/reports/{run}/{report}"

@@ -35,3 +35,26 @@ def test_refresh_writes_every_report(spark, tmp_path):
     assert got["overhead_rate_check"] == 1
     written = spark.read.parquet(str(tmp_path / "nightly" / "reports" / "test" / "job_margins"))
     assert written.count() == got["job_margins"]
+
+
+def test_failed_refresh_leaves_last_published_run(spark, tmp_path, monkeypatch):
+    d = data_dir("sf0.001")
+    names = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
+             "job_updates", "profiles", "crew", "overhead_expenses", "ad_spend", "users")
+    raw = {n: read_table(spark, d, n) for n in names}
+    root = str(tmp_path / "nightly")
+    catalog.refresh_reports(spark, raw, root, as_of=dt.date(2026, 1, 1), run="20260101T000000-a")
+
+    def broken(*_):
+        raise RuntimeError("report failed")
+
+    failing = catalog.REPORTS + (catalog.Report("broken", ("jobs",), broken),)
+    monkeypatch.setattr(catalog, "REPORTS", failing)
+    try:
+        catalog.refresh_reports(spark, raw, root, as_of=dt.date(2026, 1, 2),
+                                run="20260102T000000-b")
+    except RuntimeError:
+        pass
+    latest = catalog.latest_published_run(spark, root).collect()
+    assert {r.run for r in latest} == {"20260101T000000-a"}
+    assert len(latest) == len(failing) - 1
