@@ -73,3 +73,30 @@ def test_title_case_and_keys(spark):
     df = spark.createDataFrame([("  Home   DEPOT\t",), ("home depot",), (None,)], "s string")
     assert [r[0] for r in df.select(normalize_key("s")).collect()] == [
         "home depot", "home depot", None]
+
+
+def _py_title(s: str) -> str:
+    out, run = [], ""
+    for ch in s + "\0":
+        if ch != "\0" and ch.isalnum():
+            run += ch
+            continue
+        if run:
+            out.append(run[0].upper() + run[1:].lower())
+            run = ""
+        if ch != "\0":
+            out.append(ch)
+    return "".join(out)
+
+
+_TEXT = st.text(alphabet="abcXYZ019 .-'_@éÉøÅçñ\t ", max_size=30)
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(_TEXT, min_size=300, max_size=300))
+def test_title_case_and_keys_match_python(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = df.select("s", title_case("s").alias("t"), normalize_key("s").alias("k")).collect()
+    for r in got:
+        assert r.t == _py_title(r.s), r.s
+        assert r.k == " ".join(r.s.split()).lower(), r.s
