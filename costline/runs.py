@@ -25,39 +25,48 @@ def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 # Job costing
 
 def job_financials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours, cost buckets, revenue, overhead and the unpriced flag per job."""
     return job_costing.job_financials(*_t(spark, tables_dir, "jobs", "time_entries", "job_costs"))
 
 
 def job_margins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job financials plus total cost, gross profit and margin percentage."""
     return job_costing.job_margins(*_t(spark, tables_dir, "jobs", "time_entries", "job_costs"))
 
 
 def losing_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs whose costs exceed their revenue, worst first."""
     return job_costing.losing_jobs(job_margins(spark, tables_dir))
 
 
 def unpriced_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracted jobs with no hours and no cost rows yet, largest revenue first."""
     return job_costing.unpriced_jobs(job_financials(spark, tables_dir))
 
 
 def margin_by_job_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and margin per job type over measured jobs only."""
     return job_costing.margin_by_job_type(job_margins(spark, tables_dir))
 
 
 def margin_by_sold_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and margin of measured jobs per month sold, newest first."""
     return job_costing.margin_by_sold_month(job_margins(spark, tables_dir))
 
 
 def approx_margin_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of margin per job type."""
     return job_costing.approx_margin_quantiles(job_margins(spark, tables_dir))
 
 
 def estimate_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the won estimate compares with what the job became."""
     return job_costing.estimate_vs_actual(read_table(spark, tables_dir, "estimates"),
                                           job_margins(spark, tables_dir))
 
 
 def margin_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, cost and margin per project manager over measured jobs only."""
     return job_costing.margin_by_manager(read_table(spark, tables_dir, "jobs"),
                                          job_margins(spark, tables_dir))
 
@@ -65,146 +74,180 @@ def margin_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Labor
 
 def time_entry_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost of every time entry at the worker's own wage or the company rate."""
     return labor.time_entry_costs(*_t(spark, tables_dir, "time_entries", "crew"))
 
 
 def labor_cost_by_person_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, hours and wage cost per person, month and kind of time."""
     return labor.labor_cost_by_person_month(*_t(spark, tables_dir, "time_entries", "crew"))
 
 
 def labor_rate_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job, labor at each worker's wage against labor at the company rate."""
     return labor.labor_rate_variance(*_t(spark, tables_dir, "time_entries", "crew", "jobs"))
 
 
 def unpaid_hours_by_person(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person, hours not yet marked paid and their cost, most hours first."""
     return labor.unpaid_hours_by_person(*_t(spark, tables_dir, "time_entries", "crew"))
 
 
 def job_hours_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Entries, distinct people and hours per job and week ending Sunday."""
     return labor.job_hours_weekly(*_t(spark, tables_dir, "time_entries", "jobs"))
 
 
 def crew_time_mix_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per person and week: hours on jobs, admin, time off and anything else."""
     return labor.crew_time_mix_weekly(*_t(spark, tables_dir, "time_entries"))
 
 
 def time_entry_grain_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of two or more distinct entries for one person, job, day and kind."""
     return labor.time_entry_grain_repeats(*_t(spark, tables_dir, "time_entries"))
 
 
 def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of job-entry hours per person."""
     return labor.approx_hours_quantiles(*_t(spark, tables_dir, "time_entries"))
 
 
 # Receivables
 
 def job_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collected, balance due, last payment and payment status per job."""
     return receivables.job_payments(*_t(spark, tables_dir, "jobs", "payments"))
 
 
 def open_receivables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contracted jobs with money still to collect, largest balance first."""
     return receivables.open_receivables(*_t(spark, tables_dir, "jobs", "payments"))
 
 
 def receivables_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open balances by how long ago the job was completed."""
     return receivables.receivables_aging(*_t(spark, tables_dir, "jobs", "payments"))
 
 
 def collection_lag_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after completion fully paid jobs received their last payment."""
     return receivables.collection_lag_monthly(*_t(spark, tables_dir, "jobs", "payments"))
 
 
 def cash_collected_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments, deposits, money received, refunded and net per month paid."""
     return receivables.cash_collected_monthly(*_t(spark, tables_dir, "payments"))
 
 
 def lead_to_cash_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lead source: leads, wins, linked jobs, their contracts and cash."""
     return receivables.lead_to_cash_by_source(*_t(spark, tables_dir, "leads", "jobs", "payments"))
 
 
 # Overhead
 
 def overhead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items, yearly, monthly and daily cost per category of active expenses."""
     return overhead.overhead_summary(*_t(spark, tables_dir, "overhead_expenses"))
 
 
 def overhead_rate_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row comparing the implied overhead rate with the rate jobs carry."""
     return overhead.overhead_rate_check(*_t(spark, tables_dir, "overhead_expenses", "jobs"))
 
 
 def overhead_gap_by_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per contracted job, overhead charged against overhead at the suggested rate."""
     return overhead.overhead_gap_by_job(*_t(spark, tables_dir, "jobs", "overhead_expenses"))
 
 
 # Sales and marketing
 
 def estimate_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly estimate counts by status, value, won value and close rate."""
     return sales.estimate_funnel(*_t(spark, tables_dir, "estimates"))
 
 
 def estimates_needing_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted estimates without a job and how many days they have waited."""
     return sales.estimates_needing_jobs(*_t(spark, tables_dir, "estimates"))
 
 
 def estimator_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per estimator: estimates, sent, accepted, lost, values, close rate, days."""
     return sales.estimator_performance(*_t(spark, tables_dir, "estimates"))
 
 
 def lead_source_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source: leads, bookings, wins, losses, revenue, job size, rates."""
     return sales.lead_source_performance(*_t(spark, tables_dir, "leads"))
 
 
 def lead_source_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads, wins and revenue per month of ``lead_date`` and source."""
     return sales.lead_source_monthly(*_t(spark, tables_dir, "leads"))
 
 
 def closer_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per salesperson: the lead-source measures regrouped by manager."""
     return sales.closer_performance(*_t(spark, tables_dir, "leads"))
 
 
 def ad_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per spend row: cost per lead, wins and revenue of matching leads, returns."""
     return sales.ad_performance(*_t(spark, tables_dir, "ad_spend", "leads"))
 
 
 def monthly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole funnel in one row per month found in any input."""
     return sales.monthly_kpi(*_t(spark, tables_dir, "leads", "estimates", "ad_spend"))
 
 
 def approx_distinct_clients_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Leads and approximate distinct prospects (normalised names) per month."""
     return sales.approx_distinct_clients_monthly(*_t(spark, tables_dir, "leads"))
 
 
 # Notes, stages and activity
 
 def job_updates_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every note with its author's display details and the job's client, newest first."""
     return activity.job_updates_feed(*_t(spark, tables_dir, "job_updates", "profiles", "jobs"))
 
 
 def job_last_update(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job: number of notes and the latest note's time, kind, author and body."""
     return activity.job_last_update(*_t(spark, tables_dir, "job_updates", "jobs"))
 
 
 def job_stage_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs, contracted jobs, revenue and oldest sale per current stage."""
     return activity.job_stage_board(*_t(spark, tables_dir, "jobs"))
 
 
 def stage_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open jobs per current stage and how long ago they were sold."""
     return activity.stage_aging(*_t(spark, tables_dir, "jobs"))
 
 
 def weekly_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The owner's weekly scorecard counts, every week in the active range."""
     return activity.weekly_scorecard(*_t(spark, tables_dir, "leads", "estimates", "jobs"))
 
 
 def vendor_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, jobs, amount and date range per normalised vendor name."""
     return activity.vendor_spend(*_t(spark, tables_dir, "job_costs"))
 
 
 def job_cost_by_category_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost lines, distinct jobs and amount per month and category."""
     return activity.job_cost_by_category_month(*_t(spark, tables_dir, "job_costs"))
 
 
 def duplicate_cost_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost lines repeated under different ids, with the amount counted twice."""
     return activity.duplicate_cost_rows(*_t(spark, tables_dir, "job_costs"))
 
 
@@ -219,20 +262,24 @@ def _all(spark: SparkSession, tables_dir: str, names=_CHECKED) -> dict[str, Data
 
 
 def check_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows breaking a NOT NULL column or a declared row check."""
     return quality.check_violations(_all(spark, tables_dir))
 
 
 def enum_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored values outside their column's label set (exact match; NULL passes)."""
     names = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
              "job_updates", "crew", "overhead_expenses")
     return quality.enum_violations(_all(spark, tables_dir, names))
 
 
 def key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Primary and unique key values held by two or more rows."""
     return quality.key_violations(_all(spark, tables_dir))
 
 
 def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-NULL references whose parent row does not exist, over every declared edge."""
     names = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
              "job_updates", "users", "profiles", "crew")
     return quality.orphan_rows(_all(spark, tables_dir, names))
@@ -269,6 +316,7 @@ def _valid_profiles(spark, tables_dir):
 
 
 def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw jobs extract; write it and its quarantine as snapshots."""
     raw = loads.relabel_stages(read_table(spark, tables_dir, "jobs"))
     return loads.load_table(raw, "jobs").accepted
 
@@ -280,22 +328,27 @@ def _load_against_jobs(spark, tables_dir, name):
 
 
 def load_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw time_entries extract; write it and its quarantine as snapshots."""
     return _load_against_jobs(spark, tables_dir, "time_entries")
 
 
 def load_job_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw job_costs extract; write it and its quarantine as snapshots."""
     return _load_against_jobs(spark, tables_dir, "job_costs")
 
 
 def load_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw payments extract; write it and its quarantine as snapshots."""
     return _load_against_jobs(spark, tables_dir, "payments")
 
 
 def load_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw leads extract; write it and its quarantine as snapshots."""
     return _load_against_jobs(spark, tables_dir, "leads")
 
 
 def load_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw estimates extract; write it and its quarantine as snapshots."""
     jobs = _valid_jobs(spark, tables_dir)
     crew = _valid_crew(spark, tables_dir)
     leads = _valid_leads(spark, tables_dir, jobs)
@@ -305,6 +358,7 @@ def load_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_job_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw job_updates extract; write it and its quarantine as snapshots."""
     jobs = _valid_jobs(spark, tables_dir)
     estimates = _valid_estimates(spark, tables_dir, jobs)
     profiles = _valid_profiles(spark, tables_dir)
@@ -315,20 +369,24 @@ def load_job_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw crew extract; write it and its quarantine as snapshots."""
     return loads.load_table(read_table(spark, tables_dir, "crew"), "crew").accepted
 
 
 def load_overhead_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw overhead_expenses extract; write it and its quarantine as snapshots."""
     return loads.load_table(read_table(spark, tables_dir, "overhead_expenses"),
                             "overhead_expenses").accepted
 
 
 def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw ad_spend extract; write it and its quarantine as snapshots."""
     return loads.load_table(read_table(spark, tables_dir, "ad_spend"), "ad_spend",
                             unique_over_valid=True).accepted
 
 
 def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw profiles extract; write it and its quarantine as snapshots."""
     return loads.load_table(read_table(spark, tables_dir, "profiles"), "profiles", [
         loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
         loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
@@ -337,6 +395,7 @@ def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Stored-table maintenance
 
 def relabel_job_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs with retired stage labels renamed, written as a new snapshot."""
     jobs = maintain.relabel_values(read_table(spark, tables_dir, "jobs"), "stage",
                                    RETIRED_STAGES)
     return write_snapshot(jobs, snapshot_path(spark, "jobs"))
@@ -355,20 +414,24 @@ def _provision(spark, tables_dir, rule):
 
 
 def provision_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles by the sign-up rule for every user without one."""
     return _provision(spark, tables_dir, profile_ops.provision_profiles)
 
 
 def backfill_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles by the backfill rule (email only) for every user without one."""
     return _provision(spark, tables_dir, profile_ops.backfill_profiles)
 
 
 # Deals, scoring and the report catalog
 
 def deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per lead, estimate and job: its deal (component) id and size."""
     return graph.deal_groups(*_t(spark, tables_dir, "leads", "estimates", "jobs"))
 
 
 def lead_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(lead_id, win_probability)`` for every lead that is neither won nor lost."""
     return scoring.score_open_leads(read_table(spark, tables_dir, "leads"))
 
 
@@ -377,9 +440,11 @@ _REPORT_TABLES = ("jobs", "time_entries", "job_costs", "payments", "leads", "est
 
 
 def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Register every report as a temporary view named after it."""
     return catalog.register_reports(spark, _all(spark, tables_dir, _REPORT_TABLES))
 
 
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate every raw table, then write every report; returns (report, rows)."""
     raw = _all(spark, tables_dir, _REPORT_TABLES + ("users",))
     return catalog.refresh_reports(spark, raw, f"{work_root(spark)}/costline-refresh")
