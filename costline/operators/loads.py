@@ -43,9 +43,6 @@ class LoadResult:
     quarantine: DataFrame
 
 
-QUARANTINE_SCHEMA = "table string, key string, rule string"
-
-
 def _mark(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     return df.join(keys.withColumn(flag, F.lit(True)), list(on), "left")
 

@@ -142,6 +142,3 @@ def latest_published_run(spark: SparkSession, root: str) -> DataFrame:
     newest = manifests.agg(F.max("run")).scalar()
     return manifests.filter(F.col("run") == newest).select("run", "report", "rows")
 
-
-def report_path(root: str, run: str, report: str) -> str:
-    return f"{root.rstrip('/')}/reports/{run}/{report}"
