@@ -61,6 +61,19 @@ def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: st
     return w.start()
 
 
+def narrowed(static: DataFrame, column: str, batch: DataFrame, batch_column: str) -> DataFrame:
+    """Rows of a large stored table whose ``column`` occurs in the micro-batch.
+
+    Joins of a micro-batch with a stored table keep the batch on the left, and
+    Spark can only broadcast the right side of such joins; filtering the table
+    first by the batch's (few) distinct keys, with the keys as the broadcastable
+    right side of a semi join, keeps every micro-batch from shuffling the table.
+    """
+    keys = (batch.select(F.col(batch_column).alias(column))
+            .filter(F.col(column).isNotNull()).distinct())
+    return static.join(keys, column, "left_semi")
+
+
 def _batch_path(out: str, batch_id: int) -> str:
     return f"{out.rstrip('/')}/batch_id={batch_id}"
 
@@ -97,7 +110,8 @@ def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoin
     job_ids = jobs.select("job_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.join(job_ids, "job_id", "left_semi"), result, batch_id)
+        known = narrowed(job_ids, "job_id", batch, "job_id")
+        _write_batch(batch.join(known, "job_id", "left_semi"), result, batch_id)
 
     return _start(totals, sink, checkpoint, "update", available_now, processing_time,
                   "job_hours")
@@ -170,7 +184,8 @@ def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
     fresh = entries.dropDuplicates(["entry_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = validate(batch, spec, [Reference("job_id", jobs, "job_id")])
+        known = narrowed(jobs.select("job_id"), "job_id", batch, "job_id")
+        result = validate(batch, spec, [Reference("job_id", known, "job_id")])
         result.accepted.write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
         result.quarantine.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 
@@ -185,7 +200,9 @@ def job_updates_feed_stream(updates: DataFrame, profiles: DataFrame, jobs: DataF
     fresh = updates.dropDuplicates(["update_id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (job_updates_feed_rows(batch, profiles, jobs)
+        authors = narrowed(profiles, "user_id", batch, "author_id")
+        clients = narrowed(jobs, "job_id", batch, "job_id")
+        (job_updates_feed_rows(batch, authors, clients)
          .write.mode("overwrite").parquet(_batch_path(feed, batch_id)))
 
     return _start(fresh, sink, checkpoint, "append", available_now, processing_time,
@@ -199,7 +216,7 @@ def profiles_stream(users: DataFrame, profiles: DataFrame, out: str, rejected: s
     fresh = users.dropDuplicates(["id"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = provision_profiles(batch, profiles)
+        result = provision_profiles(batch, narrowed(profiles, "user_id", batch, "id"))
         result.profiles.write.mode("overwrite").parquet(_batch_path(out, batch_id))
         result.rejected.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
 
