@@ -52,22 +52,55 @@ REPORTS: tuple[Report, ...] = (
 )
 
 # Further reports exposed as SQL views next to the nightly ones.
+_JTC = ("jobs", "time_entries", "job_costs")
+
+
+def _margins(j, t, c):
+    return job_costing.job_margins(j, t, c)
+
+
 EXTRA_VIEWS: tuple[Report, ...] = (
-    _r("losing_jobs", ("jobs", "time_entries", "job_costs"),
-       lambda j, t, c: job_costing.losing_jobs(job_costing.job_margins(j, t, c))),
-    _r("unpriced_jobs", ("jobs", "time_entries", "job_costs"),
+    _r("losing_jobs", _JTC, lambda j, t, c: job_costing.losing_jobs(_margins(j, t, c))),
+    _r("unpriced_jobs", _JTC,
        lambda j, t, c: job_costing.unpriced_jobs(job_costing.job_financials(j, t, c))),
+    _r("margin_by_job_type", _JTC,
+       lambda j, t, c: job_costing.margin_by_job_type(_margins(j, t, c))),
+    _r("margin_by_sold_month", _JTC,
+       lambda j, t, c: job_costing.margin_by_sold_month(_margins(j, t, c))),
+    _r("margin_by_manager", _JTC,
+       lambda j, t, c: job_costing.margin_by_manager(j, _margins(j, t, c))),
+    _r("estimate_vs_actual", ("estimates",) + _JTC,
+       lambda e, j, t, c: job_costing.estimate_vs_actual(e, _margins(j, t, c))),
+    _r("labor_cost_by_person_month", ("time_entries", "crew"), labor.labor_cost_by_person_month),
+    _r("labor_rate_variance", ("time_entries", "crew", "jobs"), labor.labor_rate_variance),
+    _r("unpaid_hours_by_person", ("time_entries", "crew"), labor.unpaid_hours_by_person),
+    _r("job_hours_weekly", ("time_entries", "jobs"), labor.job_hours_weekly),
+    _r("crew_time_mix_weekly", ("time_entries",), labor.crew_time_mix_weekly),
+    _r("time_entry_grain_repeats", ("time_entries",), labor.time_entry_grain_repeats),
     _r("open_receivables", ("jobs", "payments"), receivables.open_receivables),
+    _r("receivables_aging", ("jobs", "payments"), receivables.receivables_aging),
+    _r("collection_lag_monthly", ("jobs", "payments"), receivables.collection_lag_monthly),
     _r("cash_collected_monthly", ("payments",), receivables.cash_collected_monthly),
-    _r("labor_cost_by_person_month", ("time_entries", "crew"), labor.labor_cost_by_person_month),
+    _r("lead_to_cash_by_source", ("leads", "jobs", "payments"),
+       receivables.lead_to_cash_by_source),
+    _r("overhead_gap_by_job", ("jobs", "overhead_expenses"), overhead.overhead_gap_by_job),
+    _r("estimator_performance", ("estimates",), sales.estimator_performance),
+    _r("job_last_update", ("job_updates", "jobs"), activity.job_last_update),
     _r("job_stage_board", ("jobs",), activity.job_stage_board),
+    _r("stage_aging", ("jobs",), activity.stage_aging),
+    _r("weekly_scorecard", ("leads", "estimates", "jobs"), activity.weekly_scorecard),
     _r("vendor_spend", ("job_costs",), activity.vendor_spend),
+    _r("job_cost_by_category_month", ("job_costs",), activity.job_cost_by_category_month),
+    _r("duplicate_cost_rows", ("job_costs",), activity.duplicate_cost_rows),
 )
 
 
+_DATED = ("estimates_needing_jobs", "receivables_aging", "stage_aging")
+
+
 def compute(report: Report, tables: Mapping[str, DataFrame], as_of=None) -> DataFrame:
     args = [tables[n] for n in report.reads]
-    if report.name == "estimates_needing_jobs":
+    if report.name in _DATED:
         return report.compute(*args, as_of=as_of)
     return report.compute(*args)
 

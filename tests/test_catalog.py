@@ -13,6 +13,7 @@ from costline.sources.schema import SPECS
 def test_registered_views_answer_sql(spark):
     d = data_dir("sf0.01")
     counts = {r.report: r.rows for r in runs.register_reports(spark, d).collect()}
+    assert set(counts) == {r.name for r in catalog.REPORTS + catalog.EXTRA_VIEWS}
     assert counts["job_margins"] == read_table(spark, d, "jobs").count()
     losing = spark.sql("SELECT count(*) FROM job_margins WHERE gross_profit < 0").first()[0]
     assert losing == counts["losing_jobs"]
