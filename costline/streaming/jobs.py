@@ -48,12 +48,21 @@ def file_stream(spark: SparkSession, folder: str, table: str,
 
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
-           mode: str, available_now: bool, processing_time: str | None,
-           name: str) -> StreamingQuery:
+           mode: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
     spark = df.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    w = (df.writeStream.queryName(name).outputMode(mode)
-         .option("checkpointLocation", checkpoint).foreachBatch(sink))
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        # Sinks read the micro-batch several times (keys, joins, two outputs);
+        # persisting it once keeps the batch and its state update from being
+        # recomputed for each use.
+        batch = batch.persist()
+        try:
+            sink(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    w = (df.writeStream.outputMode(mode)
+         .option("checkpointLocation", checkpoint).foreachBatch(guarded))
     if available_now:
         w = w.trigger(availableNow=True)
     elif processing_time:
@@ -113,8 +122,7 @@ def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoin
         known = narrowed(job_ids, "job_id", batch, "job_id")
         _write_batch(batch.join(known, "job_id", "left_semi"), result, batch_id)
 
-    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
-                  "job_hours")
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time)
 
 
 def current_job_hours(spark: SparkSession, result: str) -> DataFrame:
@@ -137,8 +145,7 @@ def job_payments_stream(payments: DataFrame, result: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, result, batch_id)
 
-    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
-                  "job_payments")
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time)
 
 
 def current_job_payments(spark: SparkSession, result: str, jobs: DataFrame) -> DataFrame:
@@ -163,8 +170,7 @@ def lead_source_monthly_stream(leads: DataFrame, result: str, checkpoint: str,
     def sink(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, result, batch_id)
 
-    return _start(totals, sink, checkpoint, "update", available_now, processing_time,
-                  "lead_source_monthly")
+    return _start(totals, sink, checkpoint, "update", available_now, processing_time)
 
 
 def current_lead_source_monthly(spark: SparkSession, result: str) -> DataFrame:
@@ -189,8 +195,7 @@ def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
         result.accepted.write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
         result.quarantine.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 
-    return _start(fresh, sink, checkpoint, "append", available_now, processing_time,
-                  "time_entries_load")
+    return _start(fresh, sink, checkpoint, "append", available_now, processing_time)
 
 
 def job_updates_feed_stream(updates: DataFrame, profiles: DataFrame, jobs: DataFrame,
@@ -205,8 +210,7 @@ def job_updates_feed_stream(updates: DataFrame, profiles: DataFrame, jobs: DataF
         (job_updates_feed_rows(batch, authors, clients)
          .write.mode("overwrite").parquet(_batch_path(feed, batch_id)))
 
-    return _start(fresh, sink, checkpoint, "append", available_now, processing_time,
-                  "job_updates_feed")
+    return _start(fresh, sink, checkpoint, "append", available_now, processing_time)
 
 
 def profiles_stream(users: DataFrame, profiles: DataFrame, out: str, rejected: str,
@@ -220,5 +224,4 @@ def profiles_stream(users: DataFrame, profiles: DataFrame, out: str, rejected: s
         result.profiles.write.mode("overwrite").parquet(_batch_path(out, batch_id))
         result.rejected.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
 
-    return _start(fresh, sink, checkpoint, "append", available_now, processing_time,
-                  "profiles")
+    return _start(fresh, sink, checkpoint, "append", available_now, processing_time)
