@@ -3,6 +3,7 @@
 import datetime as dt
 
 from frames import D, frame
+from pyspark.sql import functions as F
 from costline.operators import quality
 from costline.plans import job_costing, labor, overhead, receivables, sales
 
@@ -248,3 +249,19 @@ def test_company_rate_from_settings(spark):
     assert got.labor_cost == D(80)
     empty = job_costing.job_financials(jobs, entries, costs, frame(spark, "settings", [])).first()
     assert empty.labor_cost == D(70)
+
+
+def test_stage_board_order(spark):
+    from costline.plans import activity
+    jobs = frame(spark, "jobs", [
+        {"job_id": "1", "client_name": "c", "stage": "Completed"},
+        {"job_id": "2", "client_name": "c", "stage": "junk"},
+        {"job_id": "3", "client_name": "c", "stage": "Designs Sold", "contract_price": 10},
+        {"job_id": "4", "client_name": "c", "stage": "In progress"},
+    ]).unionByName(frame(spark, "jobs", [{"job_id": "5", "client_name": "c"}])
+                   .withColumn("stage", F.lit(None).cast("string")))
+    order = [r.stage for r in activity.job_stage_board(jobs).collect()]
+    assert order[:3] == ["Designs Sold", "In Progress", "Completed"]
+    assert set(order[3:]) == {"junk", None}
+    aging = [r.stage for r in activity.stage_aging(jobs, as_of="2024-01-01").collect()]
+    assert aging[:2] == ["Designs Sold", "In Progress"] and "Completed" not in aging
