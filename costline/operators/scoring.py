@@ -14,6 +14,7 @@ with scoring each lead by its source's training win rate.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -186,3 +187,24 @@ def evaluate_win_model(leads: DataFrame, cutoff: str = "2025-01-01") -> WinModel
     scorer = choose_scorer(train)
     return WinModelCheck(scorer.kind, _auc(scorer.score(test)),
                          _auc(score_by_source_rate(train, test)), train.count(), test.count())
+
+
+def latest_year_start(leads: DataFrame) -> str:
+    """The first day of the latest calendar year holding labelled leads."""
+    year = _labelled(leads).agg(F.max(F.year("lead_date"))).first()[0]
+    return f"{year}-01-01"
+
+
+def score_open_leads_with_check(leads: DataFrame) -> tuple[DataFrame, WinModelCheck]:
+    """Scores for open leads, after a held-out check of the scoring method.
+
+    The labelled leads of the latest year are held out: the scorer is chosen
+    and fitted on earlier ones and its AUC on the held-out year is compared
+    with the source win-rate baseline (logged, and returned). The scores
+    themselves come from a scorer chosen and fitted on all labelled leads.
+    """
+    check = evaluate_win_model(leads, cutoff=latest_year_start(leads))
+    logging.getLogger("costline.scoring").info(
+        "held-out AUC %.4f (%s) against source win rate %.4f on %d leads",
+        check.model_auc, check.scorer, check.baseline_auc, check.test_rows)
+    return score_open_leads(leads), check

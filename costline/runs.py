@@ -431,8 +431,9 @@ def deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(lead_id, win_probability)`` for every lead that is neither won nor lost."""
-    return scoring.score_open_leads(read_table(spark, tables_dir, "leads"))
+    """Win probability of every open lead, after a held-out check on the latest year."""
+    scores, _ = scoring.score_open_leads_with_check(read_table(spark, tables_dir, "leads"))
+    return scores
 
 
 _REPORT_TABLES = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",

@@ -123,3 +123,11 @@ def test_scores_cover_open_leads(spark, sf001):
     ).fetchall()}
     assert {r.lead_id for r in got} == open_ids
     assert all(0.0 <= r.win_probability <= 1.0 for r in got)
+
+
+def test_scoring_job_checks_the_latest_year(spark, sf001):
+    leads = read_table(spark, sf001, "leads")
+    assert scoring.latest_year_start(leads) == "2025-01-01"
+    scores, check = scoring.score_open_leads_with_check(leads)
+    assert check.model_auc >= check.baseline_auc - 1e-12
+    assert scores.count() == leads.filter("status not in ('Won', 'Lost')").count()
