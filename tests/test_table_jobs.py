@@ -269,3 +269,36 @@ def test_weekly_metrics_keep_hand_entered_columns(spark):
     assert (first.new_leads, first.videos_posted) == (1, 3)
     assert first.updated_at == dt.datetime(2026, 1, 1)
     assert (second.new_leads, second.videos_posted, second.closed_revenue) == (1, 0, D(500))
+
+
+def test_incremental_margins_recompute_only_touched_jobs(spark):
+    from costline.plans import job_costing
+    old, new = dt.datetime(2024, 1, 1), dt.datetime(2025, 8, 1)
+    jobs = frame(spark, "jobs", [
+        {"job_id": "same", "client_name": "c", "contract_price": 100, "updated_at": old},
+        {"job_id": "more_hours", "client_name": "c", "contract_price": 100, "updated_at": old},
+        {"job_id": "new_cost", "client_name": "c", "contract_price": 100, "updated_at": old},
+        {"job_id": "brand_new", "client_name": "c", "contract_price": 50, "updated_at": new},
+    ])
+    entries = frame(spark, "time_entries", [
+        {"entry_id": "1", "job_id": "same", "person": "p", "work_date": "2024-01-01",
+         "hours": 1, "created_at": old},
+        {"entry_id": "2", "job_id": "more_hours", "person": "p", "work_date": "2024-01-01",
+         "hours": 1, "created_at": old},
+        {"entry_id": "3", "job_id": "more_hours", "person": "p", "work_date": "2025-07-20",
+         "hours": 2, "created_at": new},
+    ])
+    costs = frame(spark, "job_costs", [
+        {"cost_id": "c", "job_id": "new_cost", "category": "Materials", "amount": 10,
+         "created_at": new}])
+    cut = "2025-07-01T00:00:00Z"
+    ts = F.lit(cut).cast("timestamp")
+    stored = job_costing.job_margins(jobs.filter(F.col("updated_at") <= ts),
+                                     entries.filter(F.col("created_at") <= ts),
+                                     costs.filter(F.col("created_at") <= ts))
+    stored = spark.createDataFrame(stored.collect(), stored.schema)
+    out = job_costing.incremental_job_margins(stored, jobs, entries, costs, since=cut)
+    full = job_costing.job_margins(jobs, entries, costs)
+    assert sorted(out.collect()) == sorted(full.select(*out.columns).collect())
+    touched = {r.job_id for r in job_costing.touched_jobs(jobs, entries, costs, cut).collect()}
+    assert touched == {"more_hours", "new_cost", "brand_new"}
