@@ -131,3 +131,21 @@ def test_scoring_job_checks_the_latest_year(spark, sf001):
     scores, check = scoring.score_open_leads_with_check(leads)
     assert check.model_auc >= check.baseline_auc - 1e-12
     assert scores.count() == leads.filter("status not in ('Won', 'Lost')").count()
+
+
+def test_deal_groups_with_a_hot_job(spark):
+    from frames import frame
+    leads = frame(spark, "leads", [
+        {"lead_id": f"l{i:03d}", "lead_date": "2024-01-01", "name": "n",
+         "job_id": "hot" if i < 200 else None} for i in range(210)])
+    estimates = frame(spark, "estimates", [
+        {"estimate_id": "e1", "client_name": "c", "lead_id": "l205", "job_id": "other"},
+        {"estimate_id": "e2", "client_name": "c", "lead_id": "missing"}])
+    jobs = frame(spark, "jobs", [{"job_id": "hot", "client_name": "c"},
+                                 {"job_id": "other", "client_name": "c"}])
+    got = {r.node: (r.group_id, r.group_size) for r in
+           graph.deal_groups(leads, estimates, jobs).collect()}
+    assert got["J:hot"] == ("J:hot", 201) and got["L:l000"] == ("J:hot", 201)
+    assert got["E:e1"] == ("E:e1", 3) and got["J:other"] == ("E:e1", 3)
+    assert got["E:e2"] == ("E:e2", 1) and got["L:l209"] == ("L:l209", 1)
+    assert len(got) == 210 + 2 + 2
