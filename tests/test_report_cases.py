@@ -265,3 +265,27 @@ def test_stage_board_order(spark):
     assert set(order[3:]) == {"junk", None}
     aging = [r.stage for r in activity.stage_aging(jobs, as_of="2024-01-01").collect()]
     assert aging[:2] == ["Designs Sold", "In Progress"] and "Completed" not in aging
+
+
+def test_receivables_aging_buckets(spark):
+    jobs = frame(spark, "jobs", [
+        {"job_id": "open", "client_name": "c", "contract_price": 100},
+        {"job_id": "d10", "client_name": "c", "contract_price": 100,
+         "completed_date": "2024-03-22"},
+        {"job_id": "d45", "client_name": "c", "contract_price": 100,
+         "completed_date": "2024-02-16"},
+        {"job_id": "d200", "client_name": "c", "contract_price": 100,
+         "completed_date": "2023-09-14"},
+        {"job_id": "paid", "client_name": "c", "contract_price": 100,
+         "completed_date": "2023-09-14"},
+    ])
+    pays = frame(spark, "payments", [
+        {"payment_id": "p1", "job_id": "paid", "amount": 100, "paid_on": "2023-10-01"},
+        {"payment_id": "p2", "job_id": "d45", "amount": 30, "paid_on": "2024-03-01"}])
+    got = [(r.bucket, r.jobs, r.balance_due) for r in
+           receivables.receivables_aging(jobs, pays, as_of="2024-04-01").collect()]
+    assert got == [("not completed", 1, D(100)), ("0-30", 1, D(100)), ("31-60", 1, D(70)),
+                   ("over 90", 1, D(100))]
+    lag = receivables.collection_lag_monthly(jobs, pays).collect()
+    assert [(r.month, r.jobs, r.avg_days, r.longest_days) for r in lag] == [
+        (dt.date(2023, 9, 1), 1, D("17.0"), 17)]
