@@ -15,7 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costline.sources.schema import NOW, RELATIONSHIPS, SPECS, UUID, Relationship, TableSpec
+from costline.sources.schema import (NOW, RELATIONSHIPS, RETIRED_STAGES, SPECS, UUID,
+                                     Relationship, TableSpec)
 
 
 def _default_expr(col, now):
@@ -243,3 +244,15 @@ def delete_rows(tables: Mapping[str, DataFrame], table: str, keys: DataFrame,
     if refused:
         new = dict(tables)
     return DeletePlan(new, counts, refused)
+
+
+# Reference SQL (DuckDB) for relabelling the stored jobs, over a view named jobs.
+
+def _relabel_sql() -> str:
+    cases = " ".join(f"WHEN '{old}' THEN '{new}'" for old, new in RETIRED_STAGES.items())
+    cols = [f"CASE stage {cases} ELSE stage END AS stage" if c == "stage" else c
+            for c in SPECS["jobs"].names]
+    return "SELECT " + ", ".join(cols) + " FROM jobs"
+
+
+RELABEL_JOB_STAGES_SQL = _relabel_sql()
