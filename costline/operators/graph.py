@@ -46,7 +46,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return out.filter(F.col("a") != F.col("b")).distinct()
 
 
-def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def _mark(edges: DataFrame) -> tuple:
+    """Number of edges and the sum of their hashes: equal only for the same set of edges."""
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+
+def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, label)`` with label = smallest node of the node's component.
 
     ``nodes`` has a ``node`` column; ``edges`` has ``a`` and ``b``. Rounds
@@ -57,14 +62,10 @@ def component_labels(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -
     e = (edges.filter(F.col("a") != F.col("b"))
          .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
          .distinct().checkpoint())
-    for _ in range(max_rounds):
-        nxt = _small_star(_large_star(e)).checkpoint()
-        changed = nxt.exceptAll(e).unionByName(e.exceptAll(nxt)).limit(1).count() > 0
-        e = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    before, now = None, _mark(e)
+    while now != before:
+        e = _small_star(_large_star(e)).checkpoint()
+        before, now = now, _mark(e)
     star = e.groupBy("a").agg(F.min("b").alias("label"))
     return (nodes.join(star, nodes["node"] == star["a"], "left")
             .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label")))
