@@ -14,6 +14,7 @@ import os
 import re
 import unicodedata
 from bisect import bisect_right
+from collections.abc import Iterable
 from itertools import accumulate
 
 import numpy as np
@@ -46,6 +47,11 @@ def coder(definition: str) -> BytePairCoder:
     return BytePairCoder(definition)
 
 
+@functools.lru_cache(maxsize=2)
+def vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(definition)
+
+
 @functools.lru_cache(maxsize=1)
 def settled_characters() -> frozenset[str]:
     """Characters whose general category hasn't changed since Unicode 3.2.
@@ -66,7 +72,9 @@ def byte_letters() -> list[str]:
     return [chr(b if b in printable else next(spare)) for b in range(256)]
 
 
-class BytePairCoder:
+class Vocabulary:
+    """The tokens of a tokenizer file and their bytes: all that decoding needs."""
+
     def __init__(self, definition: str) -> None:
         spec = json.loads(definition)
         if spec["normalizer"] or spec["pre_tokenizer"]["type"] != "ByteLevel" or spec["pre_tokenizer"]["add_prefix_space"]:
@@ -79,6 +87,16 @@ class BytePairCoder:
             self.ranks.pop(content.encode(), None)
         self.token_bytes = {i: data for data, i in self.ranks.items()}
         self.token_bytes |= {i: content.encode() for content, i in self.special.items()}
+
+    def decode(self, ids: Iterable[int]) -> str:
+        """The text of any token ids; bytes that are no UTF-8 become U+FFFD and unknown ids nothing."""
+        known = self.token_bytes
+        return b"".join([known.get(i, b"") for i in ids]).decode(errors="replace")
+
+
+class BytePairCoder(Vocabulary):
+    def __init__(self, definition: str) -> None:
+        super().__init__(definition)
         self.longest = max(map(len, self.ranks))
         self._library = Tokenizer.from_str(definition).pre_tokenizer
         # Merges alone: every text handed to it is a single piece.
@@ -161,11 +179,6 @@ class BytePairCoder:
     def text_of(self, ids: list[int]) -> str:
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode()
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of any token ids; bytes that are no UTF-8 become U+FFFD and unknown ids nothing."""
-        known = self.token_bytes
-        return b"".join([known.get(i, b"") for i in ids]).decode(errors="replace")
-
     # Prefix counts
     #
     # The last token of a prefix is the one that ends there and fits the last

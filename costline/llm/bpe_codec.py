@@ -9,12 +9,13 @@ NULL texts encode to no tokens; NULL token arrays decode to empty text.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from costline.llm.bpe import coder, default_tokenizer, ship
+from costline.llm.bpe import coder, default_tokenizer, ship, vocabulary
+
+AT_ONCE = 500  # texts whose tokens are gathered before they are packed
 
 
 class BpeCodec:
@@ -26,21 +27,32 @@ class BpeCodec:
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
             bpe = coder(definition.value)
-            ids = [bpe.encode(t.as_py()) for t in texts]
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            return pa.array((bpe.encode(t.as_py()) for t in texts), pa.list_(pa.int32()))
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            bpe = coder(definition.value)
-            return pa.array([bpe.decode(x.values.to_pylist()) for x in ids], pa.string())
+            tokens = vocabulary(definition.value)
+            return pa.array((tokens.decode(x.values.to_numpy().tolist()) for x in ids), pa.string())
 
-        self._encode, self._decode = encode, decode
+        @F.arrow_udf("struct<ids: array<int>, text: string>")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            bpe, parts = coder(definition.value), []
+            for i in range(0, len(texts), AT_ONCE):
+                ids = pa.array((bpe.encode(t.as_py()) for t in texts[i:i + AT_ONCE]), pa.list_(pa.int32()))
+                text = pa.array((bpe.decode(x.values.to_numpy().tolist()) for x in ids), pa.string())
+                parts.append(pa.StructArray.from_arrays([ids, text], ["ids", "text"]))
+            return pa.concat_arrays(parts)
+
+        self._encode, self._decode, self._round_trip = encode, decode, round_trip
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of the whole text, without begin and end tokens."""
         return self._encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """The token ids of the whole text and the text that they decode to, as a struct: one pass instead of two."""
+        return self._round_trip(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
     def decode(self, ids: Column | str) -> Column:
         """Text of the tokens, special tokens included."""
         ids = F.col(ids) if isinstance(ids, str) else ids

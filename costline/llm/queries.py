@@ -79,8 +79,8 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's tokens, and the digest of the text they decode to."""
     codec = BpeCodec(spark)
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
     return docs.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"))
+        "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.text", 256).alias("decoded_sha256"))

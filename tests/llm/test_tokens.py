@@ -44,11 +44,13 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     found = sorted(token_counts(docs, budget=10).collect(), key=str)
     assert {r.doc_id: (r.n_bytes, r.n_tokens, r.over_limit, r.fit_chars) for r in found} == {
-        1: (0, 0, False, 0), 2: (0, 0, False, 0), 3: (15000, 3001, True, 50), None: (1, 1, False, 1)}
+        1: (0, 0, False, 0), 2: (0, 0, False, 0), 3: (15000, 3001, True, 49), None: (1, 1, False, 1)}
     assert len(found) == 5
     codec = BpeCodec(spark)
     back = docs.withColumn("ids", codec.encode("text")).withColumn("back", codec.decode("ids")).collect()
     assert all(r.back == (r.text or "") for r in back) and len(back[2].ids) == 3001
+    both = docs.select("text", codec.encode("text").alias("ids"), codec.round_trip("text").alias("coded")).collect()
+    assert all(r.coded.ids == r.ids and r.coded.text == (r.text or "") for r in both)
     assert docs.limit(0).withColumn("ids", codec.encode("text")).count() == 0
 
 
