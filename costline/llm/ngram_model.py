@@ -62,6 +62,11 @@ def _cuts(keys: np.ndarray) -> np.ndarray:
     return np.searchsorted(keys >> np.uint64(56), np.arange(SHARDS + 1, dtype=np.uint64))
 
 
+def _short(keys: np.ndarray) -> np.ndarray:
+    """The 32 bits after the shard's: enough for a filter whose answers aren't exact, and half the shuffle."""
+    return (keys >> np.uint64(24)).astype(np.uint32)
+
+
 def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), kind) for x in column]
 
@@ -127,7 +132,7 @@ def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             learnt = np.repeat(np.array(train.as_py(), bool), sizes.as_py())
             keys, counts = np.unique(_bigrams(hashes)[learnt], return_counts=True)
             cuts = _cuts(keys)
-            parts = [(s, keys[a:b].tobytes(), counts[a:b].astype(np.uint32).tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            parts = [(s, _short(keys[a:b]).tobytes(), counts[a:b].astype(np.uint32).tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
             shards, keys, counts = zip(*parts) if parts else ((), (), ())
             yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
                                              ["shard", "keys", "counts"])
@@ -144,7 +149,8 @@ def _bits(keys: np.ndarray, level: int, size: np.uint64 | np.ndarray) -> Iterato
 def _segment(most_bits: int):
     def fill(table: pa.Table) -> pa.Table:
         """One shard's segment of the filter."""
-        keys, places = np.unique(np.concatenate(_numbers(table["keys"], np.uint64)), return_inverse=True)
+        keys, places = np.unique(np.concatenate(_numbers(table["keys"], np.uint32)), return_inverse=True)
+        keys = keys.astype(np.uint64)
         counts = np.bincount(places, np.concatenate(_numbers(table["counts"], np.uint32)))
         top = np.log2(counts).astype(np.int64)  # highest level of each bigram
         least = next(q for q in range(64) if ENTRY_BITS * (top[top >= q] + 1).sum() <= most_bits)
@@ -174,8 +180,8 @@ class BigramFilter:
         found = np.zeros(len(keys))
         asking, level = np.arange(len(keys)), 0
         while len(asking):
-            k = keys[asking]
-            shard = k >> np.uint64(56)
+            shard = keys[asking] >> np.uint64(56)
+            k = _short(keys[asking]).astype(np.uint64)
             there = np.ones(len(asking), bool)
             for at in _bits(k, level, self.sizes[shard]):
                 there &= (self.bytes[self.starts[shard] + (at >> np.uint64(3))] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
