@@ -104,29 +104,30 @@ def _write_batch(batch: DataFrame, out: str, batch_id: int) -> None:
     batch.write.mode("overwrite").parquet(_batch_path(out, batch_id))
 
 
-def job_hours_stream(entries: DataFrame, jobs: DataFrame, result: str, checkpoint: str,
+def job_hours_stream(entries: DataFrame, result: str, checkpoint: str,
                      available_now: bool = True, processing_time: str | None = None
                      ) -> StreamingQuery:
     """Running entries and hours per job, each entry id counted once.
 
-    Read the current totals with ``current_job_hours``.
+    Totals are kept for every job id, since a job's row may arrive after its
+    first entries. Read them with ``current_job_hours``, which knows the jobs.
     """
     totals = (entries.dropDuplicates(["entry_id"])
               .filter(F.col("kind") == "Job")
               .groupBy("job_id")
               .agg(F.count(F.lit(1)).alias("entries"),
                    F.sum("hours").cast("decimal(16,2)").alias("hours")))
-    job_ids = jobs.select("job_id")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        known = narrowed(job_ids, "job_id", batch, "job_id")
-        _write_batch(batch.join(known, "job_id", "left_semi"), result, batch_id)
+        _write_batch(batch, result, batch_id)
 
     return _start(totals, sink, checkpoint, "update", available_now, processing_time)
 
 
-def current_job_hours(spark: SparkSession, result: str) -> DataFrame:
-    return latest_by_key(spark, result, ["job_id"]).select("job_id", "entries", "hours")
+def current_job_hours(spark: SparkSession, result: str, jobs: DataFrame) -> DataFrame:
+    """Latest totals of the jobs that exist now."""
+    totals = latest_by_key(spark, result, ["job_id"]).select("job_id", "entries", "hours")
+    return totals.join(jobs.select("job_id"), "job_id", "left_semi")
 
 
 def job_payments_stream(payments: DataFrame, result: str, checkpoint: str,

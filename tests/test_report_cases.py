@@ -177,6 +177,12 @@ def test_lead_measures_and_kpi(spark):
     assert kpi[dt.date(2024, 5, 15)].leads is None
 
 
+def test_backslash_in_a_platform_is_an_ordinary_character(spark):
+    spend = frame(spark, "ad_spend", [dict(spend_id="s", month="2024-03-01", platform="a\\b Ads", spend=10, leads=1)])
+    leads = frame(spark, "leads", [dict(lead_id=str(i), lead_date="2024-03-05", source=x, status="Won") for i, x in enumerate(["A\\B", "ab"])])
+    assert [r.won for r in sales.ad_performance(spend, leads).collect()] == [1]
+
+
 def test_ad_attribution(spark):
     leads = frame(spark, "leads", [
         {"lead_id": "1", "lead_date": "2024-05-20", "name": "n", "source": "paid SEARCH",
