@@ -5,8 +5,11 @@ Every stream follows one pattern:
 * the source is a Parquet file stream read with the table's declared schema;
 * repeated deliveries are removed by ``dropDuplicates`` on the row key. There
   is no watermark, because no row may be dropped for lateness; the state store
-  remembers every key seen, so the RocksDB provider is used to keep that state
-  on local disk rather than in executor memory;
+  remembers every key seen, so sessions should set the RocksDB state store
+  provider, which keeps that state on local disk rather than in memory;
+* where rows are validated, that comes before repeats are removed, so only
+  accepted keys are remembered as done and a row that was rejected because its
+  parent was not there yet gets in when it is delivered again;
 * running totals are streaming aggregates in update mode, so a late row
   updates its (possibly long closed) month or job, and each micro-batch emits
   only the keys it changed;
@@ -28,15 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from costline.functions import month_start
-from costline.operators.loads import Reference, validate
-from costline.operators.profiles import provision_profiles
+from costline.operators.loads import split
+from costline.operators.profiles import as_profile_rows, provision_profiles, signup_name
+from costline.operators.quality import row_rules
 from costline.plans.activity import job_updates_feed_rows
 from costline.plans.receivables import JOB_PAYMENT_COLUMNS, job_payments_from_totals
 from costline.plans.sales import source_key
 from costline.sources.schema import SPECS
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def file_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,8 +51,6 @@ def file_stream(spark: SparkSession, folder: str, table: str,
 
 def _start(df: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
            mode: str, available_now: bool, processing_time: str | None) -> StreamingQuery:
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     def guarded(batch: DataFrame, batch_id: int) -> None:
         # Sinks read the micro-batch several times (keys, joins, two outputs);
         # persisting it once keeps the batch and its state update from being
@@ -184,19 +184,25 @@ def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
                              processing_time: str | None = None) -> StreamingQuery:
     """Validate arriving time entries against the stored jobs, append the good ones.
 
-    Each entry id passes once (copies share an id); rejected rows go to the
-    quarantine with their rule names.
+    An accepted entry id passes once. Rejected rows go to the quarantine with
+    their rule names, and may come again when their job is known.
     """
     spec = SPECS["time_entries"]
-    fresh = entries.dropDuplicates(["entry_id"])
+    # Entries without a job join on their own id, or they would all meet in one task.
+    known = jobs.select(F.col("job_id").alias("_job")).distinct().withColumn("_known", F.lit(True))
+    orphan = F.col("job_id").isNotNull() & F.col("_known").isNull()
+    rules = [*row_rules(spec, include_enums=True), F.when(orphan, F.lit("orphan:job_id"))]
+    judged = (entries.withColumn("_job", F.coalesce("job_id", "entry_id"))
+              .join(known, "_job", "left")
+              .select(*spec.names, F.array_compact(F.array(*rules)).alias("_rules"))
+              .dropDuplicates(["entry_id", "_rules"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        known = narrowed(jobs.select("job_id"), "job_id", batch, "job_id")
-        result = validate(batch, spec, [Reference("job_id", known, "job_id")])
+        result = split(batch, spec)
         result.accepted.write.mode("overwrite").parquet(_batch_path(accepted, batch_id))
         result.quarantine.write.mode("overwrite").parquet(_batch_path(quarantine, batch_id))
 
-    return _start(fresh, sink, checkpoint, "append", available_now, processing_time)
+    return _start(judged, sink, checkpoint, "append", available_now, processing_time)
 
 
 def job_updates_feed_stream(updates: DataFrame, profiles: DataFrame, jobs: DataFrame,
@@ -217,12 +223,24 @@ def job_updates_feed_stream(updates: DataFrame, profiles: DataFrame, jobs: DataF
 def profiles_stream(users: DataFrame, profiles: DataFrame, out: str, rejected: str,
                     checkpoint: str, available_now: bool = True,
                     processing_time: str | None = None) -> StreamingQuery:
-    """Provision a profile for each arriving user that lacks one, once per user."""
-    fresh = users.dropDuplicates(["id"])
+    """Provision a profile for each arriving user that lacks one, once per user.
+
+    Users without any name are rejected, and get a profile when they are
+    delivered again with one. ``current_profiles`` reads the whole table.
+    """
+    judged = (users.withColumn("_named", signup_name().isNotNull())
+              .dropDuplicates(["id", "_named"]))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        result = provision_profiles(batch, narrowed(profiles, "user_id", batch, "id"))
-        result.profiles.write.mode("overwrite").parquet(_batch_path(out, batch_id))
-        result.rejected.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
+        stored = narrowed(profiles, "user_id", batch, "id")
+        new = provision_profiles(batch.filter("_named"), stored).profiles
+        nameless = provision_profiles(batch.filter("NOT _named"), stored).rejected
+        as_profile_rows(new).write.mode("overwrite").parquet(_batch_path(out, batch_id))
+        nameless.write.mode("overwrite").parquet(_batch_path(rejected, batch_id))
 
-    return _start(fresh, sink, checkpoint, "append", available_now, processing_time)
+    return _start(judged, sink, checkpoint, "append", available_now, processing_time)
+
+
+def current_profiles(spark: SparkSession, profiles: DataFrame, out: str) -> DataFrame:
+    """The stored profiles with those a stream has added to them."""
+    return profiles.unionByName(read_batches(spark, out, SPECS["profiles"].schema))
