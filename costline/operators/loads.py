@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costline.operators.maintain import apply_defaults
 from costline.operators.quality import orphan_values, row_rules
 from costline.plans.activity import relabelled_stage
 from costline.sources.schema import SPECS, TableSpec
@@ -162,6 +163,17 @@ def relabel_stages(jobs: DataFrame) -> DataFrame:
     return jobs.withColumn("stage", relabelled_stage("stage"))
 
 
+def load_jobs(extract: DataFrame, root: str | None = None, run: str | None = None,
+              now=None) -> LoadResult:
+    """Load a jobs extract, whichever of the columns it carries.
+
+    Columns it lacks get their declared defaults before validation; a NULL in a
+    column that it carries stays NULL.
+    """
+    full = apply_defaults(extract, SPECS["jobs"], now)
+    return load_table(relabel_stages(full), "jobs", root=root, run=run)
+
+
 def load_all(raw: dict[str, DataFrame], root: str | None = None,
              run: str | None = None, parallelism: int = 4) -> dict[str, LoadResult]:
     """Load every raw table in dependency order against the accepted parents.

@@ -45,22 +45,20 @@ def apply_defaults(batch: DataFrame, spec: TableSpec, now=None) -> DataFrame:
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str],
-                     order_by: Sequence[str] | None = None) -> DataFrame:
+                     order_by: Sequence[str]) -> DataFrame:
     """Append the batch rows whose key the target lacks.
 
-    Existing rows win; among batch rows with one new key the first in batch
-    order wins, where batch order is ``order_by`` or else the order rows are
-    read in. The choice is an aggregate (``min_by``), so a key repeated many
+    Existing rows win; among batch rows with one new key the first by
+    ``order_by`` wins. Rows of a distributed table have no order of their own,
+    so the batch must carry one; equal rows there are told apart by their
+    values. The choice is an aggregate (``min_by``), so a key repeated many
     times is reduced map-side rather than gathered.
     """
-    key = list(key)
-    cols = target.columns
-    seq = (F.struct(*[F.col(c) for c in order_by]) if order_by
-           else F.monotonically_increasing_id())
-    fresh = (batch.select(*cols).withColumn("_seq", seq)
-             .join(target.select(*key), key, "left_anti"))
+    key, cols = list(key), target.columns
+    place = F.struct(F.struct(*order_by), F.struct(*cols)).alias("_place")
+    fresh = batch.select(*cols, place).join(target.select(*key), key, "left_anti")
     first = (fresh.groupBy(*key)
-             .agg(F.min_by(F.struct(*[c for c in cols if c not in key]), "_seq").alias("_r"))
+             .agg(F.min_by(F.struct(*[c for c in cols if c not in key]), "_place").alias("_r"))
              .select(*key, "_r.*"))
     return target.unionByName(first.select(*cols))
 
@@ -168,6 +166,35 @@ def union_layouts(frames: Sequence[DataFrame], spec: TableSpec, now=None) -> Dat
     return out
 
 
+@dataclass
+class ActivatedRates:
+    crew: DataFrame  # the roster with the new wages
+    unused: DataFrame  # staged rates that changed nothing, with the reason
+
+
+def activate_crew_rates(crew: DataFrame, staged: DataFrame) -> ActivatedRates:
+    """Put staged hourly rates into effect for the crew names they are mapped to.
+
+    A name with several staged rates that differ keeps its wage. Applying the
+    same rates again changes nothing.
+    """
+    rates = (staged.filter(F.col("mapped_to").isNotNull()).groupBy("mapped_to")
+             .agg(F.min("rate").alias("_low"), F.max("rate").alias("_high")))
+    agreed = rates.filter(F.col("_low") == F.col("_high")).select(
+        F.col("mapped_to").alias("name"), F.col("_low").alias("_rate"))
+    updated = (crew.join(agreed, "name", "left")
+               .withColumn("hourly_wage", F.coalesce("_rate", "hourly_wage").cast("decimal(8,2)"))
+               .select(*crew.columns))
+    known = crew.select(F.col("name").alias("mapped_to")).distinct().withColumn("_known", F.lit(True))
+    reason = (F.when(F.col("mapped_to").isNull(), "not mapped")
+              .when(F.col("_known").isNull(), "unknown name")
+              .when(F.col("_low") != F.col("_high"), "conflicting rates"))
+    unused = (staged.join(known, "mapped_to", "left").join(rates, "mapped_to", "left")
+              .withColumn("reason", reason).filter(F.col("reason").isNotNull())
+              .select(*staged.columns, "reason"))
+    return ActivatedRates(updated, unused)
+
+
 @dataclass
 class DeletePlan:
     """The outcome of a delete: new table frames and per-table counts."""

@@ -1,210 +1,112 @@
 """Lead win scoring with Spark ML.
 
 A logistic regression learns, from leads already won or lost, the chance that
-an open lead is won. Features use only what is known when a lead arrives:
-its source (normalised, as people spell it many ways), campaign, service,
-manager, the estimate value and whether an estimate was booked, and the
-calendar month and year of the lead. Fitting and scoring run as distributed
-Spark ML stages; nothing is collected to the driver.
-
-``evaluate_win_model`` holds out the labelled leads from a cut-off date on,
-fits on the earlier ones and compares the model's area under the ROC curve
-with scoring each lead by its source's training win rate.
+an open lead is won. Features use only what is known when a lead arrives: its
+source (normalised, as people spell it many ways), campaign, service, manager,
+estimated value, whether an estimate was booked, and the lead's month and year.
+Text features are hashed into a fixed number of columns, so free text never
+grows the model, and fitting and scoring are distributed Spark ML stages.
+
+``check_win_model`` holds out the labelled leads from a date on and compares the
+model with scoring each lead by the win rate of its source.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CATEGORICAL = ("f_source", "f_campaign", "f_service", "f_manager", "f_month")
-_NUMERIC = ("f_log_value", "f_has_value", "f_booked", "f_year")
+FEATURES = ("f_source", "f_campaign", "f_service", "f_manager", "f_month", "f_log_value",
+            "f_has_value", "f_booked", "f_year")
+HASHED_COLUMNS = 4096
 
 
-_NONE = "(none)"
-
-
-def _category(c) -> "F.Column":
-    return F.when(F.length(c) > 0, c).otherwise(F.lit(_NONE))
+def _text(c) -> "F.Column":
+    return F.when(F.length(c) > 0, c).otherwise(F.lit("(none)"))
 
 
 def _features(leads: DataFrame) -> DataFrame:
-    src = F.regexp_replace(F.lower(F.col("source")), r"[^\p{L}\p{N}]", "")
     value = F.col("est_value").cast("double")
     return leads.select(
-        "lead_id", "status",
-        F.when(F.col("status") == "Won", 1.0).when(F.col("status") == "Lost", 0.0)
-        .alias("label"),
-        _category(src).alias("f_source"),
-        _category(F.col("campaign")).alias("f_campaign"),
-        _category(F.col("service")).alias("f_service"),
-        _category(F.col("manager")).alias("f_manager"),
+        "lead_id",
+        F.when(F.col("status") == "Won", 1.0).when(F.col("status") == "Lost", 0.0).alias("label"),
+        _text(F.regexp_replace(F.lower("source"), r"[^\p{L}\p{N}]", "")).alias("f_source"),
+        _text(F.col("campaign")).alias("f_campaign"),
+        _text(F.col("service")).alias("f_service"),
+        _text(F.col("manager")).alias("f_manager"),
         F.month("lead_date").cast("string").alias("f_month"),
         F.log1p(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(0.0))).alias("f_log_value"),
         F.when(value.isNull(), 0.0).otherwise(1.0).alias("f_has_value"),
         F.when(F.col("estimate_booked"), 1.0).otherwise(0.0).alias("f_booked"),
-        (F.year("lead_date") - F.lit(2020)).cast("double").alias("f_year"),
-        "lead_date", "source")
-
-
-def _pipeline() -> Pipeline:
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="keep")
-           for c in _CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}_i" for c in _CATEGORICAL],
-                        outputCols=[f"{c}_v" for c in _CATEGORICAL], handleInvalid="keep")
-    vec = VectorAssembler(inputCols=[f"{c}_v" for c in _CATEGORICAL] + list(_NUMERIC),
-                          outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100,
-                            regParam=0.01, elasticNetParam=0.0)
-    return Pipeline(stages=[*idx, ohe, vec, lr])
-
-
-def fit_win_model(leads: DataFrame) -> PipelineModel:
-    """Fit on the leads whose outcome is known (status Won or Lost)."""
-    return _pipeline().fit(_features(leads).filter(F.col("label").isNotNull()))
-
-
-def _probability(model: PipelineModel, leads: DataFrame) -> DataFrame:
-    return (model.transform(_features(leads))
-            .withColumn("win_probability", vector_to_array("probability")[1]))
-
-
-def source_rates(labelled: DataFrame) -> DataFrame:
-    """Win rate per source (NULL as ``Unknown``) over labelled leads."""
-    return (labelled.groupBy(_source_key().alias("_src"))
-            .agg(F.avg(F.when(F.col("status") == "Won", 1.0).otherwise(0.0)).alias("_rate")))
-
-
-def _source_key():
-    return F.coalesce(F.col("source"), F.lit("Unknown"))
-
-
-def _won_share(labelled: DataFrame) -> DataFrame:
-    return labelled.agg(F.avg(F.when(F.col("status") == "Won", 1.0).otherwise(0.0))
-                        .alias("_overall"))
-
-
-def score_by_source_rate(train: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each lead scored by its source's win rate in ``train`` (overall rate if unseen)."""
-    overall = _won_share(train).scalar()
-    return (leads.withColumn("_src", _source_key())
-            .join(source_rates(train), "_src", "left")
-            .withColumn("win_probability", F.coalesce(F.col("_rate"), overall)))
+        (F.year("lead_date") - F.lit(2020)).cast("double").alias("f_year"))
 
 
 def _labelled(leads: DataFrame) -> DataFrame:
     return leads.filter(F.col("status").isin("Won", "Lost"))
 
 
-def _auc(scored: DataFrame) -> float:
-    ev = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="win_probability",
-                                       metricName="areaUnderROC")
-    return ev.evaluate(scored.select(
-        F.when(F.col("status") == "Won", 1.0).otherwise(0.0).alias("label"),
-        F.col("win_probability").cast("double").alias("win_probability")))
+def fit_win_model(labelled: DataFrame) -> PipelineModel:
+    """Fit on leads whose outcome is known (status Won or Lost)."""
+    hashed = FeatureHasher(inputCols=list(FEATURES), outputCol="features",
+                           numFeatures=HASHED_COLUMNS)
+    regression = LogisticRegression(maxIter=100, regParam=0.01)
+    return Pipeline(stages=[hashed, regression]).fit(_features(labelled))
 
 
-@dataclass
-class Scorer:
-    """The chosen scorer: the feature model, or the per-source win rate."""
-    kind: str  # "model" | "source_rate"
-    train: DataFrame
-    model: PipelineModel | None = None
-
-    def score(self, leads: DataFrame) -> DataFrame:
-        if self.kind == "model":
-            return _probability(self.model, leads)
-        return score_by_source_rate(self.train, leads)
-
-
-def _auc_noise(val: DataFrame) -> float:
-    """Standard error of an AUC near 0.5 on ``val`` (Hanley and McNeil, 1982)."""
-    row = val.agg(F.count(F.when(F.col("status") == "Won", 1)).alias("p"),
-                  F.count(F.when(F.col("status") != "Won", 1)).alias("n")).first()
-    p, n = row["p"], row["n"]
-    if not p or not n:
-        return float("inf")
-    return ((p + n + 1) / (12.0 * p * n)) ** 0.5
-
-
-def choose_scorer(labelled: DataFrame, min_gain: float = 0.01) -> Scorer:
-    """Pick the feature model only if it clearly beats the source win rate.
-
-    The most recent fifth of the labelled leads (by lead date) validates both
-    candidates fitted on the rest; the winner is refitted on all of them. The
-    model must win by ``min_gain`` and by two standard errors of the AUC, so
-    a win by chance on a small validation set does not count and held-out
-    quality does not fall below the source win rate when the arrival
-    features carry little signal.
-    """
-    cut = labelled.agg(F.percentile_approx(F.unix_date("lead_date"), 0.8)).scalar()
-    fit_part = labelled.filter(F.unix_date("lead_date") < cut)
-    val_part = labelled.filter(F.unix_date("lead_date") >= cut)
-    try:
-        model_auc = _auc(_probability(fit_win_model(fit_part), val_part))
-    except Exception:  # too few labelled rows or a single class to fit on
-        model_auc = float("-inf")
-    rate_auc = _auc(score_by_source_rate(fit_part, val_part))
-    if model_auc >= rate_auc + max(min_gain, 2 * _auc_noise(val_part)):
-        return Scorer("model", labelled, fit_win_model(labelled))
-    return Scorer("source_rate", labelled)
+def _score(model: PipelineModel, leads: DataFrame) -> DataFrame:
+    return model.transform(_features(leads)).select(
+        "lead_id", "label", vector_to_array("probability")[1].alias("win_probability"))
 
 
 def score_open_leads(leads: DataFrame) -> DataFrame:
-    """``(lead_id, win_probability)`` for every lead that is neither won nor lost."""
-    scorer = choose_scorer(_labelled(leads))
-    open_leads = leads.filter(~F.col("status").isin("Won", "Lost") | F.col("status").isNull())
-    return scorer.score(open_leads).select(
-        "lead_id", F.col("win_probability").cast("double").alias("win_probability"))
+    """``(lead_id, win_probability)`` for every lead that is neither won nor lost.
+
+    Where no lead has an outcome yet there is nothing to learn from, and every
+    chance is one half.
+    """
+    labelled = _labelled(leads)
+    undecided = leads.filter(~F.coalesce(F.col("status").isin("Won", "Lost"), F.lit(False)))
+    if labelled.isEmpty():
+        return undecided.select("lead_id", F.lit(0.5).alias("win_probability"))
+    return _score(fit_win_model(labelled), undecided).select("lead_id", "win_probability")
 
 
 @dataclass
 class WinModelCheck:
-    scorer: str
-    model_auc: float
-    baseline_auc: float
-    train_rows: int
-    test_rows: int
-
+    """Areas under the ROC curve on the held-out leads; None where they hold one outcome only."""
+    model_auc: float | None
+    source_rate_auc: float | None
+    won: int
+    lost: int
 
-def evaluate_win_model(leads: DataFrame, cutoff: str = "2025-01-01") -> WinModelCheck:
-    """Held-out AUC of the chosen scorer against the source-win-rate baseline.
-
-    Labelled leads before ``cutoff`` train (and choose) the scorer; labelled
-    leads from ``cutoff`` on are held out and scored by both.
-    """
-    labelled = _labelled(leads)
-    before = F.col("lead_date") < F.lit(cutoff).cast("date")
-    train, test = labelled.filter(before), labelled.filter(~before)
-    scorer = choose_scorer(train)
-    return WinModelCheck(scorer.kind, _auc(scorer.score(test)),
-                         _auc(score_by_source_rate(train, test)), train.count(), test.count())
 
+def _auc(scored: DataFrame) -> float:
+    return BinaryClassificationEvaluator(rawPredictionCol="win_probability").evaluate(scored)
 
-def latest_year_start(leads: DataFrame) -> str:
-    """The first day of the latest calendar year holding labelled leads."""
-    year = _labelled(leads).agg(F.max(F.year("lead_date"))).first()[0]
-    return f"{year}-01-01"
 
+def _by_source_rate(train: DataFrame, test: DataFrame) -> DataFrame:
+    won = F.avg(F.when(F.col("status") == "Won", 1.0).otherwise(0.0))
+    source = F.coalesce(F.col("source"), F.lit("Unknown")).alias("_source")
+    rates = train.groupBy(source).agg(won.alias("_rate"))
+    return (test.withColumn("_source", source).join(rates, "_source", "left").select(
+        F.when(F.col("status") == "Won", 1.0).otherwise(0.0).alias("label"),
+        F.coalesce("_rate", train.agg(won.alias("_rate")).scalar()).alias("win_probability")))
 
-def score_open_leads_with_check(leads: DataFrame) -> tuple[DataFrame, WinModelCheck]:
-    """Scores for open leads, after a held-out check of the scoring method.
 
-    The labelled leads of the latest year are held out: the scorer is chosen
-    and fitted on earlier ones and its AUC on the held-out year is compared
-    with the source win-rate baseline (logged, and returned). The scores
-    themselves come from a scorer chosen and fitted on all labelled leads.
-    """
-    check = evaluate_win_model(leads, cutoff=latest_year_start(leads))
-    logging.getLogger("costline.scoring").info(
-        "held-out AUC %.4f (%s) against source win rate %.4f on %d leads",
-        check.model_auc, check.scorer, check.baseline_auc, check.test_rows)
-    return score_open_leads(leads), check
+def check_win_model(leads: DataFrame, held_out_from: str = "2025-01-01") -> WinModelCheck:
+    """Fit on the labelled leads before a date and score the later ones."""
+    labelled, before = _labelled(leads), F.col("lead_date") < F.lit(held_out_from).cast("date")
+    train, test = labelled.filter(before), labelled.filter(~before)
+    won, lost = test.agg(F.count_if(F.col("status") == "Won"),
+                         F.count_if(F.col("status") == "Lost")).first()
+    if not won or not lost or train.isEmpty():
+        return WinModelCheck(None, None, won, lost)
+    return WinModelCheck(_auc(_score(fit_win_model(train), test)),
+                         _auc(_by_source_rate(train, test)), won, lost)

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costline.plans import activity, job_costing, overhead, receivables, sales
+from costline.plans import activity, cash, job_costing, overhead, receivables, sales
 from costline.plans import labor
 
 
@@ -83,6 +83,16 @@ EXTRA_VIEWS: tuple[Report, ...] = (
     _r("cash_collected_monthly", ("payments",), receivables.cash_collected_monthly),
     _r("lead_to_cash_by_source", ("leads", "jobs", "payments"),
        receivables.lead_to_cash_by_source),
+    _r("company_cash_flow_monthly", ("payments", "job_costs", "time_entries", "crew", "settings",
+                                     "overhead_expenses"), cash.company_cash_flow_monthly),
+    _r("job_cash_exposure", ("jobs", "time_entries", "job_costs", "payments", "settings"),
+       cash.job_cash_exposure),
+    _r("jobs_against_margin_target", _JTC + ("settings",),
+       lambda j, t, c, s: job_costing.jobs_against_margin_target(
+           job_costing.job_margins(j, t, c, s), s)),
+    _r("cold_call_performance", ("cold_calls",), sales.cold_call_performance),
+    _r("review_performance", ("google_reviews",), sales.review_performance),
+    _r("review_follow_ups", ("jobs", "google_reviews"), sales.review_follow_ups),
     _r("overhead_gap_by_job", ("jobs", "overhead_expenses"), overhead.overhead_gap_by_job),
     _r("estimator_performance", ("estimates",), sales.estimator_performance),
     _r("job_last_update", ("job_updates", "jobs"), activity.job_last_update),
@@ -109,17 +119,16 @@ def register_reports(spark: SparkSession, tables: Mapping[str, DataFrame],
                      as_of=None) -> DataFrame:
     """Register every report as a temporary view named after it.
 
-    Returns, through Spark SQL over the views themselves, one row per view
-    with its row count.
+    Nothing is computed until a view is queried. Returns each view's name and
+    columns; reports that lack a table are left out.
     """
-    names = []
+    found = []
     for report in REPORTS + EXTRA_VIEWS:
         if all(n in tables for n in report.reads):
-            compute(report, tables, as_of).createOrReplaceTempView(report.name)
-            names.append(report.name)
-    sql = " UNION ALL ".join(
-        f"SELECT '{n}' AS report, count(*) AS rows FROM {n}" for n in names)
-    return spark.sql(sql)
+            view = compute(report, tables, as_of)
+            view.createOrReplaceTempView(report.name)
+            found.append((report.name, view.columns))
+    return spark.createDataFrame(found, "report string, columns array<string>")
 
 
 def _run_id() -> str:

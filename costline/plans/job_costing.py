@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions import month_start, pct
@@ -36,18 +36,16 @@ def revenue(jobs_alias: str | None = None):
             - F.col(f"{p}discounts")).cast("decimal(14,2)")
 
 
-def company_rate(settings: DataFrame | None):
-    """The company labor rate as a one-row DataFrame ``(rate)``.
+def company_rate(settings: DataFrame | None = None) -> Column:
+    """The company labor rate: the largest ``settings.labor_rate``, or 35.00 without one.
 
-    It is the largest ``settings.labor_rate``, or 35.00 when there is no
-    settings table or it is empty. A global aggregate is exactly one row; it
-    enters the report as a scalar subquery.
+    A global aggregate is exactly one row; it enters the report as a scalar subquery.
     """
+    standard = F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(10,2)")
     if settings is None:
-        return None
-    return settings.agg(
-        F.coalesce(F.max("labor_rate"), F.lit(Decimal(COMPANY_LABOR_RATE)))
-        .cast("decimal(10,2)").alias("company_rate"))
+        return standard
+    return settings.agg(F.coalesce(F.max("labor_rate"), standard).cast("decimal(10,2)")
+                        .alias("company_rate")).scalar()
 
 
 def job_hours(time_entries: DataFrame) -> DataFrame:
@@ -78,11 +76,7 @@ def job_financials(jobs: DataFrame, time_entries: DataFrame, job_costs: DataFram
                         "overhead_pct")
             .join(hours, "job_id", "left")
             .join(costs, "job_id", "left"))
-    rate_df = company_rate(settings)
-    if rate_df is not None:
-        rate = rate_df.scalar()
-    else:
-        rate = F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(10,2)")
+    rate = company_rate(settings)
     hrs = F.coalesce(F.col("job_hours"), _zero()).cast("decimal(16,2)")
     rev = revenue()
     overhead = F.coalesce(rev * F.col("overhead_pct") * F.lit(Decimal("0.01")), F.lit(0))
@@ -146,6 +140,23 @@ def _measured_totals(margins: DataFrame, group_col, name: str) -> DataFrame:
         .withColumn("margin_pct", pct("gross_profit", "revenue")))
 
 
+def jobs_against_margin_target(margins: DataFrame, settings: DataFrame) -> DataFrame:
+    """Measured jobs with revenue, and how far each one's profit is from the company's target.
+
+    The target is a share of revenue, 50 percent where the settings name none.
+    """
+    target = (settings.filter(F.col("id") == 1)
+              .agg(F.coalesce(F.max("margin_target"), F.lit(Decimal("50.00")))
+                   .cast("decimal(5,2)").alias("target_pct")).scalar())
+    gap = (F.col("gross_profit")
+           - F.col("revenue") * F.col("target_pct") * F.lit(Decimal("0.01"))).cast("decimal(26,6)")
+    return (margins.filter(~F.col("unpriced") & (F.col("revenue") > 0))
+            .select("job_id", "client_name", "revenue", "total_job_cost", "gross_profit",
+                    "margin_pct", target.alias("target_pct"))
+            .withColumn("profit_gap", gap)
+            .withColumn("meets_target", F.col("profit_gap") >= 0))
+
+
 def margin_by_job_type(margins: DataFrame) -> DataFrame:
     """Revenue, cost and margin per job type over measured jobs only."""
     return _measured_totals(margins, F.col("job_type"), "job_type")
@@ -244,6 +255,7 @@ __all__ = [
     "company_rate", "incremental_job_margins", "job_financials", "job_margins",
     "losing_jobs", "margin_by_job_type", "margin_by_sold_month", "revenue",
     "touched_jobs", "unpriced_jobs", "estimate_vs_actual",
+    "jobs_against_margin_target",
 ]
 
 

@@ -15,10 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions import month_start, week_ending
-from costline.sources.schema import COMPANY_LABOR_RATE
-
-def _rate():
-    return F.lit(Decimal(COMPANY_LABOR_RATE)).cast("decimal(8,2)")
+from costline.plans.job_costing import company_rate
 
 
 def crew_wages(crew: DataFrame) -> DataFrame:
@@ -30,27 +27,33 @@ def crew_wages(crew: DataFrame) -> DataFrame:
     return crew.groupBy("name").agg(F.max("hourly_wage").alias("wage"))
 
 
-def with_rates(time_entries: DataFrame, crew: DataFrame) -> DataFrame:
-    """Add ``effective_rate`` and ``labor_cost`` (hours times rate, unrounded)."""
+def with_rates(time_entries: DataFrame, crew: DataFrame,
+               settings: DataFrame | None = None) -> DataFrame:
+    """Add ``effective_rate`` and ``labor_cost`` (hours times rate, unrounded).
+
+    The company rate comes from ``settings``, as in job costing.
+    """
     wages = crew_wages(crew)
     joined = time_entries.join(wages, time_entries["person"] == wages["name"], "left")
-    rate = F.coalesce(F.col("wage"), _rate()).cast("decimal(8,2)")
+    rate = F.coalesce(F.col("wage"), company_rate(settings)).cast("decimal(8,2)")
     return (joined.withColumn("effective_rate", rate)
             .withColumn("labor_cost", (F.col("hours") * F.col("effective_rate"))
                         .cast("decimal(15,4)"))
             .drop("name", "wage"))
 
 
-def time_entry_costs(time_entries: DataFrame, crew: DataFrame) -> DataFrame:
+def time_entry_costs(time_entries: DataFrame, crew: DataFrame,
+                     settings: DataFrame | None = None) -> DataFrame:
     """Cost of every time entry at the worker's own wage or the company rate."""
-    return with_rates(time_entries, crew).select(
+    return with_rates(time_entries, crew, settings).select(
         "entry_id", "job_id", "person", "work_date", "hours", "kind", "paid",
         "effective_rate", "labor_cost")
 
 
-def labor_cost_by_person_month(time_entries: DataFrame, crew: DataFrame) -> DataFrame:
+def labor_cost_by_person_month(time_entries: DataFrame, crew: DataFrame,
+                               settings: DataFrame | None = None) -> DataFrame:
     """Entries, hours and wage cost per person, month and kind of time."""
-    return (with_rates(time_entries, crew)
+    return (with_rates(time_entries, crew, settings)
             .groupBy("person", month_start("work_date").alias("month"), "kind")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.sum("hours").cast("decimal(16,2)").alias("hours"),
@@ -58,25 +61,26 @@ def labor_cost_by_person_month(time_entries: DataFrame, crew: DataFrame) -> Data
 
 
 def labor_rate_variance(time_entries: DataFrame, crew: DataFrame,
-                        jobs: DataFrame) -> DataFrame:
+                        jobs: DataFrame, settings: DataFrame | None = None) -> DataFrame:
     """Per job, labor at each worker's wage against labor at the company rate.
 
     Entries are reduced to one row per job before the semi join with jobs.
     """
-    per_job = (with_rates(time_entries.filter(F.col("kind") == "Job"), crew)
+    per_job = (with_rates(time_entries.filter(F.col("kind") == "Job"), crew, settings)
                .groupBy("job_id")
                .agg(F.sum("hours").cast("decimal(16,2)").alias("hours"),
                     F.sum("labor_cost").cast("decimal(25,4)").alias("actual_labor_cost"))
                .join(jobs.select("job_id"), "job_id", "left_semi"))
-    company = (F.col("hours") * _rate()).cast("decimal(20,4)")
+    company = (F.col("hours") * company_rate(settings)).cast("decimal(20,4)")
     return per_job.select(
         "job_id", "hours", company.alias("company_labor_cost"), "actual_labor_cost",
         (F.col("actual_labor_cost") - company).cast("decimal(26,4)").alias("difference"))
 
 
-def unpaid_hours_by_person(time_entries: DataFrame, crew: DataFrame) -> DataFrame:
+def unpaid_hours_by_person(time_entries: DataFrame, crew: DataFrame,
+                           settings: DataFrame | None = None) -> DataFrame:
     """Per person, hours not yet marked paid and their cost, most hours first."""
-    return (with_rates(time_entries.filter(~F.col("paid")), crew)
+    return (with_rates(time_entries.filter(~F.col("paid")), crew, settings)
             .groupBy("person")
             .agg(F.count(F.lit(1)).alias("entries"),
                  F.sum("hours").cast("decimal(16,2)").alias("unpaid_hours"),

@@ -8,18 +8,20 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
-from costline.operators import graph, loads, maintain, quality, scoring
+from costline.operators import graph, loads, maintain, names, quality, scoring
 from costline.operators import profiles as profile_ops
-from costline.plans import activity, catalog, job_costing, labor, overhead, receivables, sales
+from costline.plans import activity, cash, catalog, job_costing, labor, overhead, receivables, sales
 from costline.sources import read_table, snapshot_path, work_root, write_snapshot
 from costline.sources.schema import RETIRED_STAGES, SPECS
 from costline.sources.snapshots import run_id
 
 
-def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, tables_dir, n) for n in names]
+def _t(spark: SparkSession, tables_dir: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, tables_dir, n) for n in tables]
 
 
 # Job costing
@@ -65,6 +67,14 @@ def estimate_vs_actual(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           job_margins(spark, tables_dir))
 
 
+def jobs_against_margin_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measured jobs against the company's margin target, at the labor rate of its settings."""
+    settings = read_table(spark, tables_dir, "settings")
+    margins = job_costing.job_margins(*_t(spark, tables_dir, "jobs", "time_entries", "job_costs"),
+                                      settings)
+    return job_costing.jobs_against_margin_target(margins, settings)
+
+
 def margin_by_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue, cost and margin per project manager over measured jobs only."""
     return job_costing.margin_by_manager(read_table(spark, tables_dir, "jobs"),
@@ -145,6 +155,21 @@ def lead_to_cash_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.lead_to_cash_by_source(*_t(spark, tables_dir, "leads", "jobs", "payments"))
 
 
+# Cash
+
+def company_cash_flow_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash collected against costs, wages and overhead per month, with the running balance."""
+    return cash.company_cash_flow_monthly(*_t(
+        spark, tables_dir, "payments", "job_costs", "time_entries", "crew", "settings",
+        "overhead_expenses"))
+
+
+def job_cash_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each job's spending ever ran ahead of the money collected, and when."""
+    return cash.job_cash_exposure(*_t(
+        spark, tables_dir, "jobs", "time_entries", "job_costs", "payments", "settings"))
+
+
 # Overhead
 
 def overhead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,6 +234,26 @@ def approx_distinct_clients_monthly(spark: SparkSession, tables_dir: str) -> Dat
     return sales.approx_distinct_clients_monthly(*_t(spark, tables_dir, "leads"))
 
 
+def cold_call_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Call totals, answer rate and appointment rate per caller."""
+    return sales.cold_call_performance(*_t(spark, tables_dir, "cold_calls"))
+
+
+def review_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly review requests, reviews received, average stars and response rate."""
+    return sales.review_performance(*_t(spark, tables_dir, "google_reviews"))
+
+
+def review_follow_ups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Completed jobs without a review, and whether the client was asked or reminded."""
+    return sales.review_follow_ups(*_t(spark, tables_dir, "jobs", "google_reviews"))
+
+
+def similar_client_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client names that are probably one client typed differently."""
+    return names.similar_client_names(*_t(spark, tables_dir, "jobs", "estimates", "leads"))
+
+
 # Notes, stages and activity
 
 def job_updates_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,8 +362,7 @@ def _valid_profiles(spark, tables_dir):
 
 def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw jobs extract; write it and its quarantine as snapshots."""
-    raw = loads.relabel_stages(read_table(spark, tables_dir, "jobs"))
-    return loads.load_table(raw, "jobs").accepted
+    return loads.load_jobs(read_table(spark, tables_dir, "jobs")).accepted
 
 
 def _load_against_jobs(spark, tables_dir, name):
@@ -392,8 +436,34 @@ def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
 
 
+def load_cold_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw cold_calls extract; write it and its quarantine as snapshots."""
+    return loads.load_table(read_table(spark, tables_dir, "cold_calls"), "cold_calls", [
+        loads.Reference("caller", _valid_crew(spark, tables_dir), "name")]).accepted
+
+
+def load_google_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the raw google_reviews extract; write it and its quarantine as snapshots."""
+    return _load_against_jobs(spark, tables_dir, "google_reviews")
+
+
 # Stored-table maintenance
 
+def activate_crew_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crew with staged hourly rates in effect; unused rates are written beside it."""
+    result = maintain.activate_crew_rates(*_t(spark, tables_dir, "crew", "crew_rate_import"))
+    run = run_id()
+    write_snapshot(result.unused, snapshot_path(spark, "crew_rates_unused", run=run))
+    return write_snapshot(result.crew, snapshot_path(spark, "crew", run=run))
+
+
+def repair_worker_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each spelling of a worker's name matches the roster; corrected entries are written."""
+    result = names.repair_worker_names(*_t(spark, tables_dir, "time_entries", "crew"))
+    write_snapshot(result.entries, snapshot_path(spark, "time_entries_repaired"))
+    return result.report
+
+
 def relabel_job_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jobs with retired stage labels renamed, written as a new snapshot."""
     jobs = maintain.relabel_values(read_table(spark, tables_dir, "jobs"), "stage",
@@ -431,9 +501,11 @@ def deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lead_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Win probability of every open lead, after a held-out check on the latest year."""
-    scores, _ = scoring.score_open_leads_with_check(read_table(spark, tables_dir, "leads"))
-    return scores
+    """Win probability of every open lead, after a check on the labelled leads since 2025."""
+    leads = read_table(spark, tables_dir, "leads")
+    check = scoring.check_win_model(leads, held_out_from="2025-01-01")
+    logging.getLogger(__name__).info("held-out leads: %s", check)
+    return scoring.score_open_leads(leads)
 
 
 _REPORT_TABLES = ("jobs", "time_entries", "job_costs", "payments", "leads", "estimates",
@@ -441,8 +513,9 @@ _REPORT_TABLES = ("jobs", "time_entries", "job_costs", "payments", "leads", "est
 
 
 def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register every report as a temporary view named after it."""
-    return catalog.register_reports(spark, _all(spark, tables_dir, _REPORT_TABLES))
+    """Register every report as a temporary view; returns their names and columns."""
+    tables = _REPORT_TABLES + ("settings", "cold_calls", "google_reviews")
+    return catalog.register_reports(spark, _all(spark, tables_dir, tables))
 
 
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,7 +143,7 @@ def _spec(**kw) -> TableSpec:
 
 
 _spec(name="settings", key=("id",), stamped=True, fixed_size=True, columns=(
-    _c("id", _I, True, 1), _c("labor_rate", "decimal(10,2)", True, "35.00"),
+    _c("id", "bigint", True, 1), _c("labor_rate", "decimal(10,2)", True, "35.00"),
     _c("overhead_pct", "decimal(5,2)", True, "12.00"),
     _c("margin_target", "decimal(5,2)", True, "50.00"), _c("updated_at", _T, True, NOW),
 ), checks=(Check("settings_singleton", "id <> 1"),))

@@ -12,14 +12,11 @@ from costline.sources.schema import SPECS
 
 def test_registered_views_answer_sql(spark):
     d = data_dir("sf0.01")
-    counts = {r.report: r.rows for r in runs.register_reports(spark, d).collect()}
-    assert set(counts) == {r.name for r in catalog.REPORTS + catalog.EXTRA_VIEWS}
-    assert counts["job_margins"] == read_table(spark, d, "jobs").count()
-    losing = spark.sql("SELECT count(*) FROM job_margins WHERE gross_profit < 0").first()[0]
-    assert losing == counts["losing_jobs"]
-    joined = spark.sql("""SELECT count(*) FROM job_margins m JOIN job_payments p
-                          ON p.job_id = m.job_id WHERE p.payment_status = 'Paid in full'""")
-    assert joined.first()[0] >= 0
+    views = {r.report: r["columns"] for r in runs.register_reports(spark, d).collect()}
+    assert set(views) == {r.name for r in catalog.REPORTS + catalog.EXTRA_VIEWS}
+    assert views["job_payments"] == runs.job_payments(spark, d).columns
+    losing = spark.sql("SELECT job_id FROM job_margins WHERE gross_profit < 0")
+    assert 0 < losing.count() == spark.table("losing_jobs").count()
 
 
 def test_refresh_writes_every_report(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Deal grouping against union-find, approximate reports against exact ranks,
 and the lead scorer against its held-out quality rule."""
 
+import bisect
 import math
 from collections import defaultdict
 
@@ -8,6 +9,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
+from frames import frame
 from costline import runs
 from costline.operators import graph, scoring
 from costline.sources import read_table
@@ -107,12 +109,49 @@ def test_approx_margin_quantiles_within_rank_tolerance(spark, sf001):
         assert _rank_ok(by_type[r.job_type], r.p90, 0.9)
 
 
+def _auc(scores):
+    """Chance that a won lead scores above a lost one, ties counting half."""
+    won = [s for s, w in scores if w]
+    lost = sorted(s for s, w in scores if not w)
+    below = sum(bisect.bisect_left(lost, s) + bisect.bisect_right(lost, s) for s in won)
+    return below / (2 * len(won) * len(lost))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_lead_scorer_holds_out_2025(spark, scale):
+def test_lead_scorer_is_as_good_as_source_rates(spark, scale):
     leads = read_table(spark, data_dir(scale), "leads")
-    check = scoring.evaluate_win_model(leads, cutoff="2025-01-01")
-    assert check.test_rows > 0 and check.train_rows > 0
-    assert check.model_auc >= check.baseline_auc - 1e-12
+    rows = duckdb.sql(f"""select coalesce(source, 'Unknown'), status = 'Won',
+        lead_date < date '2025-01-01' from '{data_dir(scale)}/leads.parquet'
+        where status in ('Won', 'Lost')""").fetchall()
+    seen = defaultdict(list)
+    for source, won, early in rows:
+        if early:
+            seen[source].append(won)
+    overall = sum(map(sum, seen.values())) / sum(map(len, seen.values()))
+    held_out = [(sum(seen[s]) / len(seen[s]) if seen.get(s) else overall, won)
+                for s, won, early in rows if not early]
+    m = sum(won for _, won in held_out)
+    n = len(held_out) - m
+    check = scoring.check_win_model(leads)
+    assert (check.won, check.lost) == (m, n)
+    assert check.source_rate_auc == pytest.approx(_auc(held_out), abs=1e-9)
+    assert check.model_auc >= _auc(held_out) - 2 * math.sqrt((m + n + 1) / (3 * m * n))
+
+
+def test_lead_scorer_learns_from_more_than_the_source(spark):
+    # Made-up leads: the service decides nine outcomes in ten, the source none.
+    leads = frame(spark, "leads", [
+        {"lead_id": f"l{i}", "lead_date": f"202{4 + i % 2}-03-01", "name": "n", "source": "Web",
+         "service": "Roof" if i % 4 < 2 else "Deck",
+         "status": "Won" if (i % 4 < 2) != (i % 10 == 0) else "Lost"} for i in range(400)])
+    check = scoring.check_win_model(leads)
+    assert check.source_rate_auc == 0.5 and check.model_auc > 0.8
+    assert scoring.check_win_model(leads.limit(0)).model_auc is None
+
+
+def test_leads_without_any_outcome_score_one_half(spark):
+    leads = frame(spark, "leads", [{"lead_id": "a", "lead_date": "2025-01-01", "name": "n"}])
+    assert [tuple(r) for r in scoring.score_open_leads(leads).collect()] == [("a", 0.5)]
 
 
 def test_scores_cover_open_leads(spark, sf001):
@@ -125,16 +164,7 @@ def test_scores_cover_open_leads(spark, sf001):
     assert all(0.0 <= r.win_probability <= 1.0 for r in got)
 
 
-def test_scoring_job_checks_the_latest_year(spark, sf001):
-    leads = read_table(spark, sf001, "leads")
-    assert scoring.latest_year_start(leads) == "2025-01-01"
-    scores, check = scoring.score_open_leads_with_check(leads)
-    assert check.model_auc >= check.baseline_auc - 1e-12
-    assert scores.count() == leads.filter("status not in ('Won', 'Lost')").count()
-
-
 def test_deal_groups_with_a_hot_job(spark):
-    from frames import frame
     leads = frame(spark, "leads", [
         {"lead_id": f"l{i:03d}", "lead_date": "2024-01-01", "name": "n",
          "job_id": "hot" if i < 200 else None} for i in range(210)])

@@ -42,11 +42,11 @@ def test_insert_if_absent_is_idempotent(spark):
         {"entry_id": "a", "person": "new", "work_date": "2023-01-01", "hours": 9},
         {"entry_id": "b", "person": "first", "work_date": "2024-01-01", "hours": 2},
         {"entry_id": "b", "person": "second", "work_date": "2024-01-01", "hours": 3},
-    ]).coalesce(1)
-    once = maintain.insert_if_absent(target, batch, ["entry_id"])
+    ]).orderBy(F.desc("hours"))
+    once = maintain.insert_if_absent(target, batch, ["entry_id"], order_by=["hours"])
     rows = {r.entry_id: r.person for r in once.collect()}
     assert rows == {"a": "old", "b": "first"}
-    twice = maintain.insert_if_absent(once, batch, ["entry_id"])
+    twice = maintain.insert_if_absent(once, batch, ["entry_id"], order_by=["hours"])
     assert sorted(twice.collect()) == sorted(once.collect())
 
 
