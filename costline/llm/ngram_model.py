@@ -3,7 +3,8 @@
 Text is words between ASCII white space, A-Z in lower case, then one end token.
 The corpus is packed into blocks of token numbers once. Each block asks for the
 counts of its own vocabulary, so every token's count is exact however large the
-whole vocabulary grows. Bigram counts go into a Bloom filter: a bigram seen
+whole vocabulary grows. Counting is cut into shards by hash, the more of them the
+more blocks there are, so a shard stays as large as it is. Bigram counts go into a Bloom filter: a bigram seen
 2**q times or more is entered with each level 0..q, and its count is read back
 by probing level after level until one is missing.
 
@@ -20,7 +21,7 @@ flag aren't learnt from. Repeated rows count as often as they occur.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,9 @@ from pyspark.sql import functions as F
 from costline.sources.snapshots import snapshot_path, write_snapshot
 
 BLOCK_BYTES = 8 << 20  # text packed into one block
-SHARDS = 256  # parts that vocabulary and bigrams are counted in, by the first byte of their hash
+BLOCKS_A_SHARD = 8  # text that each shard of the counts stands for
+LEAST_BITS = 8  # of a hash that name its shard: 256 shards or more
+AT_ONCE = 1 << 17  # tokens scored together
 PROBES = 3  # bits set for each entry
 ENTRY_BITS = 12  # room for each entry: about one false answer in a hundred
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word has a newline
@@ -52,31 +55,45 @@ def _scrambled(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def _bigrams(tokens: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it, the end token coming before the first."""
-    return _scrambled(np.concatenate([[END], tokens[:-1]]) * MIX + tokens)
+def _before(tokens: np.ndarray, end: int) -> np.ndarray:
+    """The token before each; the end token comes before a document's first."""
+    return np.concatenate([np.array([end], tokens.dtype), tokens[:-1]])
 
 
-def _cuts(keys: np.ndarray) -> np.ndarray:
-    """Where the shards of sorted hashes begin and end."""
-    return np.searchsorted(keys >> np.uint64(56), np.arange(SHARDS + 1, dtype=np.uint64))
+def _bigrams(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it."""
+    return _scrambled(before * MIX + tokens)
 
 
-def _short(keys: np.ndarray) -> np.ndarray:
+def shard_bits(blocks: int) -> int:
+    """How many leading bits of a hash name its shard."""
+    return max(LEAST_BITS, (blocks // BLOCKS_A_SHARD).bit_length())
+
+
+def _shards(keys: np.ndarray, bits: int) -> np.ndarray:
+    return (keys >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def _short(keys: np.ndarray, bits: int) -> np.ndarray:
     """The 32 bits after the shard's: enough for a filter whose answers aren't exact, and half the shuffle."""
-    return (keys >> np.uint64(24)).astype(np.uint32)
+    return (keys >> np.uint64(32 - bits)).astype(np.uint32)
+
+
+def _by_shard(keys: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The shards that sorted hashes fall into, and where."""
+    shards, starts = np.unique(_shards(keys, bits), return_index=True)
+    return zip(shards.tolist(), map(slice, starts.tolist(), [*starts[1:].tolist(), len(keys)]))
 
 
 def _numbers(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x.as_py(), kind) for x in column]
 
 
-PACKED = ("block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, tokens binary, vocabulary binary, "
-          "asked array<struct<shard: int, keys: binary, counts: binary>>")
+PACKED = "block bigint, ids array<bigint>, train array<boolean>, sizes array<bigint>, tokens binary, vocabulary binary, counts binary"
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of documents: their vocabulary as sorted hashes, and their tokens as places in it."""
+    """Blocks of documents: their vocabulary as sorted hashes with training counts, and their tokens as places in it."""
     task, blocks = TaskContext.get().partitionId(), 0
 
     def packed(rows: list[tuple[int | None, bool, np.ndarray]]) -> pa.RecordBatch:
@@ -84,16 +101,12 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = [len(t) for t in tokens]
         vocabulary, places = np.unique(np.concatenate(tokens), return_inverse=True)
         counts = np.bincount(places[np.repeat(train, sizes)], minlength=len(vocabulary)).astype(np.uint32)
-        cuts = _cuts(vocabulary)
-        asked = [{"shard": s, "keys": vocabulary[a:b].tobytes(), "counts": counts[a:b].tobytes()}
-                 for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
         return pa.RecordBatch.from_pylist([{
-            "block": task << 32 | blocks, "ids": ids, "train": train, "sizes": sizes, "asked": asked,
-            "tokens": places.astype(np.uint32).tobytes(), "vocabulary": vocabulary.tobytes()}], schema=schema)
+            "block": task << 32 | blocks, "ids": ids, "train": train, "sizes": sizes, "tokens": places.astype(np.uint32).tobytes(),
+            "vocabulary": vocabulary.tobytes(), "counts": counts.tobytes()}], schema=schema)
 
-    asked = pa.struct([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
     schema = pa.schema([("block", pa.int64()), ("ids", pa.list_(pa.int64())), ("train", pa.list_(pa.bool_())),
-                        ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary()), ("vocabulary", pa.binary()), ("asked", pa.list_(asked))])
+                        ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary()), ("vocabulary", pa.binary()), ("counts", pa.binary())])
     rows, held = [], 0
     for batch in batches:
         for doc, train, text in zip(*(batch.column(i) for i in range(3))):
@@ -107,6 +120,20 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield packed(rows)
 
 
+def _ask(bits: int):
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's vocabulary by shard."""
+        for batch in batches:
+            for block, vocabulary, counts in zip(*(batch.column(i) for i in range(3))):
+                vocabulary, counts = np.frombuffer(vocabulary.as_py(), np.uint64), np.frombuffer(counts.as_py(), np.uint32)
+                yield pa.RecordBatch.from_pylist([
+                    {"block": block.as_py(), "shard": s, "keys": vocabulary[at].tobytes(), "counts": counts[at].tobytes()}
+                    for s, at in _by_shard(vocabulary, bits)], schema=schema)
+
+    schema = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    return ask
+
+
 COUNTED = "block bigint, shard int, counts binary, total bigint, distinct bigint"
 
 
@@ -124,18 +151,20 @@ def _count(table: pa.Table) -> pa.Table:
                      "total": first * sums.sum(), "distinct": first * np.count_nonzero(sums)})
 
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's bigrams in its training documents, by shard, with their counts."""
-    for batch in batches:
-        for train, sizes, tokens, vocabulary in zip(*(batch.column(i) for i in range(4))):
-            hashes = np.frombuffer(vocabulary.as_py(), np.uint64)[np.frombuffer(tokens.as_py(), np.uint32)]
-            learnt = np.repeat(np.array(train.as_py(), bool), sizes.as_py())
-            keys, counts = np.unique(_bigrams(hashes)[learnt], return_counts=True)
-            cuts = _cuts(keys)
-            parts = [(s, _short(keys[a:b]).tobytes(), counts[a:b].astype(np.uint32).tobytes()) for s, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-            shards, keys, counts = zip(*parts) if parts else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())],
-                                             ["shard", "keys", "counts"])
+def _pairs(bits: int):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's bigrams in its training documents, by shard, with their counts."""
+        for batch in batches:
+            for train, sizes, tokens, vocabulary in zip(*(batch.column(i) for i in range(4))):
+                hashes = np.frombuffer(vocabulary.as_py(), np.uint64)[np.frombuffer(tokens.as_py(), np.uint32)]
+                learnt = np.repeat(np.array(train.as_py(), bool), sizes.as_py())
+                keys, counts = np.unique(_bigrams(_before(hashes, END), hashes)[learnt], return_counts=True)
+                short, counts = _short(keys, bits), counts.astype(np.uint32)
+                yield pa.RecordBatch.from_pylist([{"shard": s, "keys": short[at].tobytes(), "counts": counts[at].tobytes()}
+                                                  for s, at in _by_shard(keys, bits)], schema=schema)
+
+    schema = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    return pairs
 
 
 def _bits(keys: np.ndarray, level: int, size: np.uint64 | np.ndarray) -> Iterator[np.ndarray]:
@@ -166,22 +195,31 @@ def _segment(most_bits: int):
     return fill
 
 
+def _joined(segments: Iterable[tuple[int, int, bytes]], bits: int) -> tuple[np.ndarray, bytes]:
+    """Sizes and bytes of all segments, given as (shard, size in bits, bytes) in the order of shards."""
+    sizes, filled, at = np.full(1 << bits, 8, np.uint64), bytearray(), 0
+    for shard, size, part in segments:
+        filled += bytes(shard - at) + part  # a shard without bigrams is one empty byte
+        sizes[shard], at = size, shard + 1
+    return sizes, bytes(filled + bytes(len(sizes) - at))
+
+
 class BigramFilter:
-    """The log-frequency Bloom filter: for each shard, its size in bits and its bytes."""
+    """The log-frequency Bloom filter: its segments one after the other, and the size of each in bits."""
 
-    def __init__(self, segments: dict[int, tuple[int, bytes]]) -> None:
-        self.sizes = np.array([segments.get(s, (64, b""))[0] for s in range(SHARDS)], np.uint64)
-        parts = [segments.get(s, (64, bytes(8)))[1] for s in range(SHARDS)]
-        self.starts = np.cumsum([0, *map(len, parts)])[:-1].astype(np.uint64)
-        self.bytes = np.frombuffer(b"".join(parts), np.uint8)
+    def __init__(self, sizes: np.ndarray, filled: bytes) -> None:
+        self.shard_bits = len(sizes).bit_length() - 1
+        self.sizes, self.bytes = sizes, np.frombuffer(filled, np.uint8)
+        lengths = (sizes + np.uint64(7)) >> np.uint64(3)
+        self.starts = np.cumsum(lengths) - lengths
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Highest power of two that each bigram's count is known to reach; 0 if it isn't in the filter."""
         found = np.zeros(len(keys))
         asking, level = np.arange(len(keys)), 0
         while len(asking):
-            shard = keys[asking] >> np.uint64(56)
-            k = _short(keys[asking]).astype(np.uint64)
+            shard = _shards(keys[asking], self.shard_bits)
+            k = _short(keys[asking], self.shard_bits).astype(np.uint64)
             there = np.ones(len(asking), bool)
             for at in _bits(k, level, self.sizes[shard]):
                 there &= (self.bytes[self.starts[shard] + (at >> np.uint64(3))] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
@@ -199,15 +237,17 @@ class Scorer:
 
     def score(self, sizes: np.ndarray, tokens: np.ndarray, vocabulary: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
         """Known tokens, add-one score and model score of each document, in powers of ten."""
-        seen = counts[tokens].astype(np.float64)
-        alone = (seen + 1) / (self.total + self.distinct + 1)
-        before = np.concatenate([[0.0], seen[:-1]])
-        starts = np.cumsum(sizes) - sizes
-        before[starts] = counts[np.searchsorted(vocabulary, END)]
-        # The filter has a power of two up to the count, so shares after one token don't exceed 1.
-        after = np.minimum(self.bigrams.counts(_bigrams(vocabulary[tokens])), seen) / np.maximum(before, 1)
-        mixed = self.weight * np.minimum(after, 1) + (1 - self.weight) * alone
-        return tuple(np.add.reduceat(x, starts) for x in (seen > 0, np.log10(alone), np.log10(mixed)))
+        before = _before(tokens, np.searchsorted(vocabulary, END))
+        known, base, score = np.empty(len(tokens), np.int64), np.empty(len(tokens)), np.empty(len(tokens))
+        for at in (slice(i, i + AT_ONCE) for i in range(0, len(tokens), AT_ONCE)):
+            seen = counts[tokens[at]]
+            alone = (seen + 1) / (self.total + self.distinct + 1)
+            pairs = self.bigrams.counts(_bigrams(vocabulary[before[at]], vocabulary[tokens[at]]))
+            # The filter has a power of two up to the count, so shares after one token don't exceed 1.
+            after = np.minimum(np.minimum(pairs, seen) / np.maximum(counts[before[at]], 1), 1)
+            known[at], base[at] = seen > 0, np.log10(alone)
+            score[at] = np.log10(self.weight * after + (1 - self.weight) * alone)
+        return tuple(np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in (known, base, score))
 
 
 def score_texts(docs: DataFrame, train_col: str = "train", weight: float = 0.2, filter_mb: int = 32,
@@ -223,20 +263,22 @@ def score_texts(docs: DataFrame, train_col: str = "train", weight: float = 0.2,
     kept = lambda df, name: write_snapshot(df, snapshot_path(spark, f"ngram-{name}"))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(train_col, F.lit(False)).alias("train"), F.col(text_col).alias("text"))
     packed = kept(rows.mapInArrow(_pack, PACKED), "blocks")
-    counted = kept(packed.select("block", F.inline("asked")).groupBy("shard").applyInArrow(_count, COUNTED), "counts")
+    bits = shard_bits(packed.count())
+    asked = packed.select("block", "vocabulary", "counts").mapInArrow(_ask(bits), "block bigint, shard int, keys binary, counts binary")
+    counted = kept(asked.groupBy("shard").applyInArrow(_count, COUNTED), "counts")
     total, distinct = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    segments = (packed.select("train", "sizes", "tokens", "vocabulary").mapInArrow(_pairs, "shard int, keys binary, counts binary")
-                .groupBy("shard").applyInArrow(_segment((filter_mb << 23) // SHARDS), "shard int, size bigint, bits binary"))
-    shipped = spark.sparkContext.broadcast({r.shard: (r.size, bytes(r.bits)) for r in segments.collect()})  # filter_mb at most
+    segments = (packed.select("train", "sizes", "tokens", "vocabulary").mapInArrow(_pairs(bits), "shard int, keys binary, counts binary")
+                .groupBy("shard").applyInArrow(_segment((filter_mb << 23) >> bits), "shard int, size bigint, bits binary"))
+    shipped = spark.sparkContext.broadcast(_joined(sorted(segments.collect()), bits))  # filter_mb at most
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(BigramFilter(shipped.value), total, distinct, weight)
+        scorer = Scorer(BigramFilter(*shipped.value), total, distinct, weight)
         for batch in batches:
             for ids, sizes, tokens, vocabulary, answers in zip(*(batch.column(i) for i in range(5))):
                 sizes = np.array(sizes.as_py(), np.int64)
                 counts = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in answers.as_py()])
                 found = scorer.score(sizes, np.frombuffer(tokens.as_py(), np.uint32), np.frombuffer(vocabulary.as_py(), np.uint64), counts)
-                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(found[0].astype(np.int64)), *map(pa.array, found[1:])],
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), *map(pa.array, found)],
                                                  ["id", "n_tokens", "n_known", "base_score", "score"])
 
     answers = counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("answers"))

@@ -2,6 +2,7 @@ import math
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 
 from costline.llm.mixing import mix
@@ -39,7 +40,9 @@ def test_near_duplicates(spark, monkeypatch):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_scores_of_known_and_new_texts(spark):
+@pytest.mark.parametrize("bits", [8, 13])
+def test_scores_of_known_and_new_texts(spark, monkeypatch, bits):
+    monkeypatch.setattr("costline.llm.ngram_model.LEAST_BITS", bits)
     rows = [(1, "the cat sat", True), (2, "The cat ran", True), (3, "the cat sat", False), (4, None, True), (5, "dog", None)]
     found = {r.doc_id: r for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
     tokens = lambda t: [*(t or "").lower().split(), "\n"]
