@@ -332,32 +332,36 @@ def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Validated loads: each writes the validated table and its quarantine as snapshots
 
-def _valid_jobs(spark, tables_dir):
-    return loads.validate(loads.relabel_stages(read_table(spark, tables_dir, "jobs")),
-                          SPECS["jobs"]).accepted
+def _accepted_keys(spark, tables_dir, name, references=()):
+    """Key values of a parent table's accepted rows.
 
+    They are written before use: a parent that several tables refer to is
+    validated once, and its rows don't enter the plans of their loads.
+    """
+    rows, spec = read_table(spark, tables_dir, name), SPECS[name]
+    if name == "jobs":
+        rows = loads.relabel_stages(rows)
+    keys = loads.validate(rows, spec, references).accepted.select(PARENT_KEYS[name])
+    return write_snapshot(keys, snapshot_path(spark, f"{name}_keys"))
 
-def _valid_crew(spark, tables_dir):
-    return loads.validate(read_table(spark, tables_dir, "crew"), SPECS["crew"]).accepted
 
+PARENT_KEYS = {"jobs": "job_id", "crew": "name", "leads": "lead_id", "estimates": "estimate_id",
+               "profiles": "user_id"}
 
-def _valid_leads(spark, tables_dir, jobs):
-    return loads.validate(read_table(spark, tables_dir, "leads"), SPECS["leads"],
-                          [loads.Reference("job_id", jobs, "job_id")]).accepted
 
+def _to(column, parent, keys):
+    return loads.Reference(column, keys, PARENT_KEYS[parent])
 
-def _valid_estimates(spark, tables_dir, jobs):
-    crew = _valid_crew(spark, tables_dir)
-    leads = _valid_leads(spark, tables_dir, jobs)
-    return loads.validate(read_table(spark, tables_dir, "estimates"), SPECS["estimates"], [
-        loads.Reference("lead_id", leads, "lead_id"), loads.Reference("job_id", jobs, "job_id"),
-        loads.Reference("estimator", crew, "name")]).accepted
 
+def _estimate_references(spark, tables_dir, jobs, crew):
+    by_job = _to("job_id", "jobs", jobs)
+    leads = _accepted_keys(spark, tables_dir, "leads", [by_job])
+    return [_to("lead_id", "leads", leads), by_job, _to("estimator", "crew", crew)]
 
-def _valid_profiles(spark, tables_dir):
-    return loads.validate(read_table(spark, tables_dir, "profiles"), SPECS["profiles"], [
-        loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
-        loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
+
+def _profile_references(spark, tables_dir, crew):
+    return [loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
+            _to("crew_name", "crew", crew)]
 
 
 def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,9 +370,9 @@ def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _load_against_jobs(spark, tables_dir, name):
-    jobs = _valid_jobs(spark, tables_dir)
+    jobs = _accepted_keys(spark, tables_dir, "jobs")
     return loads.load_table(read_table(spark, tables_dir, name), name,
-                            [loads.Reference("job_id", jobs, "job_id")]).accepted
+                            [_to("job_id", "jobs", jobs)]).accepted
 
 
 def load_time_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -393,23 +397,21 @@ def load_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw estimates extract; write it and its quarantine as snapshots."""
-    jobs = _valid_jobs(spark, tables_dir)
-    crew = _valid_crew(spark, tables_dir)
-    leads = _valid_leads(spark, tables_dir, jobs)
-    return loads.load_table(read_table(spark, tables_dir, "estimates"), "estimates", [
-        loads.Reference("lead_id", leads, "lead_id"), loads.Reference("job_id", jobs, "job_id"),
-        loads.Reference("estimator", crew, "name")]).accepted
+    jobs, crew = (_accepted_keys(spark, tables_dir, name) for name in ("jobs", "crew"))
+    return loads.load_table(read_table(spark, tables_dir, "estimates"), "estimates",
+                            _estimate_references(spark, tables_dir, jobs, crew)).accepted
 
 
 def load_job_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw job_updates extract; write it and its quarantine as snapshots."""
-    jobs = _valid_jobs(spark, tables_dir)
-    estimates = _valid_estimates(spark, tables_dir, jobs)
-    profiles = _valid_profiles(spark, tables_dir)
+    jobs, crew = (_accepted_keys(spark, tables_dir, name) for name in ("jobs", "crew"))
+    estimates = _accepted_keys(spark, tables_dir, "estimates",
+                               _estimate_references(spark, tables_dir, jobs, crew))
+    profiles = _accepted_keys(spark, tables_dir, "profiles",
+                              _profile_references(spark, tables_dir, crew))
     return loads.load_table(read_table(spark, tables_dir, "job_updates"), "job_updates", [
-        loads.Reference("job_id", jobs, "job_id"),
-        loads.Reference("estimate_id", estimates, "estimate_id"),
-        loads.Reference("author_id", profiles, "user_id")]).accepted
+        _to("job_id", "jobs", jobs), _to("estimate_id", "estimates", estimates),
+        _to("author_id", "profiles", profiles)]).accepted
 
 
 def load_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -431,15 +433,14 @@ def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw profiles extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "profiles"), "profiles", [
-        loads.Reference("user_id", read_table(spark, tables_dir, "users"), "id"),
-        loads.Reference("crew_name", _valid_crew(spark, tables_dir), "name")]).accepted
+    return loads.load_table(read_table(spark, tables_dir, "profiles"), "profiles",
+                            _profile_references(spark, tables_dir, _accepted_keys(spark, tables_dir, "crew"))).accepted
 
 
 def load_cold_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw cold_calls extract; write it and its quarantine as snapshots."""
     return loads.load_table(read_table(spark, tables_dir, "cold_calls"), "cold_calls", [
-        loads.Reference("caller", _valid_crew(spark, tables_dir), "name")]).accepted
+        _to("caller", "crew", _accepted_keys(spark, tables_dir, "crew"))]).accepted
 
 
 def load_google_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
