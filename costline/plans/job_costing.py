@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costline.functions import month_start, pct
-from costline.functions.exact import pct_sql
 from costline.sources.schema import COMPANY_LABOR_RATE, MATERIAL_CATEGORIES
 
 PASS_THROUGH = ("job_id", "client_name", "address_city", "job_type", "stage", "crew",
@@ -257,92 +256,3 @@ __all__ = [
     "touched_jobs", "unpriced_jobs", "estimate_vs_actual",
     "jobs_against_margin_target",
 ]
-
-
-# Reference SQL (DuckDB) stating what the reports above return, over tables
-# registered as views under their own names.
-
-_MATERIAL_SQL = ", ".join(f"'{c}'" for c in MATERIAL_CATEGORIES)
-
-JOB_FINANCIALS_SQL = f"""
-WITH h AS (SELECT job_id, sum(hours) AS hours FROM time_entries WHERE kind = 'Job' GROUP BY job_id),
-c AS (SELECT job_id,
-             sum(amount) FILTER (WHERE category IN ({_MATERIAL_SQL})) AS material,
-             sum(amount) FILTER (WHERE category NOT IN ({_MATERIAL_SQL})) AS additional,
-             count(*) AS n
-      FROM job_costs GROUP BY job_id)
-SELECT j.job_id, j.client_name, j.address_city, j.job_type, j.stage, j.crew, j.sold_date,
-       j.completed_date, j.lead_source, j.drive_folder_url,
-       CAST(coalesce(h.hours, 0) AS DECIMAL(16,2)) AS hours,
-       CAST(coalesce(h.hours, 0) * 35.00 AS DECIMAL(20,4)) AS labor_cost,
-       CAST(coalesce(c.material, 0) AS DECIMAL(22,2)) AS material_cost,
-       CAST(coalesce(c.additional, 0) AS DECIMAL(22,2)) AS additional_cost,
-       CAST(j.contract_price + j.change_orders - j.discounts AS DECIMAL(14,2)) AS revenue,
-       CAST(coalesce((j.contract_price + j.change_orders - j.discounts) * j.overhead_pct * 0.01, 0)
-            AS DECIMAL(20,6)) AS overhead_cost,
-       (j.contract_price IS NOT NULL AND coalesce(h.hours, 0) = 0 AND c.n IS NULL) AS unpriced
-FROM jobs j LEFT JOIN h ON h.job_id = j.job_id LEFT JOIN c ON c.job_id = j.job_id
-"""
-
-JOB_MARGINS_SQL = f"""
-WITH f AS ({JOB_FINANCIALS_SQL}),
-t AS (SELECT *, CAST(CASE WHEN NOT unpriced
-                          THEN labor_cost + material_cost + additional_cost + overhead_cost END
-                     AS DECIMAL(24,6)) AS total_job_cost FROM f),
-g AS (SELECT *, CAST(revenue - total_job_cost AS DECIMAL(24,6)) AS gross_profit FROM t)
-SELECT *, {pct_sql('gross_profit', 'revenue')} AS margin_pct FROM g
-"""
-
-LOSING_JOBS_SQL = f"""
-SELECT job_id, client_name, job_type, stage, revenue, total_job_cost, gross_profit, margin_pct
-FROM ({JOB_MARGINS_SQL}) m WHERE gross_profit < 0 ORDER BY gross_profit
-"""
-
-UNPRICED_JOBS_SQL = f"""
-SELECT job_id, client_name, stage, sold_date, revenue
-FROM ({JOB_FINANCIALS_SQL}) f WHERE unpriced ORDER BY revenue DESC
-"""
-
-
-def _measured_sql(group_expr: str, name: str, order: str = "") -> str:
-    return f"""
-WITH s AS (
-  SELECT {group_expr} AS {name}, count(*) AS jobs,
-         count(*) FILTER (WHERE gross_profit IS NOT NULL) AS measured_jobs,
-         CAST(sum(revenue) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(24,2)) AS revenue,
-         CAST(sum(total_job_cost) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
-           AS total_job_cost,
-         CAST(sum(gross_profit) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
-           AS gross_profit
-  FROM ({JOB_MARGINS_SQL}) m GROUP BY 1)
-SELECT *, {pct_sql('gross_profit', 'revenue')} AS margin_pct FROM s {order}
-"""
-
-
-MARGIN_BY_JOB_TYPE_SQL = _measured_sql("job_type", "job_type")
-MARGIN_BY_SOLD_MONTH_SQL = _measured_sql("CAST(date_trunc('month', sold_date) AS DATE)", "month",
-                                         "ORDER BY month DESC")
-
-ESTIMATE_VS_ACTUAL_SQL = f"""
-WITH w AS (SELECT job_id, count(*) AS estimates, CAST(sum(amount) AS DECIMAL(22,2)) AS estimated_amount
-           FROM estimates WHERE status IN ('Accepted', 'Invoiced') AND job_id IS NOT NULL
-           GROUP BY job_id)
-SELECT w.job_id, w.estimates, w.estimated_amount, m.revenue, m.total_job_cost, m.gross_profit,
-       {pct_sql('m.revenue - w.estimated_amount', 'w.estimated_amount')} AS revenue_change_pct,
-       {pct_sql('m.total_job_cost', 'w.estimated_amount')} AS cost_to_estimate_pct
-FROM w JOIN ({JOB_MARGINS_SQL}) m ON m.job_id = w.job_id
-"""
-
-MARGIN_BY_MANAGER_SQL = f"""
-WITH m AS (SELECT j.manager, x.* FROM ({JOB_MARGINS_SQL}) x JOIN jobs j ON j.job_id = x.job_id),
-s AS (
-  SELECT manager, count(*) AS jobs,
-         count(*) FILTER (WHERE gross_profit IS NOT NULL) AS measured_jobs,
-         CAST(sum(revenue) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(24,2)) AS revenue,
-         CAST(sum(total_job_cost) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
-           AS total_job_cost,
-         CAST(sum(gross_profit) FILTER (WHERE gross_profit IS NOT NULL) AS DECIMAL(34,6))
-           AS gross_profit
-  FROM m GROUP BY 1)
-SELECT *, {pct_sql('gross_profit', 'revenue')} AS margin_pct FROM s
-"""
