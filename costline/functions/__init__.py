@@ -2,7 +2,7 @@
 
 from costline.functions.dates import month_start, utc_date, week_ending
 from costline.functions.exact import exact_mean, pct, per, ratio
-from costline.functions.text import avatar_color, normalize_key, title_case
+from costline.functions.text import avatar_color, normalize_key, spread_nulls, title_case
 
 __all__ = [
     "avatar_color",
@@ -12,6 +12,7 @@ __all__ = [
     "pct",
     "per",
     "ratio",
+    "spread_nulls",
     "title_case",
     "utc_date",
     "week_ending",

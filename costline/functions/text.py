@@ -37,6 +37,15 @@ def normalize_key(s: Column | str) -> Column:
     return F.lower(F.trim(F.regexp_replace(_col(s), r"(?U)\s+", " ")))
 
 
+def spread_nulls(key: Column | str, row_id: Column | str) -> Column:
+    """A left join's key, with a value of its own for each row where it is NULL.
+
+    The value matches nothing, as NULL does, but rows without a key are shuffled
+    to all tasks instead of one.
+    """
+    return F.coalesce(_col(key), F.concat(F.lit("\x00"), _col(row_id)))
+
+
 def avatar_color(user_id: Column | str) -> Column:
     """A palette colour fixed per id: the first 32 bits of md5(id) modulo 6."""
     bucket = F.conv(F.substring(F.md5(_col(user_id).cast("string")), 1, 8), 16, 10)

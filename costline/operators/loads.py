@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costline.functions import spread_nulls
 from costline.operators.maintain import apply_defaults
 from costline.operators.quality import orphan_values, row_rules
 from costline.plans.activity import relabelled_stage
@@ -91,7 +92,7 @@ def annotate(df: DataFrame, spec: TableSpec, references: Sequence[Reference] = (
         flag = f"_orphan_{i}"
         bad = orphan_values(rows, ref.column, ref.parent, ref.parent_column)
         rows = rows.join(bad.withColumn(flag, F.lit(True)),
-                         rows[ref.column] == bad["_v"], "left").drop("_v")
+                         spread_nulls(rows[ref.column], rows[spec.key[0]]) == bad["_v"], "left").drop("_v")
         rules.append(F.when(F.col(flag), F.lit(f"orphan:{ref.column}")))
 
     rows = rows.withColumn("_rules", F.array_compact(F.array(*rules)))

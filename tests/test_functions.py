@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from costline.functions import pct, per, title_case, utc_date, week_ending
+from costline.functions import pct, per, spread_nulls, title_case, utc_date, week_ending
 from costline.functions.text import normalize_key
 
 
@@ -100,3 +100,9 @@ def test_title_case_and_keys_match_python(spark, texts):
     for r in got:
         assert r.t == _py_title(r.s), r.s
         assert r.k == " ".join(r.s.split()).lower(), r.s
+
+
+def test_spread_nulls_match_nothing_and_differ(spark):
+    rows = spark.createDataFrame([("1", "a"), ("2", None), ("3", None), (None, None)], "id string, k string")
+    keys = [r[0] for r in rows.select(spread_nulls("k", "id")).collect()]
+    assert keys[0] == "a" and len(set(keys)) == 4 and not {"1", "2", "3"} & set(keys)
