@@ -1,27 +1,25 @@
-"""A bigram language model in a log-frequency Bloom filter.
+"""A bigram language model with the counts of every bigram.
 
 Text is words between ASCII white space, A-Z in lower case, then one end token.
 The corpus is packed into blocks of token numbers once. Each block asks for the
 counts of its own vocabulary, so every token's count is exact however large the
 whole vocabulary grows. Counting is cut into shards by hash, the more of them the
-more blocks there are, so a shard stays as large as it is. Bigram counts go into a Bloom filter: a bigram seen
-2**q times or more is entered with each level 0..q, and its count is read back
-by probing level after level until one is missing.
+more blocks there are, so a shard stays as large as it is.
+
+Bigrams are counted and answered in the same way, so nothing is left out and no
+task holds them all. An answer is one byte: the highest power of two that the
+count reaches.
 
 A token's probability mixes its share after the token before it with its
 add-one share of all tokens.
 
-The filter is broadcast, so it has a largest size. It is made of equal segments,
-one for each part of the bigrams, and a segment that would get too full for
-reliable answers leaves out the rarest counts, all of them alike.
-
 NULL texts count as empty, which is one end token. Rows with a NULL ``train``
 flag aren't learnt from. Repeated rows count as often as they occur.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +34,7 @@ BLOCK_BYTES = 8 << 20  # text packed into one block
 BLOCKS_A_SHARD = 8  # text that each shard of the counts stands for
 LEAST_BITS = 8  # of a hash that name its shard: 256 shards or more
 AT_ONCE = 1 << 17  # tokens scored together
-PROBES = 3  # bits set for each entry
-ENTRY_BITS = 12  # room for each entry: about one false answer in a hundred
+TIMES = np.concatenate([[0], 2.0 ** np.arange(64)])  # that each level of frequency stands for
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word has a newline
 MIX = np.uint64(0x9E3779B97F4A7C15)  # odd, for multiplicative hashing
 
@@ -75,7 +72,7 @@ def _shards(keys: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _short(keys: np.ndarray, bits: int) -> np.ndarray:
-    """The 32 bits after the shard's: enough for a filter whose answers aren't exact, and half the shuffle."""
+    """The 32 bits after the shard's: two of a shard's bigrams hardly ever share them, and they halve the shuffle."""
     return (keys >> np.uint64(32 - bits)).astype(np.uint32)
 
 
@@ -153,111 +150,65 @@ def _count(table: pa.Table) -> pa.Table:
 
 def _pairs(bits: int):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's bigrams in its training documents, by shard, with their counts."""
+        """Each block's bigrams by shard, with their counts in its training documents."""
         for batch in batches:
-            for train, sizes, tokens, vocabulary in zip(*(batch.column(i) for i in range(4))):
+            for block, train, sizes, tokens, vocabulary in zip(*(batch.column(i) for i in range(5))):
                 hashes = np.frombuffer(vocabulary.as_py(), np.uint64)[np.frombuffer(tokens.as_py(), np.uint32)]
                 learnt = np.repeat(np.array(train.as_py(), bool), sizes.as_py())
-                keys, counts = np.unique(_bigrams(_before(hashes, END), hashes)[learnt], return_counts=True)
-                short, counts = _short(keys, bits), counts.astype(np.uint32)
-                yield pa.RecordBatch.from_pylist([{"shard": s, "keys": short[at].tobytes(), "counts": counts[at].tobytes()}
+                found = _bigrams(_before(hashes, END), hashes)
+                keys = np.unique(found)
+                seen, times = np.unique(found[learnt], return_counts=True)
+                counts = np.zeros(len(keys), np.uint32)
+                counts[np.searchsorted(keys, seen)] = times
+                short = _short(keys, bits)
+                yield pa.RecordBatch.from_pylist([{"block": block.as_py(), "shard": s, "keys": short[at].tobytes(), "counts": counts[at].tobytes()}
                                                   for s, at in _by_shard(keys, bits)], schema=schema)
 
-    schema = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
+    schema = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
     return pairs
 
 
-def _bits(keys: np.ndarray, level: int, size: np.uint64 | np.ndarray) -> Iterator[np.ndarray]:
-    """Places in segments of ``size`` bits for keys at one level of frequency."""
-    x = _scrambled(keys + np.array([level], np.uint64) * MIX)
-    for _ in range(PROBES):
-        x = _scrambled(x + MIX)
-        yield x % size
-
-
-def _segment(most_bits: int):
-    def fill(table: pa.Table) -> pa.Table:
-        """One shard's segment of the filter."""
-        keys, places = np.unique(np.concatenate(_numbers(table["keys"], np.uint32)), return_inverse=True)
-        keys = keys.astype(np.uint64)
-        counts = np.bincount(places, np.concatenate(_numbers(table["counts"], np.uint32)))
-        top = np.log2(counts).astype(np.int64)  # highest level of each bigram
-        least = next(q for q in range(64) if ENTRY_BITS * (top[top >= q] + 1).sum() <= most_bits)
-        keys, top = keys[top >= least], top[top >= least]
-        size = max(64, int(ENTRY_BITS * (top + 1).sum()))
-        bits = np.zeros(size, bool)
-        for level in range(int(top.max(initial=-1)) + 1):
-            for at in _bits(keys[top >= level], level, np.uint64(size)):
-                bits[at] = True
-        return pa.table({"shard": table["shard"][:1], "size": pa.array([size], pa.int64()),
-                         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
-
-    return fill
-
-
-def _joined(segments: Iterable[tuple[int, int, bytes]], bits: int) -> tuple[np.ndarray, bytes]:
-    """Sizes and bytes of all segments, given as (shard, size in bits, bytes) in the order of shards."""
-    sizes, filled, at = np.full(1 << bits, 8, np.uint64), bytearray(), 0
-    for shard, size, part in segments:
-        filled += bytes(shard - at) + part  # a shard without bigrams is one empty byte
-        sizes[shard], at = size, shard + 1
-    return sizes, bytes(filled + bytes(len(sizes) - at))
-
-
-class BigramFilter:
-    """The log-frequency Bloom filter: its segments one after the other, and the size of each in bits."""
-
-    def __init__(self, sizes: np.ndarray, filled: bytes) -> None:
-        self.shard_bits = len(sizes).bit_length() - 1
-        self.sizes, self.bytes = sizes, np.frombuffer(filled, np.uint8)
-        lengths = (sizes + np.uint64(7)) >> np.uint64(3)
-        self.starts = np.cumsum(lengths) - lengths
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Highest power of two that each bigram's count is known to reach; 0 if it isn't in the filter."""
-        found = np.zeros(len(keys))
-        asking, level = np.arange(len(keys)), 0
-        while len(asking):
-            shard = _shards(keys[asking], self.shard_bits)
-            k = _short(keys[asking], self.shard_bits).astype(np.uint64)
-            there = np.ones(len(asking), bool)
-            for at in _bits(k, level, self.sizes[shard]):
-                there &= (self.bytes[self.starts[shard] + (at >> np.uint64(3))] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            asking = asking[there]
-            found[asking] = 2.0 ** level
-            level += 1
-        return found
+def _levels(table: pa.Table) -> pa.Table:
+    """Frequency of one shard's bigrams, answered to each block in the order it asked: 0 for none, q + 1 for 2**q times or more."""
+    keys, counts = _numbers(table["keys"], np.uint32), _numbers(table["counts"], np.uint32)
+    distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
+    levels = np.frexp(np.bincount(places, np.concatenate(counts), len(distinct)))[1].astype(np.uint8)
+    answers = np.split(levels[places], np.cumsum([len(k) for k in keys])[:-1])
+    return pa.table({"block": table["block"], "shard": table["shard"], "levels": pa.array([a.tobytes() for a in answers], pa.binary())})
 
 
 class Scorer:
     """Scores blocks of documents."""
 
-    def __init__(self, bigrams: BigramFilter, total: int, distinct: int, weight: float) -> None:
-        self.bigrams, self.total, self.distinct, self.weight = bigrams, total, distinct, weight
+    def __init__(self, total: int, distinct: int, weight: float) -> None:
+        self.total, self.distinct, self.weight = total, distinct, weight
 
-    def score(self, sizes: np.ndarray, tokens: np.ndarray, vocabulary: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    def score(self, sizes: np.ndarray, tokens: np.ndarray, vocabulary: np.ndarray, counts: np.ndarray,
+              levels: np.ndarray) -> tuple[np.ndarray, ...]:
         """Known tokens, add-one score and model score of each document, in powers of ten."""
         before = _before(tokens, np.searchsorted(vocabulary, END))
+        bigrams = _bigrams(vocabulary[before], vocabulary[tokens])
+        distinct = np.unique(bigrams)  # in the order of ``levels``
         known, base, score = np.empty(len(tokens), np.int64), np.empty(len(tokens)), np.empty(len(tokens))
         for at in (slice(i, i + AT_ONCE) for i in range(0, len(tokens), AT_ONCE)):
             seen = counts[tokens[at]]
             alone = (seen + 1) / (self.total + self.distinct + 1)
-            pairs = self.bigrams.counts(_bigrams(vocabulary[before[at]], vocabulary[tokens[at]]))
-            # The filter has a power of two up to the count, so shares after one token don't exceed 1.
+            pairs = TIMES[levels[np.searchsorted(distinct, bigrams[at])]]
+            # These are powers of two up to the count, so shares after one token don't exceed 1.
             after = np.minimum(np.minimum(pairs, seen) / np.maximum(counts[before[at]], 1), 1)
             known[at], base[at] = seen > 0, np.log10(alone)
             score[at] = np.log10(self.weight * after + (1 - self.weight) * alone)
         return tuple(np.add.reduceat(x, np.cumsum(sizes) - sizes) for x in (known, base, score))
 
 
-def score_texts(docs: DataFrame, train_col: str = "train", weight: float = 0.2, filter_mb: int = 32,
+def score_texts(docs: DataFrame, train_col: str = "train", weight: float = 0.2,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Learns from the rows whose ``train_col`` is true and scores all rows.
 
     Returns the id, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (add-one unigrams) and ``score``, both the
     log10 probability of the whole text. ``weight`` is the bigrams' part in the
-    mixture, ``filter_mb`` the largest size of the broadcast filter.
+    mixture.
     """
     spark = docs.sparkSession
     kept = lambda df, name: write_snapshot(df, snapshot_path(spark, f"ngram-{name}"))
@@ -267,21 +218,22 @@ def score_texts(docs: DataFrame, train_col: str = "train", weight: float = 0.2,
     asked = packed.select("block", "vocabulary", "counts").mapInArrow(_ask(bits), "block bigint, shard int, keys binary, counts binary")
     counted = kept(asked.groupBy("shard").applyInArrow(_count, COUNTED), "counts")
     total, distinct = counted.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
-    segments = (packed.select("train", "sizes", "tokens", "vocabulary").mapInArrow(_pairs(bits), "shard int, keys binary, counts binary")
-                .groupBy("shard").applyInArrow(_segment((filter_mb << 23) >> bits), "shard int, size bigint, bits binary"))
-    shipped = spark.sparkContext.broadcast(_joined(sorted(segments.collect()), bits))  # filter_mb at most
+    levels = (packed.select("block", "train", "sizes", "tokens", "vocabulary").mapInArrow(_pairs(bits), "block bigint, shard int, keys binary, counts binary")
+              .groupBy("shard").applyInArrow(_levels, "block bigint, shard int, levels binary"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(BigramFilter(*shipped.value), total, distinct, weight)
+        scorer = Scorer(total, distinct, weight)
         for batch in batches:
-            for ids, sizes, tokens, vocabulary, answers in zip(*(batch.column(i) for i in range(5))):
+            for ids, sizes, tokens, vocabulary, answers, levels in zip(*(batch.column(i) for i in range(6))):
                 sizes = np.array(sizes.as_py(), np.int64)
                 counts = np.concatenate([np.frombuffer(a["counts"], np.int64) for a in answers.as_py()])
-                found = scorer.score(sizes, np.frombuffer(tokens.as_py(), np.uint32), np.frombuffer(vocabulary.as_py(), np.uint64), counts)
+                levels = np.frombuffer(b"".join(a["levels"] for a in levels.as_py()), np.uint8)
+                found = scorer.score(sizes, np.frombuffer(tokens.as_py(), np.uint32), np.frombuffer(vocabulary.as_py(), np.uint64), counts, levels)
                 yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), *map(pa.array, found)],
                                                  ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    answers = counted.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", "counts"))).alias("answers"))
-    scored = (packed.join(answers, "block").select("ids", "sizes", "tokens", "vocabulary", "answers")
+    by_block = lambda df, c: df.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("shard", c))).alias(f"all_{c}"))
+    scored = (packed.join(by_block(counted, "counts"), "block").join(by_block(levels, "levels"), "block")
+              .select("ids", "sizes", "tokens", "vocabulary", "all_counts", "all_levels")
               .mapInArrow(score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double"))
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

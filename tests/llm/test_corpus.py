@@ -56,6 +56,26 @@ def test_scores_of_known_and_new_texts(spark, monkeypatch, bits):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, train boolean")).count() == 0
 
 
+def test_every_bigram_counts(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, " ".join(f"w{x}" for x in rng.integers(0, 300, 400)), i % 4 > 0) for i in range(80)]
+    singles, pairs = Counter(), Counter()
+    tokens = lambda t: [*t.split(), "\n"]
+    for _, text, train in rows:
+        if train:
+            singles.update(tokens(text))
+            pairs.update(zip(["\n", *tokens(text)], tokens(text)))
+    n, v = sum(singles.values()), len(singles)
+
+    def chance(a, b):
+        times = 2 ** (pairs[a, b].bit_length() - 1) if pairs[a, b] else 0
+        return 0.2 * times / singles[a] + 0.8 * (singles[b] + 1) / (n + v + 1)
+
+    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    for i, text, _ in rows:
+        assert math.isclose(found[i], sum(math.log10(chance(a, b)) for a, b in zip(["\n", *tokens(text)], tokens(text))))
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(600, 12)) * rng.uniform(0.5, 2, (600, 1))
