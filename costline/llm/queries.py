@@ -1,7 +1,7 @@
-"""The operators applied to a folder of tables: ``documents``, ``pages`` and ``embeddings``.
+"""The operators applied to a folder of tables: ``documents``, ``pages``, ``benchmark`` and ``embeddings``.
 
 Each function takes ``(spark, tables_dir)``, reads whole tables and returns one
-row per document, page or neighbour.
+row per document, page, neighbour, phrase or component.
 """
 
 from __future__ import annotations
@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costline.llm import (language_id, line_dedup, mixing, nearest_vectors, ngram_model, quality_rules, simhash,
-                          token_counts, url_rules)
+from costline.llm import (decontamination, language_id, line_dedup, mixing, nearest_vectors, ngram_model, phrases,
+                          quality_rules, simhash, token_counts, url_rules, whitening)
 from costline.llm.bpe_codec import BpeCodec
 from costline.sources.tables import read_table
 
@@ -84,3 +84,22 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("coded.text", 256).alias("decoded_sha256"))
+
+
+def find_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two to four words in each language."""
+    return phrases.find_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def find_benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document stand in the benchmark too, and in which of its items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.select("row.doc_id", "n_words", decontamination.hit_words(F.col("spans")).alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.size("spans") > 0).alias("contaminated"))
+
+
+def whiten_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the eight strongest whitened components."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
