@@ -1,4 +1,4 @@
-"""Deals: leads, estimates and jobs linked to each other, grouped into components.
+"""Deals and clients: leads, estimates and jobs linked to each other, grouped into components.
 
 Connected components are found with the alternating large-star / small-star
 algorithm (Kiveris et al., "Connected Components in MapReduce and Beyond",
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costline.functions import normalize_key
+from costline.plans.job_costing import revenue
 from costline.sources.snapshots import work_root
 
 
@@ -71,12 +73,8 @@ def component_labels(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("node", F.coalesce(F.col("label"), F.col("node")).alias("label")))
 
 
-def deal_groups(leads: DataFrame, estimates: DataFrame, jobs: DataFrame) -> DataFrame:
-    """One row per lead, estimate and job: its deal (component) id and size.
-
-    Edges join an estimate to its lead and job and a lead to its job, only
-    when both ends exist.
-    """
+def _records_and_links(leads: DataFrame, estimates: DataFrame, jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every lead, estimate and job as a node, and the references between those that exist."""
     nodes = (leads.select(F.concat(F.lit("L:"), "lead_id").alias("node"),
                           F.lit("lead").alias("kind"))
              .unionByName(estimates.select(F.concat(F.lit("E:"), "estimate_id").alias("node"),
@@ -97,7 +95,58 @@ def deal_groups(leads: DataFrame, estimates: DataFrame, jobs: DataFrame) -> Data
     ids = nodes.select("node")
     edges = (raw.join(ids.withColumnRenamed("node", "a"), "a", "left_semi")
              .join(ids.withColumnRenamed("node", "b"), "b", "left_semi"))
-    labels = component_labels(ids, edges)
+    return nodes, edges
+
+
+def deal_groups(leads: DataFrame, estimates: DataFrame, jobs: DataFrame) -> DataFrame:
+    """One row per lead, estimate and job: its deal (component) id and size.
+
+    Edges join an estimate to its lead and job and a lead to its job, only
+    when both ends exist.
+    """
+    nodes, edges = _records_and_links(leads, estimates, jobs)
+    labels = component_labels(nodes.select("node"), edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (nodes.join(labels, "node").join(sizes, "label")
             .select("node", "kind", F.col("label").alias("group_id"), "group_size"))
+
+
+def client_members(leads: DataFrame, estimates: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Which client each lead, estimate and job belongs to: ``node``, ``kind``, ``client_id``.
+
+    Records belong together if one refers to the other, and leads also if they share
+    an email address, or a phone number and a name. White space and case don't
+    matter, and of phone numbers only the digits count. Leads that share something
+    are each linked to the first of them, not to each other.
+    """
+    nodes, edges = _records_and_links(leads, estimates, jobs)
+    filled = lambda c: F.when(c != "", c)
+    email, name = filled(normalize_key("email")), filled(normalize_key("name"))
+    phone = filled(F.regexp_replace("phone", "[^0-9]", ""))
+    shared = (F.array(F.struct(email.alias("x"), F.lit(None).cast("string").alias("y")), F.struct(phone.alias("x"), name.alias("y"))))
+    keyed = (leads.select(F.concat(F.lit("L:"), "lead_id").alias("a"), F.posexplode(shared).alias("kind", "key"))
+             .where("key.x IS NOT NULL AND (kind = 0 OR key.y IS NOT NULL)"))
+    first = keyed.groupBy("kind", "key").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
+    edges = edges.unionByName(keyed.join(first, [keyed["kind"] == first["kind"], keyed["key"].eqNullSafe(first["key"])]).select("a", "b"))
+    labels = component_labels(nodes.select("node"), edges)
+    return nodes.join(labels, "node").select("node", "kind", F.col("label").alias("client_id"))
+
+
+def client_accounts(members: DataFrame, leads: DataFrame, estimates: DataFrame, jobs: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per client: its name, records of each kind, revenue and money collected.
+
+    ``members`` comes from ``client_members``. The name is that of the record the client is called after.
+    """
+    paid = payments.groupBy("job_id").agg(F.sum("amount").alias("collected"))
+    nothing = F.lit(None).cast("decimal(22,2)")
+    record = lambda rows, prefix, key, name, earned, got: rows.select(
+        F.concat(F.lit(prefix), key).alias("node"), F.col(name).alias("name"), earned.alias("revenue"), got.alias("collected"))
+    records = (record(leads, "L:", "lead_id", "name", nothing, nothing)
+               .unionByName(record(estimates, "E:", "estimate_id", "client_name", nothing, nothing))
+               .unionByName(record(jobs.join(paid, "job_id", "left"), "J:", "job_id", "client_name", revenue(), F.col("collected"))))
+    of_kind = lambda kind: F.count(F.when(F.col("kind") == kind, 1))
+    total = lambda c, dtype: F.coalesce(F.sum(c), F.lit(0)).cast(dtype).alias(c)
+    return members.join(records, "node").groupBy("client_id").agg(
+        F.max(F.when(F.col("node") == F.col("client_id"), F.col("name"))).alias("client_name"),
+        of_kind("lead").alias("leads"), of_kind("estimate").alias("estimates"), of_kind("job").alias("jobs"),
+        total("revenue", "decimal(24,2)"), total("collected", "decimal(22,2)"))

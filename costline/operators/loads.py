@@ -27,7 +27,7 @@ from costline.functions import spread_nulls
 from costline.operators.maintain import apply_defaults
 from costline.operators.quality import orphan_values, row_rules
 from costline.plans.activity import relabelled_stage
-from costline.sources.schema import SPECS, TableSpec
+from costline.sources.schema import SPECS, UUID, TableSpec
 from costline.sources.snapshots import snapshot_path, write_snapshot
 
 
@@ -49,7 +49,7 @@ def _mark(df: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataF
     return df.join(keys.withColumn(flag, F.lit(True)), list(on), "left")
 
 
-def _row_fingerprints(columns: Sequence[str]):
+def row_fingerprints(columns: Sequence[str]):
     """Two independent 64- and 32-bit hashes of a whole row.
 
     A bit mask of which columns are NULL is hashed along, because the hash
@@ -69,7 +69,7 @@ def _conflicting_keys(rows: DataFrame, key: Sequence[str], columns: Sequence[str
     rows are all copies has equal ones. This is one partial aggregate, so only a
     few hashes per key cross the shuffle, never the rows themselves.
     """
-    h64, h32 = _row_fingerprints(columns)
+    h64, h32 = row_fingerprints(columns)
     return (rows.dropna(subset=list(key))
             .groupBy(*key)
             .agg(F.min(h64).alias("_a"), F.max(h64).alias("_b"),
@@ -127,16 +127,31 @@ class RejectedRows(ValueError):
     """A strict load found rows breaking a rule; nothing was written."""
 
 
+def complete(extract: DataFrame, spec: TableSpec, now=None) -> DataFrame:
+    """The extract with all declared columns; those it lacks have their defaults.
+
+    A NULL in a column that it carries stays NULL. Where ids are generated, the
+    rows are written once, so every later use sees the same ids.
+    """
+    full = apply_defaults(extract, spec, now)
+    if any(c.default == UUID for c in spec.columns if c.name not in extract.columns):
+        full = write_snapshot(full, snapshot_path(extract.sparkSession, f"{spec.name}_completed"))
+    return full
+
+
 def load_table(df: DataFrame, name: str, references: Sequence[Reference] = (),
                root: str | None = None, run: str | None = None,
-               unique_over_valid: bool = False, strict: bool = False) -> LoadResult:
+               unique_over_valid: bool = False, strict: bool = False, now=None) -> LoadResult:
     """Validate a raw extract and write the table and its quarantine as snapshots.
 
+    The extract may carry any of the columns; the others get their defaults first,
+    with ``now`` as the time of the load.
+
     With ``strict``, any broken rule stops the load before anything is written,
     as a database statement would be refused as a whole.
     """
     spec = SPECS[name]
-    annotated = annotate(df, spec, references, unique_over_valid)
+    annotated = annotate(complete(df, spec, now), spec, references, unique_over_valid)
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = split(annotated, spec)
@@ -196,7 +211,7 @@ def load_all(raw: dict[str, DataFrame], root: str | None = None,
             for name, fut in futures.items():
                 out[name] = fut.result()
 
-    wave([("jobs", relabel_stages(raw["jobs"]), (), {}),
+    wave([("jobs", relabel_stages(complete(raw["jobs"], SPECS["jobs"])), (), {}),
           ("crew", raw["crew"], (), {}),
           ("overhead_expenses", raw["overhead_expenses"], (), {}),
           ("ad_spend", raw["ad_spend"], (), {"unique_over_valid": True})])

@@ -146,6 +146,19 @@ def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out.groupBy("table", "key", "column").agg(F.min("value").alias("value"))
 
 
+def column_fill(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: the table's rows (``accepted``), those with a value, and how many different values."""
+    found = []
+    for name, df in tables.items():
+        counts = df.agg(F.count("*").alias("accepted"), F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.count(c).alias("filled"), F.count_distinct(c).alias("distinct_values"))
+            for c in df.columns]).alias("c"))
+        found.append(counts.select(F.lit(name).alias("table"), "accepted", F.explode("c").alias("c"))
+                     .select("table", "c.column_name", "accepted", "c.filled", "c.distinct_values"))
+    return _union_all(found)
+
+
+
 # Reference SQL (DuckDB), generated from the same specs, over tables registered
 # as views under their names.
 

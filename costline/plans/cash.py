@@ -7,7 +7,7 @@ many rows one job or one day holds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.functions import month_start, ratio, utc_date
@@ -88,3 +88,34 @@ def job_cash_exposure(jobs: DataFrame, time_entries: DataFrame, job_costs: DataF
             .select("job_id", F.col("lowest.position").alias("lowest_position"),
                     F.col("lowest.on").alias("lowest_on"),
                     F.col("last.position").alias("last_position")))
+
+
+def job_cost_funding(payments: DataFrame, job_costs: DataFrame) -> DataFrame:
+    """Which money in paid for which money out of a job, first in, first out.
+
+    Payments and credits come in; costs and refunds go out. Each side is put in
+    order and summed up, which gives every item a stretch of its job's money. The
+    ends of all stretches cut the job's money into parts, and a part belongs to the
+    items of both sides whose stretches end there or next. ``received`` is NULL for
+    what nothing covers yet; money in that is left over has no row.
+    """
+    def moves(rows: DataFrame, prefix: str, key: str, on: Column, sign: int) -> DataFrame:
+        return rows.where("amount != 0").select(
+            "job_id", F.concat(F.lit(prefix), key).alias("name"), on.alias("on"),
+            (F.col("amount") * sign > 0).alias("is_in"), F.abs("amount").cast("decimal(22,2)").alias("size"))
+
+    both = (moves(payments, "P:", "payment_id", F.col("paid_on"), 1)
+            .unionByName(moves(job_costs, "C:", "cost_id", _cost_date(), -1)))
+    in_order = (Window.partitionBy("job_id", "is_in").orderBy("on", "name")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    item = F.struct("name", "on")
+    ends = both.select("job_id", F.sum("size").over(in_order).alias("upto"),
+                       F.when(F.col("is_in"), item).alias("money_in"), F.when(~F.col("is_in"), item).alias("money_out"))
+    downwards = Window.partitionBy("job_id").orderBy(F.desc("upto"))
+    next_end = lambda side: F.last(side, ignorenulls=True).over(downwards.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    part = F.col("upto") - F.coalesce(F.lead("upto").over(downwards), F.lit(0))
+    return (ends.select("job_id", next_end("money_out").alias("spent"), next_end("money_in").alias("received"),
+                        part.cast("decimal(12,2)").alias("amount"))
+            .where("spent IS NOT NULL AND amount > 0")
+            .select("job_id", F.col("spent.name").alias("spent"), F.col("received.name").alias("received"), "amount",
+                    F.date_diff("received.on", "spent.on").alias("days_fronted")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,10 +33,10 @@ def _r(name, reads, compute):
     return Report(name, tuple(reads), compute)
 
 
-# The reports of the nightly refresh, in the order they are written.
+# The reports of the nightly refresh. A report may read earlier reports as well as tables.
 REPORTS: tuple[Report, ...] = (
     _r("job_financials", ("jobs", "time_entries", "job_costs"), job_costing.job_financials),
-    _r("job_margins", ("jobs", "time_entries", "job_costs"), job_costing.job_margins),
+    _r("job_margins", ("job_financials",), job_costing.add_margins),
     _r("time_entry_costs", ("time_entries", "crew"), labor.time_entry_costs),
     _r("job_payments", ("jobs", "payments"), receivables.job_payments),
     _r("estimate_funnel", ("estimates",), sales.estimate_funnel),
@@ -52,25 +52,13 @@ REPORTS: tuple[Report, ...] = (
 )
 
 # Further reports exposed as SQL views next to the nightly ones.
-_JTC = ("jobs", "time_entries", "job_costs")
-
-
-def _margins(j, t, c):
-    return job_costing.job_margins(j, t, c)
-
-
 EXTRA_VIEWS: tuple[Report, ...] = (
-    _r("losing_jobs", _JTC, lambda j, t, c: job_costing.losing_jobs(_margins(j, t, c))),
-    _r("unpriced_jobs", _JTC,
-       lambda j, t, c: job_costing.unpriced_jobs(job_costing.job_financials(j, t, c))),
-    _r("margin_by_job_type", _JTC,
-       lambda j, t, c: job_costing.margin_by_job_type(_margins(j, t, c))),
-    _r("margin_by_sold_month", _JTC,
-       lambda j, t, c: job_costing.margin_by_sold_month(_margins(j, t, c))),
-    _r("margin_by_manager", _JTC,
-       lambda j, t, c: job_costing.margin_by_manager(j, _margins(j, t, c))),
-    _r("estimate_vs_actual", ("estimates",) + _JTC,
-       lambda e, j, t, c: job_costing.estimate_vs_actual(e, _margins(j, t, c))),
+    _r("losing_jobs", ("job_margins",), job_costing.losing_jobs),
+    _r("unpriced_jobs", ("job_financials",), job_costing.unpriced_jobs),
+    _r("margin_by_job_type", ("job_margins",), job_costing.margin_by_job_type),
+    _r("margin_by_sold_month", ("job_margins",), job_costing.margin_by_sold_month),
+    _r("margin_by_manager", ("jobs", "job_margins"), job_costing.margin_by_manager),
+    _r("estimate_vs_actual", ("estimates", "job_margins"), job_costing.estimate_vs_actual),
     _r("labor_cost_by_person_month", ("time_entries", "crew"), labor.labor_cost_by_person_month),
     _r("labor_rate_variance", ("time_entries", "crew", "jobs"), labor.labor_rate_variance),
     _r("unpaid_hours_by_person", ("time_entries", "crew"), labor.unpaid_hours_by_person),
@@ -87,7 +75,7 @@ EXTRA_VIEWS: tuple[Report, ...] = (
                                      "overhead_expenses"), cash.company_cash_flow_monthly),
     _r("job_cash_exposure", ("jobs", "time_entries", "job_costs", "payments", "settings"),
        cash.job_cash_exposure),
-    _r("jobs_against_margin_target", _JTC + ("settings",),
+    _r("jobs_against_margin_target", ("jobs", "time_entries", "job_costs", "settings"),
        lambda j, t, c, s: job_costing.jobs_against_margin_target(
            job_costing.job_margins(j, t, c, s), s)),
     _r("cold_call_performance", ("cold_calls",), sales.cold_call_performance),
@@ -115,20 +103,37 @@ def compute(report: Report, tables: Mapping[str, DataFrame], as_of=None) -> Data
     return report.compute(*args)
 
 
+def _each(reports: Sequence[Report], tables: Mapping[str, DataFrame], do: Callable[[Report, Mapping], DataFrame],
+          parallelism: int) -> dict[str, DataFrame]:
+    """What ``do`` makes of every report whose inputs exist.
+
+    Reports that others read come first, and the others are given what was made of them.
+    """
+    tables, done = dict(tables), {}
+    read = {name for report in reports for name in report.reads}
+    for report in reports:
+        if report.name in read and all(n in tables for n in report.reads):
+            tables[report.name] = done[report.name] = do(report, tables)
+    rest = [r for r in reports if r.name not in read and all(n in tables for n in r.reads)]
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        done.update(zip([r.name for r in rest], pool.map(lambda r: do(r, tables), rest)))
+    return {r.name: done[r.name] for r in reports if r.name in done}
+
+
 def register_reports(spark: SparkSession, tables: Mapping[str, DataFrame],
-                     as_of=None) -> DataFrame:
+                     as_of=None, parallelism: int = 8) -> DataFrame:
     """Register every report as a temporary view named after it.
 
     Nothing is computed until a view is queried. Returns each view's name and
     columns; reports that lack a table are left out.
     """
-    found = []
-    for report in REPORTS + EXTRA_VIEWS:
-        if all(n in tables for n in report.reads):
-            view = compute(report, tables, as_of)
-            view.createOrReplaceTempView(report.name)
-            found.append((report.name, view.columns))
-    return spark.createDataFrame(found, "report string, columns array<string>")
+    def register(report: Report, inputs: Mapping[str, DataFrame]) -> DataFrame:
+        view = compute(report, inputs, as_of)
+        view.createOrReplaceTempView(report.name)
+        return view
+
+    views = _each(REPORTS + EXTRA_VIEWS, tables, register, parallelism)
+    return spark.createDataFrame([(name, view.columns) for name, view in views.items()], "report string, columns array<string>")
 
 
 def _run_id() -> str:
@@ -157,14 +162,12 @@ def refresh_reports(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     valid = {name: res.accepted for name, res in loaded.items()}
     valid["users"] = raw["users"]
 
-    def write(report: Report) -> DataFrame:
+    def write(report: Report, inputs: Mapping[str, DataFrame]) -> DataFrame:
         path = f"{root.rstrip('/')}/reports/{run}/{report.name}"
-        written = write_snapshot(compute(report, valid, as_of), path)
-        return (written.agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(report.name).alias("report"), "rows"))
+        return write_snapshot(compute(report, inputs, as_of), path)
 
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        counts = list(pool.map(write, REPORTS))
+    counts = [written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+              for name, written in _each(REPORTS, valid, write, parallelism).items()]
     manifest = counts[0]
     for c in counts[1:]:
         manifest = manifest.unionByName(c)

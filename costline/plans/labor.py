@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costline.functions import month_start, week_ending
@@ -144,6 +144,46 @@ def approx_hours_quantiles(time_entries: DataFrame, accuracy: int = 10000) -> Da
                     F.col("q")[1].cast("decimal(6,2)").alias("p95")))
 
 
+def _seconds(clock: str) -> Column:
+    """Seconds since midnight of an ``HH:mm:ss`` text, NULL for any other text."""
+    parts = F.split(clock, ":")
+    at = lambda i, unit: F.get(parts, F.lit(i)).try_cast("int") * unit
+    return F.when(F.col(clock).rlike("^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\\z"), at(0, 3600) + at(1, 60) + at(2, 1))
+
+
+def worker_clock_overlaps(time_entries: DataFrame) -> DataFrame:
+    """Entries that overlap others of the same worker and day in clock time.
+
+    ``overlaps`` counts the other entries; ``shared_seconds`` are the seconds that
+    they cover. Entries without a valid start and a later end are left out, and
+    copies of an entry count once.
+
+    A day's starts and ends are swept once in order of time, so entries are never
+    paired: an entry overlaps those that start before it ends, but for those that
+    end before it starts.
+    """
+    columns = ["entry_id", "person", "work_date", "job_id", "clock_in", "clock_out"]
+    day = ["person", "work_date"]
+    valid = (time_entries.select(*columns, _seconds("clock_in").alias("start"), _seconds("clock_out").alias("end"))
+             .where("end > start").repartition(*day).dropDuplicates([*day, "entry_id"]))
+    moments = valid.select(*columns, F.posexplode(F.array("start", "end")).alias("ends", "at"))
+    by_time = Window.partitionBy(*day).orderBy("at")
+    until_now = by_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before_now = by_time.rangeBetween(Window.unboundedPreceding, -1)
+    none = F.lit(0).cast("long")
+    ended, started = F.sum("ends").over(until_now), F.coalesce(F.sum(1 - F.col("ends")).over(before_now), none)
+    swept = moments.select("*", ended.alias("ended"), started.alias("started"),
+                           F.sum(1 - 2 * F.col("ends")).over(until_now).alias("running"),
+                           F.lead("at").over(by_time).alias("next"))
+    shared = F.when(F.col("running") > 1, F.col("next") - F.col("at")).otherwise(0)
+    swept = swept.withColumn("shared", shared).withColumn("shared", F.coalesce(F.sum("shared").over(before_now), none))
+    at_end = lambda x, y: F.sum(F.when(F.col("ends") == 1, F.col(x)).otherwise(-F.col(y)))
+    found = swept.groupBy(*day, "entry_id").agg(
+        *[F.first(c).alias(c) for c in ("job_id", "clock_in", "clock_out")],
+        (at_end("started", "ended") - 1).alias("overlaps"), at_end("shared", "shared").alias("shared_seconds"))
+    return found.where("overlaps > 0").select(*columns, "overlaps", "shared_seconds")
+
+
 # Reference SQL (DuckDB) over tables registered as views under their names.
 
 _RATED_SQL = """

@@ -8,14 +8,16 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costline.operators import graph, loads, maintain, names, quality, scoring
+from costline.operators import (graph, loads, maintain, missing_jobs, names, payroll, quality, reimports,
+                                scoring)
 from costline.operators import profiles as profile_ops
 from costline.plans import activity, cash, catalog, job_costing, labor, overhead, receivables, sales
-from costline.sources import read_table, snapshot_path, work_root, write_snapshot
+from costline.sources import read_extract, read_table, snapshot_path, work_root, write_snapshot
 from costline.sources.schema import RETIRED_STAGES, SPECS
 from costline.sources.snapshots import run_id
 
@@ -123,6 +125,11 @@ def approx_hours_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return labor.approx_hours_quantiles(*_t(spark, tables_dir, "time_entries"))
 
 
+def worker_clock_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time entries that overlap others of the same worker in clock time."""
+    return labor.worker_clock_overlaps(*_t(spark, tables_dir, "time_entries"))
+
+
 # Receivables
 
 def job_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,6 +179,11 @@ def job_cash_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Overhead
 
+def job_cost_funding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which payment paid for which job cost, first in, first out, and the days between them."""
+    return cash.job_cost_funding(*_t(spark, tables_dir, "payments", "job_costs"))
+
+
 def overhead_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items, yearly, monthly and daily cost per category of active expenses."""
     return overhead.overhead_summary(*_t(spark, tables_dir, "overhead_expenses"))
@@ -338,7 +350,8 @@ def _accepted_keys(spark, tables_dir, name, references=()):
     They are written before use: a parent that several tables refer to is
     validated once, and its rows don't enter the plans of their loads.
     """
-    rows, spec = read_table(spark, tables_dir, name), SPECS[name]
+    spec = SPECS[name]
+    rows = loads.complete(read_extract(spark, tables_dir, name), spec)
     if name == "jobs":
         rows = loads.relabel_stages(rows)
     keys = loads.validate(rows, spec, references).accepted.select(PARENT_KEYS[name])
@@ -366,12 +379,12 @@ def _profile_references(spark, tables_dir, crew):
 
 def load_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw jobs extract; write it and its quarantine as snapshots."""
-    return loads.load_jobs(read_table(spark, tables_dir, "jobs")).accepted
+    return loads.load_jobs(read_extract(spark, tables_dir, "jobs")).accepted
 
 
 def _load_against_jobs(spark, tables_dir, name):
     jobs = _accepted_keys(spark, tables_dir, "jobs")
-    return loads.load_table(read_table(spark, tables_dir, name), name,
+    return loads.load_table(read_extract(spark, tables_dir, name), name,
                             [_to("job_id", "jobs", jobs)]).accepted
 
 
@@ -398,7 +411,7 @@ def load_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw estimates extract; write it and its quarantine as snapshots."""
     jobs, crew = (_accepted_keys(spark, tables_dir, name) for name in ("jobs", "crew"))
-    return loads.load_table(read_table(spark, tables_dir, "estimates"), "estimates",
+    return loads.load_table(read_extract(spark, tables_dir, "estimates"), "estimates",
                             _estimate_references(spark, tables_dir, jobs, crew)).accepted
 
 
@@ -409,37 +422,37 @@ def load_job_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
                                _estimate_references(spark, tables_dir, jobs, crew))
     profiles = _accepted_keys(spark, tables_dir, "profiles",
                               _profile_references(spark, tables_dir, crew))
-    return loads.load_table(read_table(spark, tables_dir, "job_updates"), "job_updates", [
+    return loads.load_table(read_extract(spark, tables_dir, "job_updates"), "job_updates", [
         _to("job_id", "jobs", jobs), _to("estimate_id", "estimates", estimates),
         _to("author_id", "profiles", profiles)]).accepted
 
 
 def load_crew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw crew extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "crew"), "crew").accepted
+    return loads.load_table(read_extract(spark, tables_dir, "crew"), "crew").accepted
 
 
 def load_overhead_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw overhead_expenses extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "overhead_expenses"),
+    return loads.load_table(read_extract(spark, tables_dir, "overhead_expenses"),
                             "overhead_expenses").accepted
 
 
 def load_ad_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw ad_spend extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "ad_spend"), "ad_spend",
+    return loads.load_table(read_extract(spark, tables_dir, "ad_spend"), "ad_spend",
                             unique_over_valid=True).accepted
 
 
 def load_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw profiles extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "profiles"), "profiles",
+    return loads.load_table(read_extract(spark, tables_dir, "profiles"), "profiles",
                             _profile_references(spark, tables_dir, _accepted_keys(spark, tables_dir, "crew"))).accepted
 
 
 def load_cold_calls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the raw cold_calls extract; write it and its quarantine as snapshots."""
-    return loads.load_table(read_table(spark, tables_dir, "cold_calls"), "cold_calls", [
+    return loads.load_table(read_extract(spark, tables_dir, "cold_calls"), "cold_calls", [
         _to("caller", "crew", _accepted_keys(spark, tables_dir, "crew"))]).accepted
 
 
@@ -448,8 +461,50 @@ def load_google_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load_against_jobs(spark, tables_dir, "google_reviews")
 
 
+def load_short_extracts(spark: SparkSession, extracts: dict[str, DataFrame], jobs: DataFrame, now=None) -> DataFrame:
+    """Load extracts that carry only some columns; returns how well each column of the validated tables is filled.
+
+    Tables with a ``job_id`` are checked against the raw ``jobs``.
+    """
+    keys = loads.validate(loads.relabel_stages(loads.complete(jobs, SPECS["jobs"], now)), SPECS["jobs"]).accepted.select("job_id")
+    keys = write_snapshot(keys, snapshot_path(spark, "jobs_keys"))
+    accepted = {name: loads.load_table(rows, name, [_to("job_id", "jobs", keys)] if "job_id" in rows.columns else [], now=now).accepted
+                for name, rows in extracts.items()}
+    return quality.column_fill(accepted)
+
+
 # Stored-table maintenance
 
+def run_payroll(spark: SparkSession, tables_dir: str, pay_through: dt.date) -> DataFrame:
+    """One pay line per crew member for the unpaid hours up to a date.
+
+    Writes the time entries with the paid ones marked, and the due ones held back.
+    """
+    entries, crew = load_time_entries(spark, tables_dir), load_crew(spark, tables_dir)
+    result, run = payroll.pay_run(entries, crew, read_table(spark, tables_dir, "settings"), pay_through), run_id()
+    write_snapshot(result.entries, snapshot_path(spark, "time_entries", run=run))
+    write_snapshot(result.held_back, snapshot_path(spark, "time_entries_held_back", run=run))
+    return write_snapshot(result.lines, snapshot_path(spark, "pay_lines", run=run))
+
+
+def create_missing_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job that each accepted estimate without one got; writes the new jobs and estimates."""
+    estimates, leads, jobs, *others = _t(spark, tables_dir, "estimates", "leads", "jobs", "time_entries", "job_costs",
+                                         "payments", "job_updates", "google_reviews")
+    result, run = missing_jobs.create_missing_jobs(estimates, leads, jobs, others), run_id()
+    write_snapshot(result.jobs, snapshot_path(spark, "jobs", run=run))
+    write_snapshot(result.estimates, snapshot_path(spark, "estimates", run=run))
+    return result.decisions
+
+
+def remove_reimported_costs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Margins of the jobs with cost lines imported again, before and after; writes the lines that remain."""
+    result = reimports.remove_reimported_costs(*_t(spark, tables_dir, "jobs", "time_entries", "job_costs"))
+    write_snapshot(result.costs, snapshot_path(spark, "job_costs"))
+    return result.report
+
+
+
 def activate_crew_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The crew with staged hourly rates in effect; unused rates are written beside it."""
     result = maintain.activate_crew_rates(*_t(spark, tables_dir, "crew", "crew_rate_import"))
@@ -501,6 +556,13 @@ def deal_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.deal_groups(*_t(spark, tables_dir, "leads", "estimates", "jobs"))
 
 
+def client_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per client, however often entered: its records, revenue and money collected."""
+    leads, estimates, jobs, payments = _t(spark, tables_dir, "leads", "estimates", "jobs", "payments")
+    members = write_snapshot(graph.client_members(leads, estimates, jobs), snapshot_path(spark, "client_members"))
+    return graph.client_accounts(members, leads, estimates, jobs, payments)
+
+
 def lead_win_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win probability of every open lead, after a check on the labelled leads since 2025."""
     leads = read_table(spark, tables_dir, "leads")
@@ -521,5 +583,5 @@ def register_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate every raw table, then write every report; returns (report, rows)."""
-    raw = _all(spark, tables_dir, _REPORT_TABLES + ("users",))
+    raw = {name: read_extract(spark, tables_dir, name) for name in _REPORT_TABLES + ("users",)}
     return catalog.refresh_reports(spark, raw, f"{work_root(spark)}/costline-refresh")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costline.sources.schema import SPECS, TableSpec
 
@@ -26,6 +27,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_extract(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read a raw extract with the declared columns that it carries, and no others."""
+    path, spec = table_path(tables_dir, name), SPECS[name]
+    carried = set(spark.read.parquet(path).columns)
+    return spark.read.schema(StructType([c for c in spec.schema if c.name in carried])).parquet(path)
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, tables_dir, n) for n in names}
 

@@ -86,3 +86,56 @@ def test_load_crew_and_ad_spend(spark, scale):
             if not any(tuple(r) in dup for r in spend[spend.spend_id == sid][
                 ["month", "platform", "campaign"]].itertuples(index=False))}
     assert {r.spend_id for r in runs.load_ad_spend(spark, d).collect()} == want
+
+
+def _names(d):
+    crew = _read(d, "crew").drop_duplicates()
+    shared = set(crew.name[crew.name.duplicated(keep=False)])
+    kept = _accept(crew, "crew", lambda r: r["name"] in shared)
+    return set(crew.name[crew.person_id.isin(kept)])
+
+
+def _unknown(r, **parents):
+    return any(r[c] is not None and r[c] not in keys for c, keys in parents.items())
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_sales_and_notes(spark, scale):
+    d = data_dir(scale)
+    jobs, names = _jobs(d), _names(d)
+    leads = _accept(_read(d, "leads"), "leads", lambda r: _unknown(r, job_id=jobs))
+    estimates = _accept(_read(d, "estimates"), "estimates", lambda r: _unknown(r, lead_id=leads, job_id=jobs, estimator=names))
+    users = set(_read(d, "users").id)
+    profiles = _accept(_read(d, "profiles"), "profiles", lambda r: r["user_id"] not in users or _unknown(r, crew_name=names))
+    notes = _accept(_read(d, "job_updates"), "job_updates", lambda r: (r["job_id"] is None and r["estimate_id"] is None)
+                    or _unknown(r, job_id=jobs, estimate_id=estimates, author_id=profiles))
+    assert {r.lead_id for r in runs.load_leads(spark, d).collect()} == leads
+    assert {r.estimate_id for r in runs.load_estimates(spark, d).collect()} == estimates
+    assert {r.user_id for r in runs.load_profiles(spark, d).collect()} == profiles
+    assert {r.update_id for r in runs.load_job_updates(spark, d).collect()} == notes
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_overhead_calls_and_reviews(spark, scale):
+    d = data_dir(scale)
+    jobs, names = _jobs(d), _names(d)
+    assert {r.expense_id for r in runs.load_overhead_expenses(spark, d).collect()} == _accept(
+        _read(d, "overhead_expenses"), "overhead_expenses", lambda r: False)
+    assert {r.call_log_id for r in runs.load_cold_calls(spark, d).collect()} == _accept(
+        _read(d, "cold_calls"), "cold_calls", lambda r: _unknown(r, caller=names))
+    assert {r.review_id for r in runs.load_google_reviews(spark, d).collect()} == _accept(
+        _read(d, "google_reviews"), "google_reviews",
+        lambda r: _unknown(r, job_id=jobs) or (r["star_rating"] is not None and not 1 <= r["star_rating"] <= 5))
+
+
+def test_loads_read_the_columns_an_extract_carries(spark, tmp_path):
+    d = data_dir("odd")
+    for name, columns in (("jobs", ["job_id", "client_name"]), ("job_costs", ["amount", "job_id", "category"])):
+        spark.read.parquet(f"{d}/{name}.parquet").select(*columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs = runs.load_jobs(spark, str(tmp_path))
+    assert jobs.select("stage", "discounts").distinct().collect() == [("Designs Sold", 0)] and jobs.columns == SPECS["jobs"].names
+    costs = runs.load_job_costs(spark, str(tmp_path))
+    known = {r.job_id for r in jobs.collect()}
+    raw = _read(d, "job_costs")
+    valid = raw.job_id.isin(known) & raw.category.isin(SPECS["job_costs"].enums["category"]) & raw.amount.notna()
+    assert costs.count() == costs.select("cost_id").distinct().count() == valid.sum()

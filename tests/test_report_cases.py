@@ -5,7 +5,7 @@ import datetime as dt
 from frames import D, frame
 from pyspark.sql import functions as F
 from costline.operators import quality
-from costline.plans import job_costing, labor, overhead, receivables, sales
+from costline.plans import activity, job_costing, labor, overhead, receivables, sales
 
 
 def _by(rows, key):
@@ -295,3 +295,20 @@ def test_receivables_aging_buckets(spark):
     lag = receivables.collection_lag_monthly(jobs, pays).collect()
     assert [(r.month, r.jobs, r.avg_days, r.longest_days) for r in lag] == [
         (dt.date(2023, 9, 1), 1, D("17.0"), 17)]
+
+
+def test_feed_of_notes(spark):
+    at = lambda h: dt.datetime(2025, 1, 1, h)
+    notes = frame(spark, "job_updates", [
+        dict(update_id="1", job_id="J1", author="ann", author_id="u1", body="a", posted_at=at(1)),
+        dict(update_id="2", job_id="J1", author=" éva", author_id="gone", body="b", posted_at=at(4)),
+        dict(update_id="3", estimate_id="E1", author="ößo", body="c", posted_at=at(2)),
+        dict(update_id="4", job_id="J9", author="", author_id="u2", body="d", posted_at=at(3))])
+    profiles = frame(spark, "profiles", [dict(user_id="u1", full_name="Ann Lee", initials="AL", avatar_color="#1", avatar_url="x", job_title="Boss"),
+                                         dict(user_id="u2", full_name="", initials="", avatar_color="#2")])
+    jobs = frame(spark, "jobs", [dict(job_id="J1", client_name="Cy")])
+    columns = ("update_id", "author_name", "author_initials", "author_color", "avatar_url", "job_title", "client_name")
+    found = activity.job_updates_feed(notes, profiles, jobs).select(*columns).collect()
+    assert [tuple(r) for r in found] == [
+        ("2", " éva", " É", "#5A7391", None, None, "Cy"), ("4", "", "", "#2", None, None, None),
+        ("3", "ößo", "ÖSS", "#5A7391", None, None, None), ("1", "Ann Lee", "AL", "#1", "x", "Boss", "Cy")]
