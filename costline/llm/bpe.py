@@ -94,10 +94,35 @@ class Vocabulary:
         return b"".join([known.get(i, b"") for i in ids]).decode(errors="replace")
 
 
+class Prefixes:
+    """Token counts of the prefixes of one piece, which may grow."""
+
+    def __init__(self, coder: BytePairCoder) -> None:
+        self.coder, self.data, self.counts, self.last = coder, b"", [0], [NONE]
+
+    def add(self, text: str) -> list[int]:
+        """The counts at each of the characters added."""
+        coder, counts, last, first = self.coder, self.counts, self.last, len(self.data) + 1
+        self.data = data = self.data + text.encode()
+        for end in range(first, len(data) + 1):
+            for size in coder.sizes.get(data[max(0, end - 2):end], (1,)):  # longest first
+                start = end - size
+                token = coder.ranks.get(data[start:end]) if start >= 0 else None
+                if token is not None and coder._fit(last[start], token):
+                    counts.append(counts[start] + 1)
+                    last.append(token)
+                    break
+        return [counts[i] for i in range(first, len(data)) if data[i] & 0xC0 != 0x80] + counts[-1:] if text else []
+
+
 class BytePairCoder(Vocabulary):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         self.longest = max(map(len, self.ranks))
+        sizes: dict[bytes, set[int]] = {}
+        for token in self.ranks:
+            sizes.setdefault(token[-2:], {1}).add(len(token))
+        self.sizes = {end: tuple(sorted(found, reverse=True)) for end, found in sizes.items()}  # of tokens, by their last two bytes
         self._library = Tokenizer.from_str(definition).pre_tokenizer
         # Merges alone: every text handed to it is a single piece.
         self._merges = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
@@ -220,16 +245,7 @@ class BytePairCoder(Vocabulary):
 
     def prefixes(self, piece: str) -> list[int]:
         """Token counts of a piece's prefixes of 1, 2, ... characters."""
-        data = piece.encode()
-        counts, last = [0], [NONE]
-        for end in range(1, len(data) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[start:end])
-                if token is not None and self._fit(last[start], token):
-                    counts.append(counts[start] + 1)
-                    last.append(token)
-                    break
-        return [counts[i] for i in range(1, len(data)) if data[i] & 0xC0 != 0x80] + counts[-1:]
+        return Prefixes(self).add(piece)
 
     def _fit(self, last: int, token: int) -> bool:
         """Are these two tokens (the first may be NONE) the encoding of their bytes?"""
@@ -260,24 +276,24 @@ class BytePairCoder(Vocabulary):
         word, contractions, special strings.
         """
         base = 0  # tokens before the piece
-        run, run_base = "", 0  # white space that ends before the piece, and the tokens before it
+        run, run_base = None, 0  # white space that ends before the piece, and the tokens before it
         before = ("", 0)  # the piece before, and the tokens before that
         for piece in self.pieces(text):
             if piece in self.special:
                 yield [before[1] + self.count(before[0] + piece[:k]) for k in range(1, len(piece))] + [base + 1]
-                run, before = "", ("", base + 1)
+                run, before = None, ("", base + 1)
                 base += 1
                 continue
-            counts = [base + c for c in self.prefixes(piece)]
+            own = Prefixes(self)
+            counts = [base + c for c in own.add(piece)]
             before, base, start = (piece, base), counts[-1], base
             space = self._space.match(piece).end()
-            if not run:
-                run_base = start
-            for k in range(space):
-                run += piece[k]
-                counts[k] = run_base + self.count(run)
+            if run is not None:  # the text could end here, and all of its white space would be one piece
+                counts[:space] = [run_base + c for c in run.add(piece[:space])]
+            elif space == len(piece):
+                run, run_base = own, start
             if space < len(piece):
-                run = ""
+                run = None
             if piece in ("'re", "'ve", "'ll"):
                 counts[1] = start + 2
             yield counts

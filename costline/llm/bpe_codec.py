@@ -43,12 +43,21 @@ class BpeCodec:
                 parts.append(pa.StructArray.from_arrays([ids, text], ["ids", "text"]))
             return pa.concat_arrays(parts)
 
-        self._encode, self._decode, self._round_trip = encode, decode, round_trip
+        @F.arrow_udf("bigint")
+        def count(texts: pa.Array) -> pa.Array:
+            bpe = coder(definition.value)
+            return pa.array([len(bpe.encode(t.as_py())) for t in texts], pa.int64())
+
+        self._encode, self._decode, self._round_trip, self._count = encode, decode, round_trip, count
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of the whole text, without begin and end tokens."""
         return self._encode(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
 
+    def count(self, text: Column | str) -> Column:
+        """How many tokens the whole text has."""
+        return self._count(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))
+
     def round_trip(self, text: Column | str) -> Column:
         """The token ids of the whole text and the text that they decode to, as a struct: one pass instead of two."""
         return self._round_trip(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")))

@@ -2,8 +2,9 @@
 
 Sources are weighted by their share of all tokens raised to an exponent between
 0 (all alike) and 1 (as they come). The exponent is the smallest that keeps the
-weights' entropy and the most repeated source within their limits. The budget is
-the least at which every document comes at least once.
+weights' entropy and the most repeated source within their limits; if none does,
+that is an error. Without a ``budget`` of tokens the mixture has the fewest at which
+every document comes at least once.
 
 To realise the weights, each source's documents are dealt into blocks. An epoch
 is a permutation of the blocks, and a source runs through epochs until its share
@@ -22,55 +23,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from costline.llm.text import words
+from costline.llm.bpe_codec import BpeCodec
 from costline.sources.snapshots import snapshot_path, write_snapshot
 
 TRIED = 16  # exponents tried at once; each pass narrows the interval as much
 PASSES = 5
 
 
-def find_exponent(sources: DataFrame, max_repeats: float, max_entropy: float | None = None) -> float:
+def find_exponent(sources: DataFrame, max_repeats: float, max_entropy: float | None = None, size: float | None = None) -> float:
     """The smallest exponent within the limits, for sources with ``share`` of all tokens.
 
-    With weights proportional to share ** a, and a budget at which the largest
-    source comes once, the smallest source comes (largest / smallest) ** (1 - a) times.
+    The mixture has ``size`` times as many tokens as the sources; without a size,
+    as many as let the largest source come once. With weights proportional to
+    share ** a, the smallest source is repeated most.
     """
-    low, high = 0.0, 1.0  # 1 always fits: no repeats
+    def repeats(r) -> float:
+        return (r.most / r.least) ** (1 - r.a) if size is None else size * r.least ** (r.a - 1) / r.z
+
+    low, high = 0.0, 1.0
     for _ in range(PASSES):
-        tried = [low + (high - low) * k / TRIED for k in range(TRIED + 1)]
+        tried = [low + (high - low) * k / TRIED for k in range(TRIED)] + [high]
         power = F.pow("share", F.col("a"))
         sums = (sources.select("share", F.explode(F.array(*map(F.lit, tried))).alias("a")).groupBy("a")
                 .agg(F.sum(power).alias("z"), F.sum(power * F.log("share")).alias("s"),
                      F.max("share").alias("most"), F.min("share").alias("least")).orderBy("a").collect())
-        fits = [r.a for r in sums if (r.most / r.least) ** (1 - r.a) <= max_repeats * (1 + 1e-12)
-                and (max_entropy is None or math.log(r.z) - r.a * r.s / r.z <= max_entropy)]
+        fits = [r.a for r in sums if repeats(r) <= max_repeats * (1 + 1e-9)
+                and (max_entropy is None or math.log(r.z) - r.a * r.s / r.z <= max_entropy + 1e-9)]
+        if sums and not fits:
+            raise ValueError("no weights keep within these limits: even the sources as they come have a higher entropy or too few tokens")
         high = min(fits, default=1.0)
-        if high == low or not fits:
+        low = max([a for a in tried if a < high], default=high)
+        if high == low:
             break
-        low = max([a for a in tried if a < high], default=low)
     return high
 
 
-def mix(docs: DataFrame, max_repeats: float = 1.5, max_entropy: float | None = None, blocks: int = 256, seed: int = 0,
-        id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
+def mix(docs: DataFrame, max_repeats: float = 1.5, max_entropy: float | None = None, budget: int | None = None, blocks: int = 256, seed: int = 0,
+        tokenizer: str | None = None, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` packed as ``row``, once for each time a document comes, with ``epoch`` and ``place``.
 
     ``place``, from 0 to 1, is where the document comes in the whole mixture:
     sorted by it, sources alternate by their ``weight`` all the way.
     """
     spark = docs.sparkSession
-    sized = docs.select(
-        F.struct("*").alias("row"), F.col(source_col).alias("of"), F.size(words(F.col(text_col))).cast("long").alias("tokens"),
-        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.length(text_col)), F.lit(blocks)).cast("int").alias("block"))
-    held = write_snapshot(sized.groupBy("of", "block").agg(F.sum("tokens").alias("tokens")), snapshot_path(spark, "mixing-blocks"))
+    dealt = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("of"),
+                        F.pmod(F.xxhash64(F.lit(seed), F.col(id_col), F.length(text_col)), F.lit(blocks)).cast("int").alias("block"))
+    tokens = BpeCodec(spark, tokenizer).count(F.col(f"row.`{text_col}`"))
+    held = write_snapshot(dealt.select("of", "block", tokens.alias("tokens")).groupBy("of", "block").agg(F.sum("tokens").alias("tokens")),
+                          snapshot_path(spark, "mixing-blocks"))
     totals = held.groupBy("of").agg(F.sum("tokens").alias("total"))
-    corpus = held.agg(F.sum("tokens")).first()[0] or 0
-    shares = totals.where("total > 0").withColumn("share", F.col("total") / F.lit(max(corpus, 1)))
-    exponent = find_exponent(shares, max_repeats, max_entropy)
-    largest, weights = shares.agg(F.max("share"), F.sum(F.pow("share", F.lit(exponent)))).first()
-    repeats = F.when(F.col("total") > 0, F.pow(F.lit(largest or 1.0) / (F.col("total") / F.lit(max(corpus, 1))), F.lit(1 - exponent)))
-    planned = totals.withColumns({"repeats": F.coalesce(repeats, F.lit(1.0)),
-                                  "weight": F.pow(F.col("total") / F.lit(max(corpus, 1)), F.lit(exponent)) / F.lit(weights or 1.0)})
+    corpus = max(held.agg(F.sum("tokens")).first()[0] or 0, 1)
+    share = F.col("total") / F.lit(corpus)
+    shares = totals.where("total > 0").withColumn("share", share)
+    exponent = find_exponent(shares, max_repeats, max_entropy, budget and budget / corpus)
+    largest, powers = shares.agg(F.max("share"), F.sum(F.pow("share", F.lit(exponent)))).first()
+    weight = F.pow(share, F.lit(exponent)) / F.lit(powers or 1.0)
+    repeats = F.pow(F.lit(largest or 1.0) / share, F.lit(1 - exponent)) if budget is None else weight * budget / F.col("total")
+    planned = totals.withColumns({"repeats": F.when(F.col("total") > 0, repeats).otherwise(1.0), "weight": weight})
 
     # At most ``blocks`` rows in a window's group, however large the source is.
     order = Window.partitionBy("source", "epoch").orderBy(F.xxhash64(F.lit(seed), "epoch", "block"), "block")
@@ -85,7 +94,7 @@ def mix(docs: DataFrame, max_repeats: float = 1.5, max_entropy: float | None = N
             F.first("weight").alias("weight"), F.collect_list(F.struct("epoch", "turn", "turns")).alias("times")),
         snapshot_path(spark, "mixing-plan"))
     within = F.pmod(F.xxhash64(F.lit(seed + 1), F.col(f"row.`{id_col}`"), "time.epoch"), F.lit(1 << 30)) / F.lit(1 << 30)
-    return (sized.join(plan, sized.of.eqNullSafe(plan.source) & (sized.block == plan["from"]))
-            .select("row", "weight", "tokens", F.explode("times").alias("time"))
-            .select("row", "weight", "tokens", "time.epoch",
+    return (dealt.join(plan, dealt.of.eqNullSafe(plan.source) & (dealt.block == plan["from"]))
+            .select("row", "weight", F.explode("times").alias("time"))
+            .select("row", "weight", "time.epoch",
                     ((F.col("time.turn") - 1 + within) / F.col("time.turns")).alias("place")))

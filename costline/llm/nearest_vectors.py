@@ -92,11 +92,12 @@ class Tables:
                     scores[np.ix_(asking, inside)] = queries[asking] @ self.vectors[inside].T
         few = np.isfinite(scores).sum(axis=1) <= k  # these look into every bucket
         scores[few] = queries[few] @ self.vectors.T
-        # Products of whole matrices differ in the last bits, so some more are taken and multiplied one by one.
-        taken = min(k + 9, len(self.vectors))
-        best = np.argpartition(-scores, taken - 1, axis=1)[:, :taken]
-        for i, chosen in enumerate(best):
-            chosen = chosen[np.isfinite(scores[i, chosen])]
+        # Products of whole matrices differ in the last bits, so all within that of the last place are multiplied one by one.
+        last = min(k + 1, len(self.vectors)) - 1  # the query itself may take a place
+        least = -np.partition(-scores, last, axis=1)[:, last]
+        error = 4 * queries.shape[1] * np.finfo(float).eps * np.linalg.norm(queries, axis=1) * np.linalg.norm(self.vectors, axis=1).max()
+        for i, (row, bound) in enumerate(zip(scores, least - error)):
+            chosen = np.flatnonzero(row >= bound)
             exact = (self.vectors[chosen] * queries[i]).sum(axis=1)
             # Of equal vectors, the smallest ids come first and the query's own may be among them.
             spans = [self.ids[self.starts[c]:self.starts[c + 1]][:k + 1] for c in chosen]

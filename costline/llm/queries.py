@@ -25,7 +25,7 @@ def _held_out(folds: int):
 def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training mixture: each document as often as its source's weight asks for."""
     mixed = mixing.mix(read_table(spark, tables_dir, "documents"))
-    return mixed.select("row.doc_id", "row.source", "tokens", "weight", "epoch", "place")
+    return mixed.select("row.doc_id", "row.source", "weight", "epoch", "place")
 
 
 def count_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ an id take part and can't name a component unless no other member has an id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -122,13 +122,28 @@ def linked(prints: DataFrame, max_bits: int, blocks: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, blocks: int = 5,
-                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: id, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id it is linked with."""
-    marked = docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")).checkpoint()
+                    id_col: str = "doc_id", text_col: str = "text", carry: Sequence[Column] = ()) -> DataFrame:
+    """Per row: id, ``fingerprint`` (16 hex digits), ``component_id``, the smallest id it is linked with, and the columns to ``carry``.
+
+    ``component``, a fingerprint, also tells apart components in which no row has an id.
+    """
+    marked = docs.select(F.struct(*carry, F.lit(None).alias("_")).alias("carried"), F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("fp")).checkpoint()
     prints = marked.groupBy("fp").agg(F.min("id").alias("first"))
     labels = component_labels(prints.select(F.col("fp").alias("node")), linked(prints.select("fp"), max_bits, blocks))
     members = labels.withColumnRenamed("node", "fp").join(prints, "fp")
     firsts = members.groupBy("label").agg(F.min("first").alias("component_id"))
-    found = members.join(firsts, "label").select("fp", "component_id")
+    found = members.join(firsts, "label").select("fp", "component_id", "label")
+    digits = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     return marked.join(found, "fp").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+        F.col("id").alias(id_col), digits("fp").alias("fingerprint"), "component_id", digits("label").alias("component"), "carried.*").drop("_")
+
+
+def keep_first_of_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One row of each component: that with the smallest id, one without an id only if none has one."""
+    key = F.xxhash64(id_col, text_col).alias("key")
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, carry=[key], **options)
+    alike = found.groupBy("component", F.col(id_col).alias("id"), "key").agg(F.count("*").alias("n"))
+    first = alike.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "key", "n")).alias("first")).select("first.key", "first.n")
+    kept = docs.withColumn("_key", key).join(first.toDF("_key", "_n"), "_key")
+    # Rows repeated as a whole are few; only they are shuffled once more.
+    return kept.where("_n = 1").unionByName(kept.where("_n > 1").dropDuplicates(["_key"])).select(*docs.columns)

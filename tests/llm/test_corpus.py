@@ -3,6 +3,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+
 import xxhash
 
 from costline.llm.mixing import mix
@@ -99,16 +101,40 @@ def test_nearest_vectors(spark):
     assert sorted(r.vec_id for r in few.collect()) == [1, 2, 3, 4]
 
 
+def test_equal_scores_at_the_cut_are_ranked_by_id(spark):
+    points = [[1.0, 0.0, 0.0]] + [[1.0, float(i), float(-i)] for i in range(60, 0, -1)] + [[2.0, 0.0, 0.0]]
+    vectors = spark.createDataFrame([(i, p, "s") for i, p in enumerate(points)], "vec_id long, embedding array<double>, score string")
+    found = nearest(vectors, vectors.where("vec_id = 0"), k=20, probes=8).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [61, *range(1, 20)]
+
+
+def shares(rows, docs):
+    """How much of a mixture each source has, in tokens of one word each."""
+    texts, tokens = {d: t for d, t, _ in docs}, Counter()
+    for r in rows:
+        tokens[r.source] += len((texts[r.doc_id] or "").split())
+    return tokens
+
+
 def test_mixture_meets_its_weights(spark):
-    rows = [(i, "w " * 10, "big") for i in range(800)] + [(i, "w " * 10, "small") for i in range(800, 1000)]
-    rows += [(2000, None, None), (2001, "", "empty"), (2002, "one", None)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = mix(docs, max_repeats=1.5, blocks=64).select("row.doc_id", "row.source", "tokens", "weight", "epoch", "place").collect()
+    words = lambda n: " ".join(["the"] * n)
+    rows = [(i, words(10), "big") for i in range(800)] + [(i, words(10), "small") for i in range(800, 1000)]
+    rows += [(2000, None, None), (2001, "", "empty"), (2002, words(1), None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumns({"weight": F.lit("w"), "epoch": F.lit(None)})
+    columns = ("row.doc_id", "row.source", "weight", "epoch", "place")
+    found = mix(docs, max_repeats=1.5, blocks=64).select(*columns).collect()
     assert {r.doc_id for r in found} == {r[0] for r in rows}  # everything comes at least once
-    tokens = Counter()
-    for r in found:
-        tokens[r.source] += r.tokens
-        assert 0 <= r.place <= 1
+    assert all(0 <= r.place <= 1 for r in found) and max(r.epoch for r in found) <= 1
+    tokens = shares(found, rows)
     assert tokens["big"] == 8000 and tokens[None] in (1, 2)
-    assert max(r.epoch for r in found) <= 1
     assert mix(docs.limit(0)).count() == 0
+    some = docs.where("doc_id < 1000")
+    for budget, repeats in ((5_000, 2), (12_000, 1.6), (18_000, 2.5)):
+        found = mix(some, max_repeats=repeats, budget=budget, blocks=64).select(*columns).collect()
+        tokens, weights = shares(found, rows), {r.source: r.weight for r in found}
+        assert abs(sum(weights.values()) - 1) < 1e-9 and weights["small"] > 0.2
+        for source, weight in weights.items():  # to the nearest block
+            assert abs(tokens[source] - weight * budget) <= 10 * 30
+    for limits in ({"max_entropy": 0.1}, {"budget": 20_000, "max_repeats": 1.5}):
+        with pytest.raises(ValueError):
+            mix(some, **limits)

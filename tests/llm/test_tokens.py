@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -39,6 +40,17 @@ def test_halves_of_long_runs_join_exactly(both, unit, times, leaf):
     assert coder.encode_long(unit * times, leaf) == library.encode(unit * times, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t ", "\u3000 "])
+def test_long_white_space_at_the_limit(both, space):
+    coder, library = both
+    text = "word " * 1_020 + space * (100_000 // len(space)) + "end"
+    start = time.process_time()
+    tokens, fit = coder.measure(text, 1_024)
+    assert time.process_time() - start < 3
+    count = lambda t: len(library.encode(t, add_special_tokens=False).ids)
+    assert tokens == count(text) and count(text[:fit]) <= 1_024 < count(text[:fit + 1])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 5), (2, "", 6), (3, "word " * 3000, 7), (3, "word " * 3000, 7), (None, "x", 8)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
