@@ -16,7 +16,7 @@ from costline.llm.bpe_codec import BpeCodec
 from costline.llm.line_dedup import drop_repeated_lines
 from costline.llm.mixing import mix
 from costline.llm.quality_rules import quality_verdicts
-from costline.llm.simhash import near_duplicates
+from costline.llm.simhash import keep_first_of_near_duplicates
 from costline.sources.snapshots import run_id, snapshot_path, write_snapshot
 from costline.sources.tables import read_table
 
@@ -32,9 +32,8 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
-    others = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near-duplicates the document with the smallest id; repeated and missing ids make no difference."""
+    return keep_first_of_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
