@@ -9,7 +9,7 @@ import xxhash
 
 from costline.llm.mixing import mix
 from costline.llm.nearest_vectors import nearest
-from costline.llm.ngram_model import score_texts
+from costline.llm.ngram_model import filter_parts, score_texts
 from costline.llm.simhash import near_duplicates
 
 
@@ -58,7 +58,8 @@ def test_scores_of_known_and_new_texts(spark, monkeypatch, bits):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string, train boolean")).count() == 0
 
 
-def test_every_bigram_counts(spark):
+@pytest.mark.parametrize("part_bytes", [64 << 20, 20_000])
+def test_every_bigram_counts(spark, part_bytes):
     rng = np.random.default_rng(3)
     rows = [(i, " ".join(f"w{x}" for x in rng.integers(0, 300, 400)), i % 4 > 0) for i in range(80)]
     singles, pairs = Counter(), Counter()
@@ -73,9 +74,18 @@ def test_every_bigram_counts(spark):
         times = 2 ** (pairs[a, b].bit_length() - 1) if pairs[a, b] else 0
         return 0.2 * times / singles[a] + 0.8 * (singles[b] + 1) / (n + v + 1)
 
-    found = {r.doc_id: r.score for r in score_texts(spark.createDataFrame(rows, "doc_id long, text string, train boolean")).collect()}
+    docs = spark.createDataFrame(rows, "doc_id long, text string, train boolean")
+    sparse = {r.doc_id: r.score for r in score_texts(docs, part_bytes=part_bytes, entry_bits=200).collect()}  # hardly ever wrong
+    usual = {r.doc_id: r.score for r in score_texts(docs, part_bytes=part_bytes).collect()}
     for i, text, _ in rows:
-        assert math.isclose(found[i], sum(math.log10(chance(a, b)) for a, b in zip(["\n", *tokens(text)], tokens(text))))
+        exact = sum(math.log10(chance(a, b)) for a, b in zip(["\n", *tokens(text)], tokens(text)))
+        assert math.isclose(sparse[i], exact)
+        assert exact - 1e-9 <= usual[i] <= 0.99 * exact
+
+
+def test_filter_parts_cover_all_shards():
+    assert filter_parts({}, 256, 100) == [range(0, 256)]
+    assert filter_parts({3: 400, 9: 400, 10: 8, 200: 5_000, 201: 8}, 256, 100) == [range(0, 10), range(10, 200), range(200, 201), range(201, 256)]
 
 
 def test_nearest_vectors(spark):
