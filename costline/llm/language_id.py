@@ -37,7 +37,8 @@ def learn_dictionaries(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     start = F.pmod(F.xxhash64(text_col), F.greatest(F.length(text_col) - EXCERPT, F.lit(1))).cast("int") + 1
     excerpts = (labelled.where(F.col(lang_col).isNotNull() & (F.trim(text_col) != ""))
-                .select(F.col(lang_col).alias("lang"), F.substr(F.col(text_col), start, F.lit(EXCERPT)).alias("excerpt")))
+                .select(F.col(lang_col).alias("lang"), F.substr(F.col(text_col), start, F.lit(EXCERPT)).alias("excerpt"))
+                .distinct())  # copies of one text would fill a dictionary
     order = Window.partitionBy("lang").orderBy(F.xxhash64("excerpt"), "excerpt")
     picked = excerpts.withColumn("n", F.row_number().over(order)).where(F.col("n") <= EXCERPTS)
     found = (picked.groupBy("lang").agg(F.array_join(F.sort_array(F.collect_list("excerpt")), "\n").alias("sample"))

@@ -11,6 +11,8 @@ URLs without ``://`` and NULL have an empty host and path, which no rule fits.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", id_co
 
     host, path = host_and_path(F.col(url_col))
     judged = pages.select(F.col(id_col).alias("id"), host.alias("host"), path.alias("path"))
-    expressions = F.array(*[
-        F.when((_labels(F.col("host")) >= s.labels) & (F.length("path") >= s.chars),
-               F.concat(F.substring_index("host", ".", -s.labels), F.substring("path", 1, s.chars)))
-        for s in shapes]).cast("array<string>")
-    asked = (judged.select("host", "path").distinct()
-             .select("host", "path", F.explode(F.array_compact(expressions)).alias("expression"))
+    shape = F.from_json(F.lit(json.dumps([s.asDict() for s in shapes])), "array<struct<labels int, chars int>>")  # one value, so the plan stays small
+    fits = F.filter(shape, lambda s: (s["labels"] <= F.col("labels")) & (s["chars"] <= F.col("chars")))
+    expressions = F.transform(fits, lambda s: F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -s["labels"]),
+                                                       F.substr(F.col("path"), F.lit(1), s["chars"])))
+    asked = (judged.select("host", "path", _labels(F.col("host")).alias("labels"), F.length("path").alias("chars")).distinct()
+             .select("host", "path", F.explode(expressions).alias("expression"))
              .withColumn("digest", F.sha2("expression", 256))
              .withColumn("prefix", F.substring("digest", 1, PREFIX_DIGITS)))
     fitting = (asked.join(listed, "prefix")
