@@ -179,3 +179,14 @@ def test_deal_groups_with_a_hot_job(spark):
     assert got["E:e1"] == ("E:e1", 3) and got["J:other"] == ("E:e1", 3)
     assert got["E:e2"] == ("E:e2", 1) and got["L:l209"] == ("L:l209", 1)
     assert len(got) == 210 + 2 + 2
+
+
+def test_records_are_grouped_by_numbers_not_long_ids(spark, monkeypatch):
+    leads = frame(spark, "leads", [{"lead_id": i, "name": i, "lead_date": "2024-01-01", "email": "x@example.com"} for i in "cab"])
+    estimates = frame(spark, "estimates", [{"estimate_id": "e", "client_name": "e", "lead_id": "c"}])
+    jobs = frame(spark, "jobs", [{"job_id": "j", "client_name": "j"}])
+    seen, star = set(), graph._large_star
+    monkeypatch.setattr(graph, "_large_star", lambda e: seen.update(t for _, t in e.dtypes) or star(e))
+    got = {r.node: r.client_id for r in graph.client_members(leads, estimates, jobs).collect()}
+    assert got == {"L:a": "E:e", "L:b": "E:e", "L:c": "E:e", "E:e": "E:e", "J:j": "J:j"}
+    assert seen == {"bigint"}
