@@ -50,9 +50,12 @@ def repair_worker_names(time_entries: DataFrame, crew: DataFrame) -> RepairedNam
         "entries", "hours",
         F.coalesce(F.when(F.col("match") == "Alike", off), F.lit(0)).cast("decimal(25,4)")
         .alias("labor_correction"))
-    fixes = report.filter(F.col("match") == "Alike").select("person", "crew_name")
-    entries = (time_entries.join(fixes, "person", "left")
-               .withColumn("person", F.coalesce("crew_name", "person"))
+    # A form with one crew name turns that name into itself, so exact names need no test. Entries
+    # meet only the roster, which is small: few people work many hours, and a shuffle by name
+    # would gather a person's entries in one task.
+    fixes = alike.filter(F.col("_names") == 1).select("_form", "_name")
+    entries = (time_entries.join(fixes, normalize_key("person") == F.col("_form"), "left")
+               .withColumn("person", F.coalesce("_name", "person"))
                .select(*time_entries.columns))
     return RepairedNames(report, entries)
 
