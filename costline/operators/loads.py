@@ -16,7 +16,7 @@ between the two writes so the validation runs once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -79,18 +79,26 @@ def _conflicting_keys(rows: DataFrame, key: Sequence[str], columns: Sequence[str
 
 
 def annotate(df: DataFrame, spec: TableSpec, references: Sequence[Reference] = (),
-             unique_over_valid: bool = False) -> DataFrame:
-    """The distinct rows of ``df`` with ``_rules``, the names of the rules each breaks."""
+             unique_over_valid: bool = False,
+             keep: Callable[[DataFrame, str], DataFrame] = lambda found, name: found) -> DataFrame:
+    """The distinct rows of ``df`` with ``_rules``, the names of the rules each breaks.
+
+    ``keep`` is given the repeated keys and the unknown references, with a name for
+    each, and may store them: where their size is known to be small, whole rows
+    need no shuffle to meet them.
+    """
     raw = df.select(*spec.names)
     rows = raw.dropDuplicates()
     rules = row_rules(spec, include_enums=True)
 
-    rows = _mark(rows, _conflicting_keys(raw, spec.key, spec.names), spec.key, "_dup_key")
+    repeated = keep(_conflicting_keys(raw, spec.key, spec.names), "repeated_keys")
+    rows = _mark(rows, repeated, spec.key, "_dup_key")
     rules.append(F.when(F.col("_dup_key"), F.lit("duplicate_key")))
 
     for i, ref in enumerate(references):
         flag = f"_orphan_{i}"
-        bad = orphan_values(rows, ref.column, ref.parent, ref.parent_column)
+        bad = keep(orphan_values(raw, ref.column, ref.parent, ref.parent_column),
+                   f"unknown_{ref.column}")
         rows = rows.join(bad.withColumn(flag, F.lit(True)),
                          spread_nulls(rows[ref.column], rows[spec.key[0]]) == bad["_v"], "left").drop("_v")
         rules.append(F.when(F.col(flag), F.lit(f"orphan:{ref.column}")))
@@ -147,11 +155,18 @@ def load_table(df: DataFrame, name: str, references: Sequence[Reference] = (),
     The extract may carry any of the columns; the others get their defaults first,
     with ``now`` as the time of the load.
 
+    Repeated keys and unknown references are written first, next to the table.
+
     With ``strict``, any broken rule stops the load before anything is written,
     as a database statement would be refused as a whole.
     """
     spec = SPECS[name]
-    annotated = annotate(complete(df, spec, now), spec, references, unique_over_valid)
+
+    def keep(found: DataFrame, what: str) -> DataFrame:
+        return found if strict else write_snapshot(
+            found, snapshot_path(df.sparkSession, f"{name}_{what}", root, run))
+
+    annotated = annotate(complete(df, spec, now), spec, references, unique_over_valid, keep)
     annotated = annotated.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = split(annotated, spec)

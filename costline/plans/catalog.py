@@ -146,7 +146,8 @@ def refresh_reports(spark: SparkSession, raw: Mapping[str, DataFrame], root: str
     """Validate every raw table, then write every report; returns (report, rows).
 
     Layout under ``root``: ``tables/<table>/<run>`` and
-    ``tables/<table>_quarantine/<run>`` for the loads, ``reports/<run>/<report>``
+    ``tables/<table>_quarantine/<run>`` for the loads (and beside them the repeated
+    keys and unknown references that they found), ``reports/<run>/<report>``
     for the reports, and one manifest row per report in
     ``reports/_published/run=<run>``, written last. Readers take the latest
     published run; a run that fails before publishing is never read.
