@@ -1,10 +1,12 @@
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
-from costline.llm.phrases import chunks, find_phrases
+from costline.llm.phrases import BLOCKS, Block, chunks, find_phrases
 
 SCHEMA = "lang string, text string, phrase string, n int"
 
@@ -54,3 +56,17 @@ def test_every_phrase_belongs_to_one_chunk():
         words = text.split()
         assert found == Counter(tuple(words[i:i + size]) for i in range(500 - size + 1))
     assert len(list(chunks(text, 3))) > 5
+
+
+def test_a_block_takes_little_memory():
+    pick = random.Random(2)
+    lines = [b" ".join(b"w%d" % pick.randrange(20_000) for _ in range(20)) for _ in range(10_000)]
+    block = pa.RecordBatch.from_pylist([{"block": 0, "langs": ["en"] * 10_000, "own": [17] * 10_000, "n": [1] * 10_000, "chunks": b"\n".join(lines)}], BLOCKS)
+    tracemalloc.start()
+    try:
+        found = Block(*(c[0] for c in block.columns[1:]), 4)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found.counts.sum() == 4 * 17 * 10_000
+    assert peak < 200 * 200_000  # bytes for each word
