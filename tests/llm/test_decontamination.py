@@ -4,7 +4,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from costline.llm.decontamination import find_contamination, hit_words, remove_contamination
+from costline.llm.decontamination import _words, find_contamination, hit_words, remove_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 DOCS, ITEMS = "doc_id long, text string, spans string, doc int", "item_id long, text string, gram string"
@@ -64,3 +64,11 @@ def test_spans_or_documents_go(spark):
     assert {r.doc_id for r in remove_contamination(table, items, remove="documents").collect()} == {2, 4}
     assert remove_contamination(table, items.limit(0)).collect() == table.collect()
     assert remove_contamination(table.limit(0), items).count() == 0
+
+
+def test_words_are_split_without_a_match_for_each(spark):
+    texts = ["", None, " .a--B1_É\x00\x7fx ", "...", "日本 İx", "\U0001F600a b"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = docs.select("text", _words(F.col("text")).alias("words"))
+    assert [r.words for r in found.collect()] == [words(t) for t in texts]
+    assert "regexp_extract_all" not in found._jdf.queryExecution().optimizedPlan().toString()
