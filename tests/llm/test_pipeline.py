@@ -1,6 +1,6 @@
 import pytest
 
-from corpus_pipeline import STAGES, keep_one_of_near_duplicates
+from corpus_pipeline import STAGES, encode, keep_one_of_near_duplicates
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TEXT = "A first paragraph about the harbour and the boats that lay there in the winter of that year. "
@@ -28,3 +28,9 @@ def test_stages_take_odd_and_empty_tables(spark, name, stage):
     assert stage(spark, docs.limit(0), "").count() == 0
     if name != STAGES[-1][0]:
         assert found.columns == docs.columns
+
+
+def test_texts_are_encoded_and_decoded_in_one_pass(spark):
+    found = encode(spark, spark.createDataFrame(rows(), SCHEMA), "")
+    assert all(r.exact and r.n_tokens == len(r.ids) for r in found.collect())
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
