@@ -39,6 +39,8 @@ from costline.plans.receivables import JOB_PAYMENT_COLUMNS, job_payments_from_to
 from costline.plans.sales import source_key
 from costline.sources.schema import SPECS
 
+JOB_PARTS = 16  # over which the entries of one job are dealt when they are validated
+
 
 def file_stream(spark: SparkSession, folder: str, table: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
@@ -179,6 +181,21 @@ def current_lead_source_monthly(spark: SparkSession, result: str) -> DataFrame:
         "month", "source", "leads", "won", "revenue")
 
 
+def _with_known_jobs(entries: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Entries with ``_known``, which is true where their job is stored and NULL elsewhere.
+
+    One job may have a good part of all entries, and Spark doesn't split skewed joins of
+    a stream with state. So each job is joined in ``JOB_PARTS`` parts, by entry id.
+    """
+    parts = jobs.sparkSession.range(JOB_PARTS).select(F.col("id").alias("_part"))
+    known = (jobs.select(F.col("job_id").alias("_job")).distinct()
+             .crossJoin(F.broadcast(parts)).withColumn("_known", F.lit(True)))
+    # Entries without a job join on their own id, or they would meet in a few tasks.
+    return (entries.withColumn("_job", F.coalesce("job_id", "entry_id"))
+            .withColumn("_part", F.pmod(F.xxhash64("entry_id"), F.lit(JOB_PARTS)))
+            .join(known, ["_job", "_part"], "left"))
+
+
 def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
                              quarantine: str, checkpoint: str, available_now: bool = True,
                              processing_time: str | None = None) -> StreamingQuery:
@@ -188,12 +205,9 @@ def time_entries_load_stream(entries: DataFrame, jobs: DataFrame, accepted: str,
     their rule names, and may come again when their job is known.
     """
     spec = SPECS["time_entries"]
-    # Entries without a job join on their own id, or they would all meet in one task.
-    known = jobs.select(F.col("job_id").alias("_job")).distinct().withColumn("_known", F.lit(True))
     orphan = F.col("job_id").isNotNull() & F.col("_known").isNull()
     rules = [*row_rules(spec, include_enums=True), F.when(orphan, F.lit("orphan:job_id"))]
-    judged = (entries.withColumn("_job", F.coalesce("job_id", "entry_id"))
-              .join(known, "_job", "left")
+    judged = (_with_known_jobs(entries, jobs)
               .select(*spec.names, F.array_compact(F.array(*rules)).alias("_rules"))
               .dropDuplicates(["entry_id", "_rules"]))
 
